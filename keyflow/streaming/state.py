@@ -1,0 +1,137 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of a micro-batch (possibly in several
+chunks) and that key's saved state. It drops rows at or below the last
+position it applied, so a replayed record is ignored even when it reaches
+the state in a later batch, sorts the rest by ``seq`` and applies them in
+order. Memory is bounded by one key's rows in one micro-batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int) -> pd.DataFrame:
+    parts = [p for p in pdfs if not p.empty]
+    if not parts:
+        return pd.DataFrame()
+    rows = pd.concat(parts, ignore_index=True)
+    rows = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq", kind="stable")
+    return rows
+
+
+# Regrouping: each record leaves its key's current group and enters its own.
+
+REGROUP_STATE = "last_seq long, current string"
+REGROUP_OUTPUT = "seq long, key string, group string, delta int"
+
+
+def regroup(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit ``(seq, key, old group, -1)`` and ``(seq, key, new group, +1)`` per record.
+
+    Input columns: ``seq``, ``value`` (null deletes the key). The state holds
+    the last position applied and the key's current value.
+    """
+    last_seq, current = state.get if state.exists else (-1, None)
+    rows = _new_rows(pdfs, last_seq)
+    if rows.empty:
+        return
+    seqs = rows["seq"].tolist()
+    values = [None if (v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v))) else v for v in rows["value"].tolist()]
+    out = []
+    previous = current
+    for s, v in zip(seqs, values):
+        if previous is not None:
+            out.append((s, key[0], previous, -1))
+        if v is not None:
+            out.append((s, key[0], v, 1))
+        previous = v
+    state.update((int(seqs[-1]), previous))
+    yield pd.DataFrame(out, columns=["seq", "key", "group", "delta"]).astype({"seq": "int64", "delta": "int32"})
+
+
+# Running count per group, one output row per delta.
+
+COUNT_STATE = "last_seq long, last_delta int, count long"
+COUNT_OUTPUT = "seq long, delta int, colour string, count long"
+
+
+def running_count(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the group's count after every delta, in ``(seq, delta)`` order.
+
+    Input columns: ``seq``, ``delta``. A record may carry a -1 and a +1 for
+    the same group, so the position applied is the pair ``(seq, delta)``.
+    """
+    last_seq, last_delta, count = state.get if state.exists else (-1, -2, 0)
+    parts = [p for p in pdfs if not p.empty]
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True).drop_duplicates(["seq", "delta"])
+    newer = (rows["seq"] > last_seq) | ((rows["seq"] == last_seq) & (rows["delta"] > last_delta))
+    rows = rows[newer].sort_values(["seq", "delta"], kind="stable")
+    if rows.empty:
+        return
+    counts = count + np.cumsum(rows["delta"].to_numpy(dtype=np.int64))
+    out = pd.DataFrame(
+        {"seq": rows["seq"].to_numpy(dtype=np.int64), "delta": rows["delta"].to_numpy(dtype=np.int32), "colour": key[0], "count": counts}
+    )
+    state.update((int(out["seq"].iloc[-1]), int(out["delta"].iloc[-1]), int(counts[-1])))
+    yield out
+
+
+# Balance after every accepted transaction; amounts in exact integer cents.
+
+BALANCE_STATE = "last_seq long, count long, cents long, time_us long"
+BALANCE_OUTPUT = "seq long, key string, count long, cents long, time_us long"
+
+
+def balance_steps(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit ``count``, ``cents`` and latest ``time_us`` after every transaction.
+
+    Input columns: ``seq``, ``cents`` (long), ``time_us`` (long).
+    """
+    last_seq, count, cents, time_us = state.get if state.exists else (-1, 0, 0, None)
+    rows = _new_rows(pdfs, last_seq)
+    if rows.empty:
+        return
+    n = len(rows)
+    counts = count + np.arange(1, n + 1, dtype=np.int64)
+    totals = cents + np.cumsum(rows["cents"].to_numpy(dtype=np.int64))
+    times = np.maximum.accumulate(rows["time_us"].to_numpy(dtype=np.int64))
+    if time_us is not None:
+        times = np.maximum(times, time_us)
+    out = pd.DataFrame(
+        {"seq": rows["seq"].to_numpy(dtype=np.int64), "key": key[0], "count": counts, "cents": totals, "time_us": times}
+    )
+    state.update((int(out["seq"].iloc[-1]), int(counts[-1]), int(totals[-1]), int(times[-1])))
+    yield out
+
+
+# The 32-bit float fold: one updated row per key and batch.
+
+FLOAT_STATE = "last_seq long, count long, amount float, time_us long"
+FLOAT_OUTPUT = "key string, seq long, count long, amount float, time_us long"
+
+
+def float_fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold amounts in ``seq`` order with 32-bit rounding after every addition.
+
+    Input columns: ``seq``, ``amount_f32``, ``time_us``.
+    """
+    last_seq, count, amount, time_us = state.get if state.exists else (-1, 0, 0.0, None)
+    rows = _new_rows(pdfs, last_seq)
+    if rows.empty:
+        return
+    steps = np.concatenate([[np.float32(amount)], rows["amount_f32"].to_numpy(dtype=np.float32)]).astype(np.float32)
+    total = float(np.add.accumulate(steps, dtype=np.float32)[-1])
+    latest = int(rows["time_us"].max())
+    if time_us is not None:
+        latest = max(latest, int(time_us))
+    count = int(count) + len(rows)
+    seq = int(rows["seq"].iloc[-1])
+    state.update((seq, count, total, latest))
+    yield pd.DataFrame({"key": [key[0]], "seq": [seq], "count": [count], "amount": [np.float32(total)], "time_us": [latest]})
