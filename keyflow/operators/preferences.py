@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow.functions import lines
 from keyflow.operators.running import previous_value, running_aggregates
@@ -191,7 +192,7 @@ def approx_colour_reach(choices: DataFrame, rsd: float = 0.01) -> DataFrame:
     return choices.groupBy("colour").agg(F.approx_count_distinct("user", rsd).cast("bigint").alias("users"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     import unicodedata
 

@@ -381,3 +381,41 @@ FROM r FULL OUTER JOIN n ON r.key = n.key
         "WHERE app_id = 'balances_v4' AND topic = 'transaction_log'), -9223372036854775808) ORDER BY seq",
     )
 )
+
+KEYED_FOLD_SQL = f"""WITH {_TRANSACTIONS},
+f AS (
+  SELECT p.seq, p.key, p.instant, f.amount_text, f.amount_type
+  FROM acc p JOIN fields f USING (seq)
+)
+SELECT key, count(*)::BIGINT AS count,
+  list_reduce(
+    list_prepend(0::FLOAT, list(
+      CASE WHEN amount_type IS NULL OR amount_type = 'NULL' THEN 0::FLOAT ELSE CAST(amount_text AS FLOAT) END
+      ORDER BY seq)),
+    lambda a, b: (a + b)::FLOAT) AS amount,
+  max(instant) AS time
+FROM f GROUP BY key
+"""
+
+_ISO_TEXT = (
+    "CASE WHEN epoch_ms({t}) % 1000 = 0 THEN strftime({t}, '%Y-%m-%dT%H:%M:%SZ') "
+    "ELSE strftime({t}, '%Y-%m-%dT%H:%M:%S.%gZ') END"
+)
+
+JSON_EXPORT_SQL = f"""WITH {_TRANSACTIONS}, b AS ({_BALANCES})
+SELECT key, '{{"count":' || count || ',"amount":' || amount || ',"time":"' || {_ISO_TEXT.format(t="time")} || '"}}' AS value
+FROM b
+"""
+
+BALANCE_CHANGELOG_EXPORT_SQL = f"""WITH {_TRANSACTIONS},
+c AS (
+  SELECT seq, key, count(*) OVER w AS count, CAST(sum(amount) OVER w AS DECIMAL(28,2)) AS amount, max(instant) OVER w AS time
+  FROM acc WINDOW w AS (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT seq, key, '{{"count":' || count || ',"amount":' || amount || ',"time":"' || {_ISO_TEXT.format(t="time")} || '"}}' AS value
+FROM c
+"""
+
+COUNT_WIRE_EXPORT_SQL = f"""WITH counts AS ({PREFERENCE_COUNTS_SQL})
+SELECT encode(colour) AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM counts
+"""
