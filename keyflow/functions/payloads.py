@@ -28,9 +28,11 @@ REJECT_REASONS = ("null_value", "malformed_json", "unknown_field", "null_key", "
 # Outcomes of a transaction record: accepted or one of the reject reasons.
 TRANSACTION_OUTCOMES = ("accepted",) + REJECT_REASONS
 
-# Decoded shape. The amount keeps 18 decimals so that rounding to cents, or
-# to the nearest 32-bit float, happens once, from the exact written number.
-PAYLOAD_SCHEMA = "name string, amount decimal(38,18), time string, _corrupt string"
+# Decoded shape. The amount is taken as text (a number's own digits, or a
+# quoted string) and converted afterwards, so rounding to cents, or to the
+# nearest 32-bit float, happens once; decoding numbers straight to decimals
+# costs about three times as much on logs with quoted or odd amounts.
+PAYLOAD_SCHEMA = "name string, amount string, time string, _corrupt string"
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -65,9 +67,17 @@ def parsed_transactions(log: DataFrame, key: str = "key", value: str = "value")
     the later projections reuse those columns.
     """
     known = F.array(*[F.lit(f) for f in TRANSACTION_FIELDS])
-    staged = log.withColumn("_d", decode(value)).withColumn("_k", F.json_object_keys(F.col(value)))
-    staged = staged.withColumn("_t", instant_from_text(F.col("_d.time")))
-    ok = F.col("_d").isNotNull() & F.col("_d._corrupt").isNull() & F.col("_k").isNotNull()
+    # The decoded payload comes out of a generator, which filters on the
+    # outcome cannot be pushed below; otherwise Catalyst would inline the
+    # decoding into every pushed-down predicate and decode each payload
+    # several times.
+    once = F.array(F.struct(decode(value).alias("_d"), F.json_object_keys(F.col(value)).alias("_k")))
+    staged = log.select("*", F.inline(once))
+    staged = staged.withColumn("_t", instant_from_text(F.col("_d.time"))).withColumn(
+        "_a", F.col("_d.amount").try_cast("decimal(38,18)")
+    )
+    numeric = F.col("_d.amount").isNull() | F.col("_a").isNotNull()
+    ok = F.col("_d").isNotNull() & F.col("_d._corrupt").isNull() & F.col("_k").isNotNull() & numeric
     outcome = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
         .when(~ok, F.lit("malformed_json"))
@@ -80,11 +90,11 @@ def parsed_transactions(log: DataFrame, key: str = "key", value: str = "value")
     return (
         staged.withColumn("outcome", outcome)
         .withColumn("name", F.when(decoded, F.col("_d.name")))
-        .withColumn("amount", F.when(decoded, cents(F.col("_d.amount"))))
-        .withColumn("amount_f32", F.when(decoded, float32(F.col("_d.amount"))))
+        .withColumn("amount", F.when(decoded, cents(F.col("_a"))))
+        .withColumn("amount_f32", F.when(decoded, float32(F.col("_a"))))
         .withColumn("time_text", F.when(decoded, F.col("_d.time")))
         .withColumn("instant", F.when(decoded, F.col("_t")))
-        .drop("_d", "_k", "_t")
+        .drop("_d", "_k", "_t", "_a")
     )
 
 

@@ -9,7 +9,7 @@ Repeated payloads under different ``seq`` are separate transactions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,19 +20,24 @@ from keyflow.functions.payloads import TRANSACTION_OUTCOMES, parsed_transactions
 from keyflow.functions.times import utc_day
 from keyflow.operators.preferences import outcome_counts
 from keyflow.operators.running import running_aggregates
+from keyflow.sources.logs import distinct_records, spread
 
-_PARSED = ["seq", "key", "ts", "outcome", "name", "amount", "amount_f32", "time_text", "instant"]
+# Every column ``parsed_records`` can return.
+PARSED_COLUMNS = ("seq", "key", "ts", "outcome", "name", "amount", "amount_f32", "time_text", "instant")
+# What balances and their history need.
+BALANCE_COLUMNS = ("seq", "key", "outcome", "amount", "instant")
 
 
-def parsed_records(log: DataFrame, keep_value: bool = False) -> DataFrame:
-    """One row per record with its decoded columns and outcome.
+def parsed_records(log: DataFrame, columns: Sequence[str] = PARSED_COLUMNS, keep_value: bool = False) -> DataFrame:
+    """One row per record with its outcome and the decoded ``columns`` asked for.
 
     Payloads are decoded before copies collapse, so the shuffle on ``seq``
     carries a few typed columns instead of the raw JSON text (unless
-    ``keep_value`` asks for the payload, as reject tables do).
+    ``keep_value`` asks for the payload, as reject tables do). Ask only for
+    the columns a report needs: every column kept is part of the shuffle.
     """
-    cols = _PARSED + (["value"] if keep_value else [])
-    return parsed_transactions(log).select(*cols).dropDuplicates(["seq"])
+    cols = list(dict.fromkeys(["seq", "outcome", *columns] + (["value"] if keep_value else [])))
+    return distinct_records(parsed_transactions(spread(log)).select(*cols))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def accepted_choices(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLO
         lines.line_outcome("value", allowed).alias("outcome"),
     ).filter(F.col("outcome") == "accepted")
     rows = rows.select("seq", "user", "colour")
-    return rows.dropDuplicates(["seq"]) if dedup else rows
+    return distinct_records(rows) if dedup else rows
 
 
 def project_key_value(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS) -> DataFrame:

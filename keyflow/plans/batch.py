@@ -42,8 +42,8 @@ def choice_updates(spark: SparkSession, base: str) -> DataFrame:
     return read_log(spark, table_path(base, "choice_updates"))
 
 
-def _accepted_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.accepted(ledger.parsed_records(transactions(spark, base)))
+def _accepted_transactions(spark: SparkSession, base: str, columns=ledger.BALANCE_COLUMNS) -> DataFrame:
+    return ledger.accepted(ledger.parsed_records(transactions(spark, base), columns))
 
 
 # Logs and positions
@@ -91,19 +91,20 @@ def duplicate_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def json_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.json_ingest(ledger.parsed_records(transactions(spark, base)))
+    cols = ("key", "name", "amount", "time_text")
+    return ledger.json_ingest(ledger.parsed_records(transactions(spark, base), cols))
 
 
 def json_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.rejects(ledger.parsed_records(transactions(spark, base), keep_value=True))
+    return ledger.rejects(ledger.parsed_records(transactions(spark, base), ("key",), keep_value=True))
 
 
 def transaction_audit(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.audit(ledger.parsed_records(transactions(spark, base)))
+    return ledger.audit(ledger.parsed_records(transactions(spark, base), ()))
 
 
 def normalize_times(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.normalize_times(ledger.parsed_records(transactions(spark, base)))
+    return ledger.normalize_times(ledger.parsed_records(transactions(spark, base), ("time_text", "instant")))
 
 
 def account_balances(spark: SparkSession, base: str) -> DataFrame:
@@ -118,26 +119,26 @@ def balance_time_floor(spark: SparkSession, base: str) -> DataFrame:
 def balances_as_of(spark: SparkSession, base: str) -> DataFrame:
     """Balances from the records the broker had stored by the cut."""
     log = transactions(spark, base).filter(F.col("ts") <= F.lit(AS_OF_CUT).cast("timestamp"))
-    return ledger.balances(ledger.accepted(ledger.parsed_records(log)))
+    return ledger.balances(ledger.accepted(ledger.parsed_records(log, ledger.BALANCE_COLUMNS)))
 
 
 def balance_changelog(spark: SparkSession, base: str) -> DataFrame:
     log = transactions(spark, base)
-    return ledger.balance_changelog(ledger.accepted(ledger.parsed_records(log)), chunk_width(log))
+    return ledger.balance_changelog(ledger.accepted(ledger.parsed_records(log, ledger.BALANCE_COLUMNS)), chunk_width(log))
 
 
 def keyed_fold(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.keyed_fold_float(_accepted_transactions(spark, base))
+    return ledger.keyed_fold_float(_accepted_transactions(spark, base, ("key", "amount_f32", "instant")))
 
 
 def late_transactions(spark: SparkSession, base: str) -> DataFrame:
     log = transactions(spark, base)
-    return ledger.late_transactions(ledger.accepted(ledger.parsed_records(log)), chunk_width(log))
+    return ledger.late_transactions(ledger.accepted(ledger.parsed_records(log, ledger.BALANCE_COLUMNS)), chunk_width(log))
 
 
 def overdraft_events(spark: SparkSession, base: str) -> DataFrame:
     log = transactions(spark, base)
-    return ledger.overdraft_events(ledger.accepted(ledger.parsed_records(log)), chunk_width(log))
+    return ledger.overdraft_events(ledger.accepted(ledger.parsed_records(log, ledger.BALANCE_COLUMNS)), chunk_width(log))
 
 
 def top_accounts_by_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -149,11 +150,11 @@ def account_daily_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_name_variants(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.account_name_variants(_accepted_transactions(spark, base))
+    return ledger.account_name_variants(_accepted_transactions(spark, base, ("key", "name")))
 
 
 def arrival_delay_stats(spark: SparkSession, base: str) -> DataFrame:
-    return logstats.arrival_delay_stats(_accepted_transactions(spark, base))
+    return logstats.arrival_delay_stats(_accepted_transactions(spark, base, ("key", "ts", "instant")))
 
 
 def approx_distinct_accounts(spark: SparkSession, base: str) -> DataFrame:

@@ -20,12 +20,15 @@ from keyflow.operators import ledger, preferences, store, tables
 from keyflow.operators.running import chunk_width
 from keyflow.plans import batch as reports
 from keyflow.sources import sinks
+from keyflow.functions.payloads import parsed_transactions
 from keyflow.sources.logs import (
     COMMITS_SCHEMA,
     after_position,
     committed_position,
+    distinct_records,
     read_commits,
     read_log,
+    spread,
     table_path,
 )
 
@@ -65,9 +68,10 @@ def _validated_transactions(spark: SparkSession, log: DataFrame, out: str) -> Da
     The raw payload is kept only on rejected records, which the rejects
     table needs; accepted records carry their decoded columns.
     """
-    records = ledger.parsed_records(log, keep_value=True).withColumn(
+    parsed = parsed_transactions(spread(log)).withColumn(
         "value", F.when(F.col("outcome") != "accepted", F.col("value"))
     )
+    records = distinct_records(parsed.select(*ledger.BALANCE_COLUMNS, "value"))
     path = f"{out}/records"
     records.write.partitionBy("outcome").parquet(path)
     return spark.read.parquet(path)
@@ -139,7 +143,7 @@ def run_snapshot_sink(spark: SparkSession, log_path: str, out: str, batches: int
     """Write the balance changelog in ``batches`` position ranges; read the snapshot back."""
     log = read_log(spark, log_path)
     width = chunk_width(log)
-    changelog = ledger.balance_changelog(ledger.accepted(ledger.parsed_records(log)), width)
+    changelog = ledger.balance_changelog(ledger.accepted(ledger.parsed_records(log, ledger.BALANCE_COLUMNS)), width)
     changelog.write.parquet(f"{out}/changelog")
     written = spark.read.parquet(f"{out}/changelog").select(*BALANCE_ROW_SCHEMA.fieldNames())
     bounds = written.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()

@@ -50,12 +50,30 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per log position: replayed copies (same ``seq``) collapse.
 
-    Records with different ``seq`` are never merged, even when key and value
-    repeat: a producer retry is a new record. The shuffle is on ``seq``, which
-    is unique per record, so no key skew reaches it. Callers that only need a
-    few parsed columns should project first so the shuffle carries less.
+    Copies of a record are wholly identical rows, so whole-row ``distinct``
+    removes exactly them and plans as a hash aggregate with a map-side
+    pre-aggregation (``dropDuplicates`` on ``seq`` alone would keep ``first``
+    of every other column and fall back to a sort-based aggregate). The row
+    includes ``seq``, which is unique per record, so the shuffle spreads
+    evenly whatever the key skew, and records with different ``seq`` are never
+    merged, even when key and value repeat: a producer retry is a new record.
+    Callers should project to the columns they need first, and parse before
+    collapsing, so the shuffle carries compact typed columns.
     """
-    return log.dropDuplicates(["seq"])
+    return log.distinct()
+
+
+def spread(log: DataFrame) -> DataFrame:
+    """Spread a small log over every core before heavy per-record work.
+
+    A log stored in few files yields fewer scan tasks than cores, and JSON
+    decoding would run on those few. Large logs have far more splits than
+    cores and pass through without a shuffle.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores)
+    return log
 
 
 def current_commits(commits: DataFrame) -> DataFrame:
