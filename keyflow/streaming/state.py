@@ -15,13 +15,17 @@ import numpy as np
 import pandas as pd
 
 
-def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int) -> pd.DataFrame:
-    parts = [p for p in pdfs if not p.empty]
-    if not parts:
-        return pd.DataFrame()
-    rows = pd.concat(parts, ignore_index=True)
-    rows = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq", kind="stable")
-    return rows
+def _column_lists(pdfs: Iterator[pd.DataFrame], names: tuple[str, ...]) -> list[list]:
+    """The given columns of all chunks as plain Python lists (cheap for small groups)."""
+    cols: list[list] = [[] for _ in names]
+    for pdf in pdfs:
+        for c, name in zip(cols, names):
+            c.extend(pdf[name].tolist())
+    return cols
+
+
+def _clean(v):
+    return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
 
 
 # Regrouping: each record leaves its key's current group and enters its own.
@@ -34,24 +38,35 @@ def regroup(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     """Emit ``(seq, key, old group, -1)`` and ``(seq, key, new group, +1)`` per record.
 
     Input columns: ``seq``, ``value`` (null deletes the key). The state holds
-    the last position applied and the key's current value.
+    the last position applied and the key's current value. Most keys bring
+    one or two records per batch, so the work is plain Python over lists.
     """
     last_seq, current = state.get if state.exists else (-1, None)
-    rows = _new_rows(pdfs, last_seq)
-    if rows.empty:
+    seqs, values = _column_lists(pdfs, ("seq", "value"))
+    records = sorted({s: _clean(v) for s, v in zip(seqs, values) if s > last_seq}.items())
+    if not records:
         return
-    seqs = rows["seq"].tolist()
-    values = [None if (v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v))) else v for v in rows["value"].tolist()]
-    out = []
+    out_seq, out_group, out_delta = [], [], []
     previous = current
-    for s, v in zip(seqs, values):
+    for s, v in records:
         if previous is not None:
-            out.append((s, key[0], previous, -1))
+            out_seq.append(s)
+            out_group.append(previous)
+            out_delta.append(-1)
         if v is not None:
-            out.append((s, key[0], v, 1))
+            out_seq.append(s)
+            out_group.append(v)
+            out_delta.append(1)
         previous = v
-    state.update((int(seqs[-1]), previous))
-    yield pd.DataFrame(out, columns=["seq", "key", "group", "delta"]).astype({"seq": "int64", "delta": "int32"})
+    state.update((int(records[-1][0]), previous))
+    yield pd.DataFrame(
+        {
+            "seq": np.asarray(out_seq, dtype=np.int64),
+            "key": key[0],
+            "group": out_group,
+            "delta": np.asarray(out_delta, dtype=np.int32),
+        }
+    )
 
 
 # Running count per group, one output row per delta.
@@ -67,20 +82,15 @@ def running_count(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[p
     the same group, so the position applied is the pair ``(seq, delta)``.
     """
     last_seq, last_delta, count = state.get if state.exists else (-1, -2, 0)
-    parts = [p for p in pdfs if not p.empty]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True).drop_duplicates(["seq", "delta"])
-    newer = (rows["seq"] > last_seq) | ((rows["seq"] == last_seq) & (rows["delta"] > last_delta))
-    rows = rows[newer].sort_values(["seq", "delta"], kind="stable")
-    if rows.empty:
+    seqs, deltas = _column_lists(pdfs, ("seq", "delta"))
+    steps = sorted({(s, d) for s, d in zip(seqs, deltas) if (s, d) > (last_seq, last_delta)})
+    if not steps:
         return
-    counts = count + np.cumsum(rows["delta"].to_numpy(dtype=np.int64))
-    out = pd.DataFrame(
-        {"seq": rows["seq"].to_numpy(dtype=np.int64), "delta": rows["delta"].to_numpy(dtype=np.int32), "colour": key[0], "count": counts}
-    )
-    state.update((int(out["seq"].iloc[-1]), int(out["delta"].iloc[-1]), int(counts[-1])))
-    yield out
+    out_seq = np.asarray([s for s, _ in steps], dtype=np.int64)
+    out_delta = np.asarray([d for _, d in steps], dtype=np.int32)
+    counts = count + np.cumsum(out_delta.astype(np.int64))
+    state.update((int(out_seq[-1]), int(out_delta[-1]), int(counts[-1])))
+    yield pd.DataFrame({"seq": out_seq, "delta": out_delta, "colour": key[0], "count": counts})
 
 
 # Balance after every accepted transaction; amounts in exact integer cents.
@@ -95,20 +105,30 @@ def balance_steps(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[p
     Input columns: ``seq``, ``cents`` (long), ``time_us`` (long).
     """
     last_seq, count, cents, time_us = state.get if state.exists else (-1, 0, 0, None)
-    rows = _new_rows(pdfs, last_seq)
-    if rows.empty:
+    seqs, amounts, times = _column_lists(pdfs, ("seq", "cents", "time_us"))
+    rows = sorted({s: (a, t) for s, a, t in zip(seqs, amounts, times) if s > last_seq}.items())
+    if not rows:
         return
-    n = len(rows)
-    counts = count + np.arange(1, n + 1, dtype=np.int64)
-    totals = cents + np.cumsum(rows["cents"].to_numpy(dtype=np.int64))
-    times = np.maximum.accumulate(rows["time_us"].to_numpy(dtype=np.int64))
-    if time_us is not None:
-        times = np.maximum(times, time_us)
-    out = pd.DataFrame(
-        {"seq": rows["seq"].to_numpy(dtype=np.int64), "key": key[0], "count": counts, "cents": totals, "time_us": times}
+    out_seq, out_count, out_cents, out_time = [], [], [], []
+    latest = time_us
+    for s, (a, t) in rows:
+        count += 1
+        cents += int(a)
+        latest = int(t) if latest is None else max(latest, int(t))
+        out_seq.append(s)
+        out_count.append(count)
+        out_cents.append(cents)
+        out_time.append(latest)
+    state.update((int(out_seq[-1]), int(count), int(cents), int(latest)))
+    yield pd.DataFrame(
+        {
+            "seq": np.asarray(out_seq, dtype=np.int64),
+            "key": key[0],
+            "count": np.asarray(out_count, dtype=np.int64),
+            "cents": np.asarray(out_cents, dtype=np.int64),
+            "time_us": np.asarray(out_time, dtype=np.int64),
+        }
     )
-    state.update((int(out["seq"].iloc[-1]), int(counts[-1]), int(totals[-1]), int(times[-1])))
-    yield out
 
 
 # The 32-bit float fold: one updated row per key and batch.
@@ -123,15 +143,24 @@ def float_fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     Input columns: ``seq``, ``amount_f32``, ``time_us``.
     """
     last_seq, count, amount, time_us = state.get if state.exists else (-1, 0, 0.0, None)
-    rows = _new_rows(pdfs, last_seq)
-    if rows.empty:
+    seqs, amounts, times = _column_lists(pdfs, ("seq", "amount_f32", "time_us"))
+    rows = sorted({s: (a, t) for s, a, t in zip(seqs, amounts, times) if s > last_seq}.items())
+    if not rows:
         return
-    steps = np.concatenate([[np.float32(amount)], rows["amount_f32"].to_numpy(dtype=np.float32)]).astype(np.float32)
-    total = float(np.add.accumulate(steps, dtype=np.float32)[-1])
-    latest = int(rows["time_us"].max())
+    steps = np.asarray([amount] + [a for _, (a, _) in rows], dtype=np.float32)
+    total = np.add.accumulate(steps, dtype=np.float32)[-1]
+    latest = max(int(t) for _, (_, t) in rows)
     if time_us is not None:
         latest = max(latest, int(time_us))
     count = int(count) + len(rows)
-    seq = int(rows["seq"].iloc[-1])
-    state.update((seq, count, total, latest))
-    yield pd.DataFrame({"key": [key[0]], "seq": [seq], "count": [count], "amount": [np.float32(total)], "time_us": [latest]})
+    seq = int(rows[-1][0])
+    state.update((seq, count, float(total), latest))
+    yield pd.DataFrame(
+        {
+            "key": [key[0]],
+            "seq": np.asarray([seq], dtype=np.int64),
+            "count": np.asarray([count], dtype=np.int64),
+            "amount": np.asarray([total], dtype=np.float32),
+            "time_us": np.asarray([latest], dtype=np.int64),
+        }
+    )
