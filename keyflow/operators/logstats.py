@@ -92,22 +92,29 @@ def heavy_accounts(txns: DataFrame, min_share: float = 0.01, slack: float = 0.5)
     )
 
 
+# Largest commit table that is broadcast to every task.
+BROADCAST_COMMITS_ROWS = 100_000
+
+
 def consumer_lag(commits: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
     """``app_id, topic, pending, oldest_pending`` for each current commit.
 
     ``logs`` maps a topic name to its log (one row per ``seq``). Each topic's
     records join the commits of that topic and are counted when past the
-    commit. The commit side holds one row per (application, topic); Spark's
-    adaptive planner broadcasts it once its measured size is small, and
-    sort-merges otherwise.
+    commit. Only a few logs exist, so a shuffle join on ``topic`` would put
+    each whole log in one task. The commit side holds one row per
+    (application, topic): it is counted first and broadcast when it has at
+    most ``BROADCAST_COMMITS_ROWS`` rows; a larger one is left to a shuffle
+    join, which adaptive execution splits where a topic is skewed.
     """
     pieces = [log.select(F.lit(topic).alias("topic"), "seq", "ts") for topic, log in logs.items()]
     records = pieces[0]
     for p in pieces[1:]:
         records = records.unionByName(p)
     cur = commits.select("app_id", "topic", "committed_seq")
+    small = cur.count() <= BROADCAST_COMMITS_ROWS
     pending = (
-        records.join(cur, "topic")
+        records.join(F.broadcast(cur) if small else cur, "topic")
         .filter(F.col("seq") > F.col("committed_seq"))
         .groupBy("app_id", "topic")
         .agg(F.count("*").alias("pending"), F.min("ts").alias("oldest_pending"))
