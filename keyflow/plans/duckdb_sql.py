@@ -1,4 +1,4 @@
-"""Reference SQL for the batch reports, written for DuckDB.
+"""The batch reports restated as DuckDB SQL, as an independent check.
 
 Each constant computes one report straight from the raw tables, registered
 as views under their own names (``transaction_log``, ``preference_log``,

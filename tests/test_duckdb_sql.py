@@ -1,4 +1,4 @@
-"""Every batch report against its reference SQL in DuckDB, on real and odd tables."""
+"""Every batch report against its DuckDB restatement, on real and odd tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from keyflow.plans import batch, jobs
-from keyflow.plans import reference_sql as sql
+from keyflow.plans import duckdb_sql as sql
 
 TABLES = ("transaction_log", "preference_log", "choice_updates", "balance_store_log", "consumer_commits")
 
@@ -93,7 +93,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_duckdb_sql(spark, tables, name):
     folder, con = tables
     fn, query = CASES[name]
     assert _rows(fn(spark, folder).collect()) == _rows(con.execute(query).fetchall())
