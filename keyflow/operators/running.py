@@ -47,6 +47,20 @@ def chunk_of(seq: Column | str, width: int) -> Column:
     return F.floor(c / F.lit(width)).cast("long")
 
 
+def _keyed(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows with every ``by`` column set.
+
+    The rows feed both the per-chunk windows and the chunk totals. Filtering
+    null keys up front keeps the two branches identical, so Spark computes
+    the input (and its shuffle) once and reuses it, instead of parsing the
+    log a second time for the totals.
+    """
+    cond = None
+    for c in by:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df if cond is None else df.filter(cond)
+
+
 def running_aggregates(
     df: DataFrame,
     by: Sequence[str],
@@ -61,18 +75,26 @@ def running_aggregates(
     ``aggs`` maps an output column to ``(kind, source column)`` with kind one
     of ``sum``, ``count``, ``max``, ``min``. With ``inclusive`` the current
     row counts; otherwise only earlier rows do. A sum or count over no rows is
-    0; a max or min over no rows is null.
+    0; a max or min over no rows is null. Rows with a null ``by`` column have
+    no group and are dropped.
     """
     by = list(by)
     chunk = "_chunk"
-    rows = df.withColumn(chunk, chunk_of(seq, width))
-    frame_end = Window.currentRow if inclusive else -1
-    in_chunk = Window.partitionBy(*by, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    rows = _keyed(df, by).withColumn(chunk, chunk_of(seq, width))
+    in_chunk = Window.partitionBy(*by, chunk).orderBy(*order)
+    upto_here = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_here = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     for name, (kind, src) in aggs.items():
-        rows = rows.withColumn(f"_in_{name}", _AGG[kind](src).over(in_chunk))
-
+        rows = rows.withColumn(f"_inc_{name}", _AGG[kind](src).over(upto_here))
+        exclusive = _AGG[kind](src).over(before_here)
+        rows = rows.withColumn(f"_in_{name}", F.col(f"_inc_{name}") if inclusive else exclusive)
+
+    # A chunk's totals are its last row's inclusive running values. Reading
+    # them from the window output (rather than re-aggregating the input) keeps
+    # the totals on the windowed rows' partitioning and shuffle.
+    last = F.struct(*order)
     totals = rows.groupBy(*by, chunk).agg(
-        *[_AGG[kind](src).alias(f"_ct_{name}") for name, (kind, src) in aggs.items()]
+        *[F.max_by(F.col(f"_inc_{name}"), last).alias(f"_ct_{name}") for name in aggs]
     )
     before = Window.partitionBy(*by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
@@ -91,7 +113,7 @@ def running_aggregates(
         else:
             value = F.least(pre, cur)
         out = out.withColumn(name, value)
-    return out.drop(chunk, *[c for n in aggs for c in (f"_in_{n}", f"_pre_{n}")])
+    return out.drop(chunk, *[c for n in aggs for c in (f"_inc_{n}", f"_in_{n}", f"_pre_{n}")])
 
 
 def previous_value(
@@ -106,16 +128,20 @@ def previous_value(
     """Add ``out``: the ``value`` of the previous row of the same ``by`` group.
 
     Null for a group's first row, and whenever the previous row's value is
-    null. Ties in ``order`` are not allowed.
+    null. Ties in ``order`` are not allowed. Rows with a null ``by`` column
+    are dropped.
     """
     by = list(by)
     chunk = "_chunk"
-    rows = df.withColumn(chunk, chunk_of(seq, width))
+    rows = _keyed(df, by).withColumn(chunk, chunk_of(seq, width))
     in_chunk = Window.partitionBy(*by, chunk).orderBy(*order)
     rows = rows.withColumn("_lag", F.lag(value).over(in_chunk)).withColumn(
         "_first", F.row_number().over(in_chunk) == 1
     )
-    last = rows.groupBy(*by, chunk).agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+    # The chunk's last value is read next to a window output, so the totals
+    # stay on the windowed rows' partitioning and shuffle.
+    newest = F.struct(F.col(value).alias("v"), F.col("_first").alias("f"))
+    last = rows.groupBy(*by, chunk).agg(F.max_by(newest, F.struct(*order)).getField("v").alias("_last"))
     chunks = Window.partitionBy(*by).orderBy(chunk)
     prior = last.select(*by, chunk, F.lag("_last").over(chunks).alias("_prior"))
     return (
