@@ -112,11 +112,23 @@ def run_preference_count_job(spark: SparkSession, log_path: str, out: str, batch
     """
     log = read_log(spark, log_path)
     width = chunk_width(log)
-    lines = preferences.classified_lines(log).drop("ts")
+    # One pass over the log keeps what later stages need and nothing more:
+    # user and colour of accepted lines, the raw line of rejected ones.
+    # Filtered lines are dropped here.
+    lines = preferences.classified_lines(log).filter(F.col("outcome") != "filtered")
+    rejected = F.col("outcome") != "accepted"
+    lines = lines.select(
+        "seq",
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(~rejected, F.col("user")).alias("user"),
+        F.when(~rejected, F.col("colour")).alias("colour"),
+        "outcome",
+    )
     lines.write.partitionBy("outcome").parquet(f"{out}/lines")
     lines = spark.read.parquet(f"{out}/lines")
-    rejected = lines.filter(F.col("outcome").isin("null_value", "missing_colour"))
-    sinks.write_batch(rejected.select("seq", "key", "value", F.col("outcome").alias("reason")), f"{out}/rejects", batch_id)
+    rejects = lines.filter(F.col("outcome") != "accepted")
+    sinks.write_batch(rejects.select("seq", "key", "value", F.col("outcome").alias("reason")), f"{out}/rejects", batch_id)
     accepted = lines.filter(F.col("outcome") == "accepted")
     sinks.write_batch(
         accepted.select("seq", F.col("user").alias("key"), F.col("colour").alias("value")), f"{out}/choices", batch_id
