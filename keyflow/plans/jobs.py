@@ -204,6 +204,16 @@ def run_resume_from_store(
     return spark.read.parquet(f"{out}/balances")
 
 
+def read_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """``seq, key, value, reason`` from a job's rejects sink."""
+    return sinks.read_batches(spark, f"{out}/rejects", REJECTS_SCHEMA).drop("batch_id")
+
+
+def read_published(spark: SparkSession, out: str) -> DataFrame:
+    """``key, value`` keyed JSON balances a balance job published."""
+    return spark.read.parquet(f"{out}/published")
+
+
 # Registered forms: (spark, folder of tables) -> result.
 
 
