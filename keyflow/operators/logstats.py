@@ -15,10 +15,11 @@ def key_skew_report(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """``key, records, share`` for non-null keys holding at least ``min_share`` of records.
 
     The denominator counts every record, null keys included. It is a scalar
-    subquery, planned as its own small aggregate job.
+    subquery over the per-key counts, so it reuses their shuffle instead of
+    counting the log again.
     """
-    total = records.agg(F.count("*")).scalar()
     per_key = records.groupBy("key").agg(F.count("*").alias("records"))
+    total = per_key.agg(F.sum("records")).scalar()
     share = F.col("records") / total
     return (
         per_key.filter(F.col("key").isNotNull())
@@ -83,13 +84,9 @@ def heavy_accounts(txns: DataFrame, min_share: float = 0.01, slack: float = 0.5)
     ``min_share * (1 - slack / 2)`` of the total, so every account at or above
     ``min_share`` is kept and none below ``min_share * (1 - slack)``.
     """
-    total = txns.agg(F.count("*")).scalar()
-    cut = total * F.lit(min_share * (1 - slack / 2))
-    return (
-        txns.groupBy("key")
-        .agg(F.count("*").alias("records"))
-        .filter(F.col("records") >= cut)
-    )
+    per_key = txns.groupBy("key").agg(F.count("*").alias("records"))
+    total = per_key.agg(F.sum("records")).scalar()
+    return per_key.filter(F.col("records") >= total * F.lit(min_share * (1 - slack / 2)))
 
 
 # Largest commit table that is broadcast to every task.
