@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.payloads import TRANSACTION_OUTCOMES, parsed_transactions
@@ -88,7 +88,7 @@ def with_time_floor(bal: DataFrame, floor: str) -> DataFrame:
     return bal.withColumn("time", F.greatest(F.col("time"), F.lit(floor).cast("timestamp")))
 
 
-def balance_changelog(txns: DataFrame, width: int) -> DataFrame:
+def balance_changelog(txns: DataFrame, width: int | Column) -> DataFrame:
     """``seq, key, count, amount, time``: each account's balance after every transaction."""
     run = running_aggregates(
         txns,
@@ -103,7 +103,7 @@ def balance_changelog(txns: DataFrame, width: int) -> DataFrame:
     )
 
 
-def late_transactions(txns: DataFrame, width: int) -> DataFrame:
+def late_transactions(txns: DataFrame, width: int | Column) -> DataFrame:
     """``seq, key, time, latest_before`` for transactions older than one seen before."""
     run = running_aggregates(
         txns, ["key"], ["seq"], width, {"latest_before": ("max", "instant")}, inclusive=False
@@ -113,7 +113,7 @@ def late_transactions(txns: DataFrame, width: int) -> DataFrame:
     )
 
 
-def overdraft_events(txns: DataFrame, width: int) -> DataFrame:
+def overdraft_events(txns: DataFrame, width: int | Column) -> DataFrame:
     """``seq, key, amount_before, amount_after`` where a balance turns negative."""
     run = running_aggregates(txns, ["key"], ["seq"], width, {"amount_after": ("sum", "amount")})
     run = run.withColumn("amount_before", F.col("amount_after") - F.col("amount"))

@@ -130,7 +130,7 @@ def colour_counts(choices: DataFrame, user: Column | str = "user") -> DataFrame:
     )
 
 
-def choice_deltas(choices: DataFrame, width: int) -> DataFrame:
+def choice_deltas(choices: DataFrame, width: int | Column) -> DataFrame:
     """``seq, user, colour, delta``: each choice leaves the old colour, enters the new.
 
     A repeated colour still gives both rows. The previous choice comes from
@@ -148,7 +148,7 @@ def choice_deltas(choices: DataFrame, width: int) -> DataFrame:
     )
 
 
-def count_changelog(deltas: DataFrame, width: int, group: str = "colour") -> DataFrame:
+def count_changelog(deltas: DataFrame, width: int | Column, group: str = "colour") -> DataFrame:
     """``seq, delta, <group>, count``: the group's count after every delta.
 
     Order within a group is ``(seq, delta)``, so a retraction precedes the
@@ -161,7 +161,7 @@ def count_changelog(deltas: DataFrame, width: int, group: str = "colour") -> Dat
     return run.select("seq", "delta", group, F.col("count").cast("bigint").alias("count"))
 
 
-def colour_switch_matrix(choices: DataFrame, width: int) -> DataFrame:
+def colour_switch_matrix(choices: DataFrame, width: int | Column) -> DataFrame:
     """``from_colour, to_colour, switches``; first choices have a null ``from_colour``."""
     prev = previous_value(choices, ["user"], ["seq"], width, "colour", "from_colour")
     return prev.groupBy("from_colour", F.col("colour").alias("to_colour")).agg(
@@ -169,7 +169,7 @@ def colour_switch_matrix(choices: DataFrame, width: int) -> DataFrame:
     )
 
 
-def user_churn(choices: DataFrame, width: int) -> DataFrame:
+def user_churn(choices: DataFrame, width: int | Column) -> DataFrame:
     """``user, choices, changes, colour`` per user with an accepted line."""
     prev = previous_value(choices, ["user"], ["seq"], width, "colour", "previous")
     changed = F.col("previous").isNotNull() & (F.col("previous") != F.col("colour"))

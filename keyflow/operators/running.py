@@ -15,7 +15,6 @@ therefore of any one key.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,22 +28,22 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _PREFIX = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
-def chunk_width(log: DataFrame, seq: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
+def chunk_width(log: DataFrame, seq: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Column:
     """Width of a ``seq`` range holding about ``rows_per_chunk`` records.
 
-    Reads only the ``seq`` column of ``log`` (one small aggregate job).
+    A scalar subquery over the ``seq`` column of ``log``: it runs once, as
+    part of the query that uses it, and nothing runs while the plan is built.
     """
-    row = log.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
-    if row is None or row["n"] == 0:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, math.ceil(span * rows_per_chunk / int(row["n"])))
+    span = F.max(seq) - F.min(seq) + F.lit(1)
+    width = F.ceil(F.try_divide(span * F.lit(rows_per_chunk), F.count(seq)))
+    return log.agg(F.greatest(F.lit(1), F.coalesce(width, F.lit(1))).cast("long")).scalar()
 
 
-def chunk_of(seq: Column | str, width: int) -> Column:
+def chunk_of(seq: Column | str, width: int | Column) -> Column:
     """The chunk a log position belongs to."""
     c = F.col(seq) if isinstance(seq, str) else seq
-    return F.floor(c / F.lit(width)).cast("long")
+    w = width if isinstance(width, Column) else F.lit(width)
+    return F.floor(c / w).cast("long")
 
 
 def _keyed(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -65,7 +64,7 @@ def running_aggregates(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    width: int,
+    width: int | Column,
     aggs: Mapping[str, tuple[str, str]],
     inclusive: bool = True,
     seq: str = "seq",
@@ -120,7 +119,7 @@ def previous_value(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    width: int,
+    width: int | Column,
     value: str,
     out: str,
     seq: str = "seq",

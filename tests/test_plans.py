@@ -16,10 +16,20 @@ def test_batch_pipelines_stay_in_the_jvm(spark, data_root):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def _window_inputs(plan):
+    """The exchange each window reads from (the first exchange below it)."""
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "Window [" in line:
+            below = next((x for x in lines[i + 1 :] if "Exchange" in x), "")
+            yield below
+
+
 def test_no_single_partition_windows(spark, data_root):
     base = f"{data_root}/sf0.001"
     for fn in (batch.count_changelog, batch.balance_changelog, batch.regroup_deltas, batch.late_transactions):
-        assert "SinglePartition" not in _plan(fn(spark, base))
+        inputs = list(_window_inputs(_plan(fn(spark, base))))
+        assert inputs and not any("SinglePartition" in x for x in inputs)
 
 
 def test_commit_position_reaches_the_scan(spark, data_root):

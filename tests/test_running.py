@@ -52,5 +52,5 @@ def test_running_matches_scan_for_any_chunk_width(spark):
 
 def test_chunk_width_bounds_rows_per_chunk(spark):
     df = spark.range(0, 100_000, 10).withColumnRenamed("id", "seq")
-    width = chunk_width(df, rows_per_chunk=1000)
+    width = spark.range(1).select(chunk_width(df, rows_per_chunk=1000)).first()[0]
     assert 9_000 <= width <= 11_000
