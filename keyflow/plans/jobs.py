@@ -218,30 +218,37 @@ def read_published(spark: SparkSession, out: str) -> DataFrame:
 
 
 def balance_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the balance job in a new run folder; returns the balances it published."""
     return run_balance_job(spark, table_path(base, "transaction_log"), sinks.run_folder(spark, "balance_job"))
 
 
 def preference_count_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the preference count job in a new run folder; returns the counts it published."""
     return run_preference_count_job(spark, table_path(base, "preference_log"), sinks.run_folder(spark, "preference_count_job"))
 
 
 def log_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Write accepted choices to a keyed log in a new run folder; returns the log read back."""
     return run_log_sink(spark, table_path(base, "preference_log"), sinks.run_folder(spark, "choice_log"))
 
 
 def snapshot_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Write the balance changelog in three batches; returns the newest row per account."""
     return run_snapshot_sink(spark, table_path(base, "transaction_log"), sinks.run_folder(spark, "balance_snapshot"), 3)
 
 
 def compact_choice_topic(spark: SparkSession, base: str) -> DataFrame:
+    """Write the compacted choice topic to a new folder; returns it read back."""
     return run_compaction(spark, table_path(base, "choice_updates"), sinks.run_folder(spark, "compacted_choices"))
 
 
 def balance_resume_from_store(spark: SparkSession, base: str) -> DataFrame:
+    """Resume balances from saved state and the committed position; returns them."""
     return run_resume_from_store(spark, base, sinks.run_folder(spark, "balance_resume"))
 
 
 def balance_store_restore(spark: SparkSession, base: str) -> DataFrame:
+    """The newest saved balance per account."""
     return store.restore_balances(read_log(spark, table_path(base, "balance_store_log")))
 
 
