@@ -122,39 +122,57 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def read_snapshot(
-    spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str] = ("batch_id",)
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    order: Sequence[str] = ("batch_id",),
+    before: int | None = None,
 ) -> DataFrame:
-    """The newest row per key over the latest finished fold and the batches after it."""
-    folds = _finished(spark, root, _FOLD)
+    """The newest row per key over the latest finished fold and the batches after it.
+
+    With ``before``, only batches numbered below it count, which is the
+    state a batch numbered ``before`` started from.
+    """
+    limit = before if before is not None else None
+    folds = {n: p for n, p in _finished(spark, root, _FOLD).items() if limit is None or n < limit}
     if folds:
         upto = max(folds)
         base = spark.read.schema(_with_batch(schema)).parquet(folds[upto])
         rows = base.unionByName(read_batches(spark, root, schema, after=upto))
     else:
         rows = read_batches(spark, root, schema)
+    if limit is not None:
+        rows = rows.filter(F.col("batch_id") < F.lit(limit))
     return newest_per_key(rows, keys, order).drop("batch_id")
 
 
 def fold_snapshot(
-    spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str] = ("batch_id",)
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    order: Sequence[str] = ("batch_id",),
+    upto: int | None = None,
 ) -> int | None:
-    """Fold every finished batch into ``fold-<n>``; returns ``n`` or None when empty.
+    """Fold finished batches (up to ``upto`` when given) into ``fold-<n>``; returns ``n``.
 
-    Old batch folders stay in place; readers skip those the fold covers.
+    Returns None when there is nothing to fold. Old batch folders stay in
+    place; readers skip those the fold covers.
     """
-    batches = finished_batches(spark, root)
+    batches = [n for n in finished_batches(spark, root) if upto is None or n <= upto]
     if not batches:
         return None
-    upto = max(batches)
+    last = max(batches)
     folds = _finished(spark, root, _FOLD)
-    if folds and max(folds) >= upto:
+    if folds and max(folds) >= last:
         return max(folds)
     rows = read_batches(spark, root, schema, after=max(folds) if folds else -1)
     if folds:
         base = spark.read.schema(_with_batch(schema)).parquet(folds[max(folds)])
         rows = base.unionByName(rows)
-    rows = rows.filter(F.col("batch_id") <= upto)
+    rows = rows.filter(F.col("batch_id") <= last)
     folded = newest_per_key(rows, keys, order)
-    target = f"{root}/{_FOLD}{upto:012d}/{_ATTEMPT}{uuid.uuid4().hex}"
+    target = f"{root}/{_FOLD}{last:012d}/{_ATTEMPT}{uuid.uuid4().hex}"
     folded.write.mode("errorifexists").parquet(target)
-    return upto
+    return last

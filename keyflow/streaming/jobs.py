@@ -10,9 +10,9 @@ Every query keeps its state and progress in its own checkpoint (one per
 application), which is kept on restart, so a stopped or crashed query
 resumes from its last committed batch. Two kinds of sink are used:
 
-* append-only logs (rejects, choice logs, deltas, changelogs) use Spark's
-  file sink, whose metadata log makes each batch visible exactly once, to
-  batch readers and to a second streaming stage alike;
+* append-only logs (rejects, choice logs, deltas, per-record changelogs)
+  use Spark's file sink, whose metadata log makes each batch visible exactly
+  once, to batch readers and to a second streaming stage alike;
 * changing tables (counts, balances, the choice table) write each batch's
   updated rows through ``foreachBatch`` into the idempotent batch-folder
   sink, and are read as the newest row per key.
@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import lines
 from keyflow.functions.payloads import parsed_transactions
+from keyflow.operators.running import chunk_width, running_aggregates
 from keyflow.sources import sinks
 from keyflow.sources.logs import LOG_SCHEMA, seq_clock
 from keyflow.streaming import state
@@ -48,6 +49,14 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("delta", T.IntegerType()),
     ]
 )
+COUNT_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("delta", T.IntegerType()),
+        T.StructField("colour", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
 CHOICE_LOG_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]
 )
@@ -206,13 +215,45 @@ def start_choice_log_deltas(spark: SparkSession, choice_log: str, out: str, chec
     return _append(_regrouped(pairs), out, checkpoint)
 
 
-def start_count_changelog(spark: SparkSession, deltas_log: str, out: str, checkpoint: str) -> StreamingQuery:
-    """Second stage: read the deltas log as a stream and emit a count per delta."""
+def start_count_changelog(
+    spark: SparkSession, deltas_log: str, out: str, checkpoint: str, fold_every: int = 16
+) -> StreamingQuery:
+    """Second stage: read the deltas log as a stream and emit a count per delta.
+
+    Only a handful of groups exist, so a per-group state function would put
+    each group's whole micro-batch into one task. Each micro-batch is instead
+    one batch job: the skew-safe running sum over the batch's deltas, offset
+    by each group's count at the end of the previous batch, which is kept as
+    a newest-per-group table next to the changelog. A batch run again after a
+    failure starts from the same previous counts and rewrites the same rows.
+    """
     deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(deltas_log)
-    changelog = deltas.select("seq", "delta", F.col("group").alias("colour")).groupBy("colour").applyInPandasWithState(
-        state.running_count, state.COUNT_OUTPUT, state.COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    changelog_root, totals_root = f"{out}/changelog", f"{out}/totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if fold_every and batch_id and batch_id % fold_every == 0:
+            sinks.fold_snapshot(session, totals_root, COUNT_ROW_SCHEMA, ["colour"], ["seq", "delta"], upto=batch_id - 1)
+        rows = batch.select("seq", "delta", F.col("group").alias("colour")).distinct()
+        prior = sinks.read_snapshot(
+            session, totals_root, COUNT_ROW_SCHEMA, ["colour"], ["seq", "delta"], before=batch_id
+        ).select("colour", F.col("count").alias("base"))
+        width = chunk_width(rows)
+        run = running_aggregates(rows, ["colour"], ["seq", "delta"], width, {"in_batch": ("sum", "delta")})
+        counts = run.join(prior, "colour", "left").select(
+            "seq", "delta", "colour", (F.coalesce("base", F.lit(0)) + F.col("in_batch")).cast("bigint").alias("count")
+        )
+        written = sinks.write_batch(counts, changelog_root, batch_id)
+        newest = session.read.parquet(written).drop("batch_id")
+        sinks.write_batch(sinks.newest_per_key(newest, ["colour"], ["seq", "delta"]), totals_root, batch_id)
+
+    return (
+        deltas.writeStream.outputMode("append")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    return _append(changelog, out, checkpoint)
 
 
 # Transaction streams
@@ -330,6 +371,11 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_count_changelog(spark: SparkSession, out: str) -> DataFrame:
+    """``seq, delta, colour, count`` rows the count changelog stage wrote."""
+    return sinks.read_batches(spark, f"{out}/changelog", COUNT_ROW_SCHEMA).select("seq", "delta", "colour", "count")
+
+
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """``colour, count`` from the newest batch that touched each colour."""
     return sinks.read_snapshot(spark, root, COUNTS_SCHEMA, ["colour"]).select("colour", "count")

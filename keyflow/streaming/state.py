@@ -69,30 +69,6 @@ def regroup(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     )
 
 
-# Running count per group, one output row per delta.
-
-COUNT_STATE = "last_seq long, last_delta int, count long"
-COUNT_OUTPUT = "seq long, delta int, colour string, count long"
-
-
-def running_count(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the group's count after every delta, in ``(seq, delta)`` order.
-
-    Input columns: ``seq``, ``delta``. A record may carry a -1 and a +1 for
-    the same group, so the position applied is the pair ``(seq, delta)``.
-    """
-    last_seq, last_delta, count = state.get if state.exists else (-1, -2, 0)
-    seqs, deltas = _column_lists(pdfs, ("seq", "delta"))
-    steps = sorted({(s, d) for s, d in zip(seqs, deltas) if (s, d) > (last_seq, last_delta)})
-    if not steps:
-        return
-    out_seq = np.asarray([s for s, _ in steps], dtype=np.int64)
-    out_delta = np.asarray([d for _, d in steps], dtype=np.int32)
-    counts = count + np.cumsum(out_delta.astype(np.int64))
-    state.update((int(out_seq[-1]), int(out_delta[-1]), int(counts[-1])))
-    yield pd.DataFrame({"seq": out_seq, "delta": out_delta, "colour": key[0], "count": counts})
-
-
 # Balance after every accepted transaction; amounts in exact integer cents.
 
 BALANCE_STATE = "last_seq long, count long, cents long, time_us long"

@@ -56,7 +56,7 @@ def test_count_changelog_across_batches(spark, scratch):
     _feed(spark, landing, [(2, None, "ana,green"), (3, None, "bo,blue"), (0, None, "ana,red")])
     S.await_done(S.start_preference_deltas(spark, landing, deltas, dck, max_files=1))
     S.await_done(S.start_count_changelog(spark, deltas, out, ck))
-    rows = sorted((r["seq"], r["delta"], r["colour"], r["count"]) for r in S.read_appended(spark, out).collect())
+    rows = sorted((r["seq"], r["delta"], r["colour"], r["count"]) for r in S.read_count_changelog(spark, out).collect())
     assert rows == [(0, 1, "red", 1), (1, 1, "blue", 1), (2, -1, "red", 0), (2, 1, "green", 1), (3, -1, "blue", 0), (3, 1, "blue", 1)]
 
 
@@ -68,3 +68,19 @@ def test_choice_table_and_counts(spark, scratch):
     S.await_done(S.start_choice_counts(spark, landing, f"{scratch}/c", f"{scratch}/cck", max_files=1))
     assert [(r["key"], r["value"]) for r in S.read_choice_table(spark, f"{scratch}/t").collect()] == [("y", "red")]
     assert [(r["value"], r["count"]) for r in S.read_value_counts(spark, f"{scratch}/c").collect()] == [("red", 1)]
+
+
+def test_count_changelog_over_many_batches_with_folds(spark, scratch, make_log):
+    from keyflow.operators import preferences as P
+
+    landing, deltas, dck, out, ck = (f"{scratch}/{n}" for n in ("in", "d", "dck", "out", "ck"))
+    users, colours = ["ana", "bo", "cy", "di"], ["red", "blue", "green", "purple"]
+    rows = [(i, None, f"{users[i % 4]},{colours[(i * 7) % 4]}") for i in range(40)]
+    for start in range(0, 40, 8):
+        _feed(spark, landing, rows[start : start + 8])
+        S.await_done(S.start_preference_deltas(spark, landing, deltas, dck, max_files=1))
+        S.await_done(S.start_count_changelog(spark, deltas, out, ck, fold_every=2))
+    got = sorted(tuple(r) for r in S.read_count_changelog(spark, out).collect())
+    choices = P.accepted_choices(make_log(rows))
+    want = sorted(tuple(r) for r in P.count_changelog(P.choice_deltas(choices, 5), 5).collect())
+    assert got == want
