@@ -20,7 +20,7 @@ from keyflow.functions.payloads import TRANSACTION_OUTCOMES, parsed_transactions
 from keyflow.functions.times import utc_day
 from keyflow.operators.preferences import outcome_counts
 from keyflow.operators.running import running_aggregates
-from keyflow.sources.logs import distinct_records, spread
+from keyflow.sources.logs import distinct_records, fail_on, spread
 
 # Every column ``parsed_records`` can return.
 PARSED_COLUMNS = ("seq", "key", "ts", "outcome", "name", "amount", "amount_f32", "time_text", "instant")
@@ -28,16 +28,25 @@ PARSED_COLUMNS = ("seq", "key", "ts", "outcome", "name", "amount", "amount_f32",
 BALANCE_COLUMNS = ("seq", "key", "outcome", "amount", "instant")
 
 
-def parsed_records(log: DataFrame, columns: Sequence[str] = PARSED_COLUMNS, keep_value: bool = False) -> DataFrame:
+def parsed_records(
+    log: DataFrame, columns: Sequence[str] = PARSED_COLUMNS, keep_value: bool = False, on_error: str = "reject"
+) -> DataFrame:
     """One row per record with its outcome and the decoded ``columns`` asked for.
 
     Payloads are decoded before copies collapse, so the shuffle on ``seq``
     carries a few typed columns instead of the raw JSON text (unless
     ``keep_value`` asks for the payload, as reject tables do). Ask only for
     the columns a report needs: every column kept is part of the shuffle.
+
+    ``on_error="fail"`` stops the job at a null payload or an unusable time
+    instead of setting the record aside; undecodable payloads, unknown fields
+    and null keys are still set aside.
     """
     cols = list(dict.fromkeys(["seq", "outcome", *columns] + (["value"] if keep_value else [])))
-    return distinct_records(parsed_transactions(spread(log)).select(*cols))
+    parsed = parsed_transactions(spread(log))
+    if on_error == "fail":
+        parsed = fail_on(parsed, ("null_value", "bad_time"), "transaction cannot be applied")
+    return distinct_records(parsed.select(*cols))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from keyflow.functions import lines
 from keyflow.operators.running import previous_value, running_aggregates
-from keyflow.sources.logs import distinct_records
+from keyflow.sources.logs import distinct_records, fail_on
 
 
 def classified_lines(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS) -> DataFrame:
@@ -42,19 +42,25 @@ def allowlist_filter(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLO
     )
 
 
-def accepted_choices(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS, dedup: bool = True) -> DataFrame:
+def accepted_choices(
+    log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS, dedup: bool = True, on_error: str = "reject"
+) -> DataFrame:
     """``seq, user, colour`` of accepted lines.
 
     Only the three parsed columns cross the shuffle that collapses copies.
     Callers whose results ignore repeats (latest choice, distinct colours)
-    pass ``dedup=False`` and skip that shuffle.
+    pass ``dedup=False`` and skip that shuffle. ``on_error="fail"`` stops the
+    job at a line that cannot be split, instead of setting it aside.
     """
     rows = log.select(
         "seq",
         lines.first_field("value").alias("user"),
         lines.second_field("value").alias("colour"),
         lines.line_outcome("value", allowed).alias("outcome"),
-    ).filter(F.col("outcome") == "accepted")
+    )
+    if on_error == "fail":
+        rows = fail_on(rows, ("null_value", "missing_colour"), "preference line cannot be split")
+    rows = rows.filter(F.col("outcome") == "accepted")
     rows = rows.select("seq", "user", "colour")
     return distinct_records(rows) if dedup else rows
 

@@ -63,6 +63,18 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def fail_on(df: DataFrame, outcomes: tuple[str, ...], what: str, column: str = "outcome") -> DataFrame:
+    """Stop the job at the first record whose outcome is in ``outcomes``.
+
+    For pipelines that must not run past bad input: the error names the
+    outcome and the record's position. Every row passes through the check,
+    so Catalyst cannot prune it.
+    """
+    bad = F.col(column).isin(*outcomes)
+    message = F.concat(F.lit(f"{what}: "), F.col(column), F.lit(" at seq "), F.col("seq").cast("string"))
+    return df.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+
+
 def spread(log: DataFrame) -> DataFrame:
     """Spread a small log over every core before heavy per-record work.
 

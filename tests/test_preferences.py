@@ -101,3 +101,11 @@ def test_colour_reach(make_log):
     log = make_log(LINES)
     reach = {r["colour"]: (r["users"], r["lines"]) for r in P.colour_reach(P.accepted_choices(log)).collect()}
     assert reach == {"red": (1, 1), "blue": (2, 3), "green": (3, 3)}
+
+
+def test_fail_mode_stops_at_an_unsplittable_line(make_log):
+    import pytest
+
+    log = make_log([(0, None, "ana,red"), (1, None, "fay,")])
+    with pytest.raises(Exception, match="missing_colour at seq 1"):
+        P.colour_counts(P.accepted_choices(log, on_error="fail")).collect()

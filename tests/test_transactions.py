@@ -131,3 +131,12 @@ def test_json_ingest_and_normalize(make_log):
 def test_decoding_once(make_log):
     plan = parsed_transactions(make_log(TXNS)).filter(F.col("outcome") == "accepted")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_fail_mode_stops_at_a_null_payload(make_log):
+    import pytest
+
+    log = make_log([(0, "a", '{"amount":1,"time":"2024-01-01T00:00:00Z"}'), (1, "a", None)])
+    assert L.balances(L.accepted(L.parsed_records(log))).count() == 1
+    with pytest.raises(Exception, match="null_value at seq 1"):
+        L.balances(L.accepted(L.parsed_records(log, on_error="fail"))).collect()
