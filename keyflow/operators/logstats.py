@@ -59,9 +59,16 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_accounts(txns: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """``accounts``: HyperLogLog++ estimate of distinct accounts."""
-    return txns.agg(F.approx_count_distinct("key", rsd).cast("bigint").alias("accounts"))
+def approx_distinct_accounts(txns: DataFrame, lg_k: int = 16) -> DataFrame:
+    """``accounts``: HyperLogLog sketch estimate of distinct accounts.
+
+    A DataSketches HLL sketch with 2^``lg_k`` buckets (relative standard
+    error about 1.04 / 2^(lg_k/2), 0.4% at 16) is built per task and merged,
+    in fixed memory whatever the number of accounts. Spark keeps the sketch
+    as one binary buffer, which stays fast at this precision; the
+    ``approx_count_distinct`` buffer has one column per register word.
+    """
+    return txns.agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("bigint").alias("accounts"))
 
 
 def approx_amount_percentiles(

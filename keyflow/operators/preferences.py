@@ -193,9 +193,14 @@ def colour_reach(choices: DataFrame) -> DataFrame:
     )
 
 
-def approx_colour_reach(choices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``colour, users`` with HyperLogLog++ estimates in fixed memory per colour."""
-    return choices.groupBy("colour").agg(F.approx_count_distinct("user", rsd).cast("bigint").alias("users"))
+def approx_colour_reach(choices: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``colour, users`` with HyperLogLog sketch estimates in fixed memory per colour.
+
+    2^``lg_k`` buckets give a relative standard error of about 0.8% at 14.
+    Sketches merge across tasks, and could be kept and merged across days.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k))
+    return choices.groupBy("colour").agg(estimate.cast("bigint").alias("users"))
 
 
 @F.pandas_udf(T.StringType())
