@@ -28,10 +28,12 @@ REJECT_REASONS = ("null_value", "malformed_json", "unknown_field", "null_key", "
 # Outcomes of a transaction record: accepted or one of the reject reasons.
 TRANSACTION_OUTCOMES = ("accepted",) + REJECT_REASONS
 
-# Decoded shape. The amount is taken as text (a number's own digits, or a
-# quoted string) and converted afterwards, so rounding to cents, or to the
-# nearest 32-bit float, happens once; decoding numbers straight to decimals
-# costs about three times as much on logs with quoted or odd amounts.
+# Decoded shape. The amount is taken as text and converted afterwards, so
+# rounding to cents, or to the nearest 32-bit float, happens once. A quoted
+# amount arrives as written; Spark renders a JSON number through a double,
+# which is exact for up to 15 significant digits. Decoding numbers straight
+# to decimals costs about three times as much on logs with quoted or odd
+# amounts.
 PAYLOAD_SCHEMA = "name string, amount string, time string, _corrupt string"
 
 _JSON_OPTIONS = {
