@@ -140,3 +140,12 @@ def test_fail_mode_stops_at_a_null_payload(make_log):
     assert L.balances(L.accepted(L.parsed_records(log))).count() == 1
     with pytest.raises(Exception, match="null_value at seq 1"):
         L.balances(L.accepted(L.parsed_records(log, on_error="fail"))).collect()
+
+
+def test_pretty_json_parses_to_the_same_balance(spark):
+    import json
+
+    args = (F.lit(3), F.lit(Decimal("-0.50")).cast("decimal(28,2)"), F.lit("2024-01-01T10:00:00.5Z").cast("timestamp"))
+    row = spark.range(1).select(balance_json(*args).alias("c"), balance_json(*args, pretty=True).alias("p")).first()
+    assert "\n" in row["p"] and json.loads(row["p"]) == json.loads(row["c"])
+    assert json.loads(row["c"]) == {"count": 3, "amount": -0.5, "time": "2024-01-01T10:00:00.500Z"}
