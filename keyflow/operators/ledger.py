@@ -166,47 +166,73 @@ def top_accounts(bal: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def _float_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold sorted ``key, seq, amount_f32, instant`` rows into one row per key.
+def _sorted_fold(value: str, latest: str | None, step: np.ufunc, dtype, initial):
+    """A ``mapInPandas`` function folding rows sorted by (key, seq), one row out per key.
 
-    Rows arrive sorted by (key, seq) across Arrow batches; a key may span
-    batches, so its running state carries over. Within a batch each key's
-    amounts are added in order with 32-bit rounding after every step
-    (``np.add.accumulate`` on float32 is strictly sequential).
+    Rows arrive sorted across Arrow batches and a key may span batches, so
+    its running state carries over. Each key's values are combined in order
+    with ``step`` at ``dtype`` precision, rounding after every step
+    (``ufunc.accumulate`` is strictly sequential); ``latest`` keeps a max.
     """
-    carry: dict | None = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        out = []
-        for key, grp in pdf.groupby("key", sort=False):
-            amounts = grp["amount_f32"].to_numpy(dtype=np.float32)
-            if carry is not None and carry["key"] == key:
-                start, count, latest = carry["amount"], carry["count"], carry["time"]
-            else:
-                if carry is not None:
-                    out.append(carry)
-                start, count, latest = np.float32(0), 0, None
-            total = np.add.accumulate(np.concatenate([[start], amounts]).astype(np.float32), dtype=np.float32)[-1]
-            times = grp["instant"].dropna()
-            if len(times):
-                t = times.max()
-                latest = t if latest is None or t > latest else latest
-            carry = {"key": key, "count": count + len(grp), "amount": np.float32(total), "time": latest}
-        if out:
-            yield pd.DataFrame(out, columns=["key", "count", "amount", "time"])
-    if carry is not None:
-        yield pd.DataFrame([carry], columns=["key", "count", "amount", "time"])
 
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["key", "count", "folded"] + (["latest"] if latest else [])
+        carry: dict | None = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for key, grp in pdf.groupby("key", sort=False):
+                values = grp[value].to_numpy(dtype=dtype)
+                if carry is not None and carry["key"] == key:
+                    start, count, last = carry["folded"], carry["count"], carry.get("latest")
+                else:
+                    if carry is not None:
+                        out.append(carry)
+                    start, count, last = dtype(initial), 0, None
+                folded = step.accumulate(np.concatenate([[start], values]).astype(dtype), dtype=dtype)[-1]
+                carry = {"key": key, "count": count + len(grp), "folded": dtype(folded)}
+                if latest:
+                    seen = grp[latest].dropna()
+                    if len(seen):
+                        top = seen.max()
+                        last = top if last is None or top > last else last
+                    carry["latest"] = last
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if carry is not None:
+            yield pd.DataFrame([carry], columns=columns)
+
+    return fold
+
+
+def ordered_fold(
+    rows: DataFrame,
+    value: str,
+    value_type: str,
+    step: np.ufunc = np.add,
+    dtype=np.float32,
+    initial=0,
+    latest: str | None = None,
+) -> DataFrame:
+    """``key, count, folded[, latest]``: each key's ``value`` folded in ``seq`` order.
+
+    ``step`` is a NumPy ufunc applied at ``dtype`` precision from
+    ``initial``, so the result is exactly what a record-at-a-time fold in
+    that arithmetic gives. ``latest`` names a column whose maximum is kept
+    as well. A fold that is not associative cannot be split, so each key is
+    folded in order by one task. Rows are hash-partitioned by key and sorted
+    within partitions, and each task streams its sorted rows through Arrow
+    batches with a carried value, holding one batch in memory however long
+    a history is.
+    """
+    cols = ["key", "seq", value] + ([latest] if latest else [])
+    schema = f"key string, count bigint, folded {value_type}" + (", latest timestamp" if latest else "")
+    ordered = rows.select(*cols).repartition("key").sortWithinPartitions("key", "seq")
+    return ordered.mapInPandas(_sorted_fold(value, latest, step, dtype, initial), schema)
 
-def keyed_fold_float(txns: DataFrame) -> DataFrame:
-    """``key, count, amount (float), time``: amounts folded in ``seq`` order in 32-bit floats.
 
-    Float addition is not associative, so each account is folded in order by
-    one task. Rows are hash-partitioned by key and sorted within partitions;
-    each task streams its sorted rows through Arrow batches with a carried
-    running total, holding one batch in memory however long a history is.
-    """
-    rows = txns.select("key", "seq", "amount_f32", "instant")
-    ordered = rows.repartition("key").sortWithinPartitions("key", "seq")
-    return ordered.mapInPandas(_float_fold, "key string, count bigint, amount float, time timestamp")
+def keyed_fold_float(txns: DataFrame) -> DataFrame:
+    """``key, count, amount (float), time``: amounts added in ``seq`` order in 32-bit floats."""
+    folded = ordered_fold(txns, "amount_f32", "float", np.add, np.float32, 0, latest="instant")
+    return folded.select("key", "count", F.col("folded").alias("amount"), F.col("latest").alias("time"))

@@ -149,3 +149,18 @@ def test_pretty_json_parses_to_the_same_balance(spark):
     row = spark.range(1).select(balance_json(*args).alias("c"), balance_json(*args, pretty=True).alias("p")).first()
     assert "\n" in row["p"] and json.loads(row["p"]) == json.loads(row["c"])
     assert json.loads(row["c"]) == {"count": 3, "amount": -0.5, "time": "2024-01-01T10:00:00.500Z"}
+
+
+def test_ordered_fold_matches_a_record_at_a_time_fold(spark):
+    import numpy as np
+
+    # Made-up amounts: large and small values, so float32 rounding matters.
+    amounts = [16777216.0, 1.0, 1.0, 0.1, -3.3, 1e-3, 7.0] * 40
+    rows = spark.createDataFrame([("k", i, a) for i, a in enumerate(amounts)], "key string, seq long, v float")
+    got = L.ordered_fold(rows.repartition(3), "v", "float").first()
+    total = np.float32(0)
+    for a in amounts:
+        total = np.float32(total + np.float32(a))
+    assert got["count"] == len(amounts) and got["folded"] == float(total)
+    biggest = L.ordered_fold(rows, "v", "double", np.maximum, np.float64, -np.inf).first()["folded"]
+    assert biggest == 16777216.0
