@@ -7,16 +7,17 @@ all pairs:
 1. Documents with equal sets form one class, and one representative stands
    for it. Thousands of copies cost one row each.
 2. Two sets that reach the threshold share one of their first few shingles
-   in any common order. The index holds those prefixes only. Very frequent
+   in any common order. The index holds those prefixes only. Frequent
    shingles come last in the order, so shared boilerplate rarely enters it.
-3. Within an index list, every set is first compared with one leading set.
-   The answers of all others follow from that comparison. Sets that link to
-   the leader are in one component and need no comparison with each other.
+3. Pairs from short index lists are counted. Linked sets share a known number
+   of prefix shingles, which depends on their sizes, so most pairs that meet
+   by chance are skipped without looking at the whole sets.
+4. In a long list, every set is first compared with one leading set, and the
+   answers of the others follow from that comparison. Sets that link to the
+   leader are in one component and need no comparison with each other.
    Jaccard distance is a metric, so two sets whose distances to the leader
    differ by more than the threshold allows cannot link either. Only what
    remains is compared directly.
-4. List entries that stand too late in their sets to reach the needed overlap
-   are skipped by position and size.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -32,50 +33,58 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
 from keyflow.llm.rows import append_columns
-from keyflow.llm.shingles import mix, shingle_set
+from keyflow.llm.shingles import mix, sequence_hashes, shingle_set, word_hashes
 from keyflow.sources.sinks import run_folder
 
-# Counters for shingle frequencies. The table has a fixed size (1 MB), and
-# only orders shingles, so collisions cost time but never change a result.
-BUCKETS = 1 << 18
+# Counters for shingle frequencies. The table has a fixed size and only orders
+# shingles, so collisions cost time but never change a result.
+BUCKET_BITS = 20
 _SEGMENTS = 16
-# A bucket counts as frequent from this multiple of the average on.
-_FREQUENT = 4
+# Shingles in at least about this many documents are frequent, and index lists
+# with more entries are long.
+FREQUENT = 32
+LONG_LIST = 64
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - 18)).astype(np.int64)
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def frequency_levels(documents: DataFrame, size: int) -> np.ndarray:
-    """A level from 0 (ordinary) upwards for each bucket of shingles, by frequency in all documents."""
+    """A level from 0 (rare) upwards for each bucket of shingles, by frequency in all documents.
+
+    Each task sends one byte per bucket.
+    """
+    buckets = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.uint32)
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
-            hashes = [shingle_set(t, size) for t in batch.column(0).to_pylist()]
+            hashes = [sequence_hashes(word_hashes(t), size) for t in batch.column(0).to_pylist()]
             if hashes:
-                total += np.bincount(_bucket(np.concatenate(hashes)), minlength=BUCKETS).astype(np.uint32)
+                total += np.bincount(_bucket(np.concatenate(hashes)), minlength=buckets)
+        parts = np.split(np.minimum(total, 255).astype(np.uint8), _SEGMENTS)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_SEGMENTS), pa.int32()), pa.array([x.tobytes() for x in np.split(total, _SEGMENTS)], pa.binary())],
+            [pa.array(range(_SEGMENTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
             names=["segment", "counts"],
         )
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS // _SEGMENTS, np.uint64)
+        total = np.zeros(buckets // _SEGMENTS, np.uint32)
         for batch in batches:
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["segment", "counts"])
+                total += np.frombuffer(counts.as_buffer(), np.uint8)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["segment", "counts"]
+        )
 
     schema = "segment int, counts binary"
     rows = documents.select("text").mapInArrow(count, schema).groupBy("segment").applyInArrow(add, schema).collect()
-    counts = np.zeros(BUCKETS, np.uint64)
-    for row in rows:
-        width = BUCKETS // _SEGMENTS
-        counts[row["segment"] * width : (row["segment"] + 1) * width] = np.frombuffer(row["counts"], np.uint64)
-    multiple = counts / max(float(counts.mean()) * _FREQUENT, 32.0)
-    return np.ceil(np.log2(np.maximum(multiple, 1.0))).astype(np.uint8)
+    counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows)] or [np.zeros(buckets)])
+    # What other shingles of the bucket add, with three standard deviations of chance.
+    usual = float(np.median(counts))
+    excess = (counts - (usual + 3 * usual**0.5)) / FREQUENT
+    return np.ceil(np.log2(np.maximum(excess, 0.5)) + 1).astype(np.uint8)
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -146,58 +155,83 @@ def linked_documents(
     ).drop("text").write.parquet(f"{folder}/summaries")
     summaries = spark.read.parquet(f"{folder}/summaries")
 
-    # One representative for each class of equal sets.
+    # One representative for each class of equal sets, which have equal prefixes too.
     signature = ["n_shingles", "sig_a", "sig_b"]
     usable = summaries.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    usable.groupBy(*signature).agg(F.min("doc_id").alias("id")).write.parquet(f"{folder}/classes")
+    usable.groupBy(*signature).agg(
+        F.min("doc_id").alias("id"), F.first("common").alias("common"), F.first("prefix").alias("prefix")
+    ).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    entries = (
-        usable.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-        .dropDuplicates(["doc_id", *signature])
-        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "common", F.posexplode("prefix").alias("pos", "shingle"))
-    )
-    lists = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("entries"), F.max("common").alias("top"))
-    entries.join(lists.filter("entries > 1").select("shingle", "top"), "shingle").write.parquet(f"{folder}/index")
+    entries = classes.select("id", F.col("n_shingles").alias("n"), "common", F.explode("prefix").alias("shingle"))
+    lists = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("entries")).filter("entries > 1")
+    entries.join(lists, "shingle").withColumn("long", F.col("entries") > LONG_LIST).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
+    lengths = index.groupBy("id").agg(
+        F.count_if("long").alias("in_long"), F.count_if(~F.col("long")).alias("in_short"), F.first("n").alias("n")
+    )
 
-    # Whole sets are kept only for documents that share an index list.
-    members = index.select("id").distinct()
-    chosen = documents.join(members, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    append_columns(chosen, ["text"], "hashes array<long>", _sets(size)).select(
-        F.col("doc_id").alias("id"), "hashes"
-    ).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    # First comparison: each set with the leader of its list.
-    leaders = (
-        index.filter("common = top").groupBy("shingle").agg(F.min(F.struct("id", "n", "pos")).alias("leader"))
-    ).select("shingle", F.col("leader.id").alias("leader"), F.col("leader.n").alias("leader_n"))
-    led = index.join(leaders, "shingle").filter("id <> leader")
-    close = F.least("n", "leader_n") * 100 >= F.greatest("n", "leader_n") * percent
-    first = led.filter(close).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    _compare(first, sets).write.parquet(f"{folder}/first")
-    compared = spark.read.parquet(f"{folder}/first")
-
-    # Second comparison: pairs of a list that the first one leaves open.
+    def candidates(met: DataFrame, other: str) -> DataFrame:
+        """Pairs ``a, b`` that can reach the overlap; ``met`` has ``a, b, times`` for lists shared.
+
+        ``other`` counts the lists of each set that ``met`` does not cover.
+        """
+        counted = met.groupBy("a", "b").agg(F.sum("times").alias("times"))
+        for side in ("a", "b"):
+            size_of = lengths.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col(other).alias(f"other_{side}"))
+            counted = counted.join(size_of, side)
+        overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / F.lit(100 + percent))
+        prefix_shared = overlap + 1 - F.ceil(F.greatest("n_a", "n_b") * percent / F.lit(100))
+        return counted.filter(F.col("times") + F.least("other_a", "other_b") >= prefix_shared).select("a", "b")
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """Compare whole sets, which only documents in ``pairs`` need."""
+        pairs.write.parquet(f"{folder}/{name}-pairs")
+        pairs = spark.read.parquet(f"{folder}/{name}-pairs")
+        members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        chosen = documents.join(members, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
+        append_columns(chosen, ["text"], "hashes array<long>", _sets(size)).select(
+            F.col("doc_id").alias("id"), "hashes"
+        ).write.parquet(f"{folder}/{name}-sets")
+        _compare(pairs, spark.read.parquet(f"{folder}/{name}-sets")).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Short lists give all their pairs; long ones give each set with the leader, the most ordinary set.
+    def similar_size(one: str, two: str):
+        return F.least(one, two) * 100 >= F.greatest(one, two) * percent
+
+    short, long = index.filter("not long").select("shingle", "id", "n"), index.filter("long")
+    x, y = short.alias("x"), short.alias("y")
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & similar_size("x.n", "y.n"))
+    met = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.lit(1).alias("times"))
+    leaders = long.groupBy("shingle").agg(F.max(F.struct("common", -F.col("id"), "n")).alias("best"))
+    leaders = leaders.select("shingle", (-F.col("best.col2")).alias("leader"), F.col("best.n").alias("leader_n"))
+    led = long.join(leaders, "shingle").filter("id <> leader")
+    with_leader = led.filter(similar_size("n", "leader_n")).select(
+        F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"), F.lit(0).alias("times")
+    )
+    first = compared(candidates(met.union(with_leader), "in_long"), "first")
     linked = F.coalesce(F.col("shared") * 100 >= F.col("joint") * percent, F.lit(False))
-    known = led.join(
-        compared.select(F.col("a").alias("id"), F.col("b").alias("leader"), "shared", "joint"), ["id", "leader"], "left"
-    ).select("shingle", "id", "n", "pos", linked.alias("linked"), (1 - F.col("shared") / F.col("joint")).alias("distance"))
+    links = first.filter(linked).select("a", "b")
+
+    # Pairs of long lists that the comparison with the leader leaves open.
+    either_way = first.select("a", "b", "shared", "joint").union(first.select("b", "a", "shared", "joint"))
+    known = led.join(either_way.toDF("id", "leader", "shared", "joint"), ["id", "leader"], "left").select(
+        "shingle", "id", "n", linked.alias("linked"), (1 - F.col("shared") / F.col("joint")).alias("distance")
+    )
+    known.write.parquet(f"{folder}/led")
+    known = spark.read.parquet(f"{folder}/led")
     x, y = known.filter("not linked").alias("x"), known.alias("y")
-    # At a pair's first common shingle, no more than the rest of either set can overlap.
-    overlap = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
     reach = (100 - percent) / 100 + 1e-9
-    open_pairs = (
-        x.join(y, F.col("x.shingle") == F.col("y.shingle"))
-        .filter((F.col("x.id") < F.col("y.id")) | (F.col("y.linked") & (F.col("x.id") != F.col("y.id"))))
-        .filter(F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-        .filter(overlap * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
-        .filter(F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= reach, F.lit(True)))
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-        .distinct()
-    )
-    _compare(open_pairs, sets).write.parquet(f"{folder}/second")
-    links = compared.union(spark.read.parquet(f"{folder}/second")).filter(linked).select("a", "b")
+    open_pairs = x.join(
+        y,
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & ((F.col("x.id") > F.col("y.id")) | (F.col("y.linked") & (F.col("x.id") != F.col("y.id"))))
+        & similar_size("x.n", "y.n")
+        & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= reach, F.lit(True)),
+    ).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"), F.lit(1).alias("times"))
+    if not known.filter("not linked").isEmpty():
+        rest = candidates(open_pairs, "in_short").join(first.select("a", "b"), ["a", "b"], "left_anti")
+        links = links.union(compared(rest, "second").filter(linked).select("a", "b"))
 
     # Members of a class join through its representative.
     reached = components(spark, links, f"{folder}/components").select(F.col("node").alias("id"), "component")

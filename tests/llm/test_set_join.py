@@ -70,3 +70,14 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     rows = [(5, text, "x"), (5, text, "x"), (3, text, "y"), (None, text, "z")]
     got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in linked_documents(spark, spark.createDataFrame(rows, schema)).collect())
     assert got == [("3", 5, 3), ("5", 5, 3), ("5", 5, 3), ("None", 5, None)]
+
+
+def test_long_lists_with_near_copies_of_one_text(spark, monkeypatch):
+    """Many copies with edits of their own, some too far from the text they share to link to it."""
+    monkeypatch.setattr("keyflow.llm.set_join.LONG_LIST", 4)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(80)]
+    rows = [(i, " ".join(edited(rng, base, rng.choice([0, 1, 1, 2, 3, 4])))) for i in range(70)]
+    rows += [(100 + i, " ".join(base[: 60 + i])) for i in range(15)]
+    got = linked_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
