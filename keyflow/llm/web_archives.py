@@ -317,7 +317,9 @@ def read_packages(spark: SparkSession, packages: DataFrame, folder: str) -> Data
                 )
 
     ranges = packages.select("package").mapInArrow(locate, "package string, start long, lengths array<long>")
-    return ranges.repartition(F.xxhash64("package", "start")).mapInArrow(fetch, schema)
+    # A range is a short row that stands for megabytes, so the number of tasks is set, not left to row sizes.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "package", "start").mapInArrow(fetch, schema)
 
 
 def archived(spark: SparkSession, pages: DataFrame) -> DataFrame:
