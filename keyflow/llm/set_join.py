@@ -12,12 +12,12 @@ all pairs:
 3. Pairs from short index lists are counted. Linked sets share a known number
    of prefix shingles, which depends on their sizes, so most pairs that meet
    by chance are skipped without looking at the whole sets.
-4. In a long list, every set is first compared with one leading set, and the
-   answers of the others follow from that comparison. Sets that link to the
-   leader are in one component and need no comparison with each other.
-   Jaccard distance is a metric, so two sets whose distances to the leader
-   differ by more than the threshold allows cannot link either. Only what
-   remains is compared directly.
+4. In a long list, every set is compared with one leading set, and the answers
+   of the others follow from that comparison. Sets that link to the leader are
+   in one component and need no comparison with each other. Jaccard distance
+   is a metric, so a set that links to the leader and one that does not are
+   compared only if their distances to it are close enough. The sets that do
+   not link get a new leader, until few are left, which are compared directly.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -44,6 +44,11 @@ _SEGMENTS = 16
 # with more entries are long.
 FREQUENT = 32
 LONG_LIST = 64
+# Leaders that a long list gets at most.
+MAX_LEADERS = 6
+# Bits per document in the filter that tells tasks whose sets are needed, and its largest size.
+_MEMBER_BITS = 16
+_MEMBER_BYTES = 32 << 20
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -116,8 +121,29 @@ def _summaries(size: int, percent: int, levels: np.ndarray):
     return prepare
 
 
-def _sets(size: int):
-    return lambda: lambda texts: [[shingle_set(t, size).view(np.int64) for t in texts.to_pylist()]]
+def _whole_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """``id, hashes`` for the documents in ``members`` (one column, ``id``).
+
+    A small bit map of the members' ids goes to every task, so texts of other
+    documents are not shuffled. The join removes the few that pass by chance.
+    """
+    bits = min(64 * (members.count() * _MEMBER_BITS // 64 + 16), 8 * _MEMBER_BYTES)
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
+    marked = members.select(slot(F.col("id")).alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+    rows = marked.agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("set")).toArrow()
+    words = np.zeros(bits // 64, np.uint64)
+    words[rows.column("word").to_numpy()] = rows.column("set").to_numpy().view(np.uint64)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy().astype(np.uint64)
+            wanted = pa.array((words[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool))
+            batch = batch.filter(wanted)
+            hashes = [shingle_set(t, size).view(np.int64) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int64()))], names=["id", "hashes"])
+
+    known = documents.filter("doc_id is not null").select("doc_id", "text", slot(F.col("doc_id")).alias("slot"))
+    return known.mapInArrow(build, "id long, hashes array<long>").join(members, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -183,55 +209,52 @@ def linked_documents(
         prefix_shared = overlap + 1 - F.ceil(F.greatest("n_a", "n_b") * percent / F.lit(100))
         return counted.filter(F.col("times") + F.least("other_a", "other_b") >= prefix_shared).select("a", "b")
 
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """Compare whole sets, which only documents in ``pairs`` need."""
-        pairs.write.parquet(f"{folder}/{name}-pairs")
-        pairs = spark.read.parquet(f"{folder}/{name}-pairs")
-        members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        chosen = documents.join(members, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-        append_columns(chosen, ["text"], "hashes array<long>", _sets(size)).select(
-            F.col("doc_id").alias("id"), "hashes"
-        ).write.parquet(f"{folder}/{name}-sets")
-        _compare(pairs, spark.read.parquet(f"{folder}/{name}-sets")).write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    # Short lists give all their pairs; long ones give each set with the leader, the most ordinary set.
     def similar_size(one: str, two: str):
         return F.least(one, two) * 100 >= F.greatest(one, two) * percent
 
-    short, long = index.filter("not long").select("shingle", "id", "n"), index.filter("long")
-    x, y = short.alias("x"), short.alias("y")
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & similar_size("x.n", "y.n"))
-    met = met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.lit(1).alias("times"))
-    leaders = long.groupBy("shingle").agg(F.max(F.struct("common", -F.col("id"), "n")).alias("best"))
-    leaders = leaders.select("shingle", (-F.col("best.col2")).alias("leader"), F.col("best.n").alias("leader_n"))
-    led = long.join(leaders, "shingle").filter("id <> leader")
-    with_leader = led.filter(similar_size("n", "leader_n")).select(
-        F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"), F.lit(0).alias("times")
-    )
-    first = compared(candidates(met.union(with_leader), "in_long"), "first")
-    linked = F.coalesce(F.col("shared") * 100 >= F.col("joint") * percent, F.lit(False))
-    links = first.filter(linked).select("a", "b")
+    def listed_pairs(x: DataFrame, y: DataFrame, condition) -> DataFrame:
+        """Pairs ``a, b`` with ``a > b`` from two tables of list entries."""
+        x, y = x.alias("x"), y.alias("y")
+        on = (F.col("x.shingle") == F.col("y.shingle")) & similar_size("x.n", "y.n") & condition
+        return x.join(y, on).select(
+            F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"), F.lit(1).alias("times")
+        )
 
-    # Pairs of long lists that the comparison with the leader leaves open.
-    either_way = first.select("a", "b", "shared", "joint").union(first.select("b", "a", "shared", "joint"))
-    known = led.join(either_way.toDF("id", "leader", "shared", "joint"), ["id", "leader"], "left").select(
-        "shingle", "id", "n", linked.alias("linked"), (1 - F.col("shared") / F.col("joint")).alias("distance")
-    )
-    known.write.parquet(f"{folder}/led")
-    known = spark.read.parquet(f"{folder}/led")
-    x, y = known.filter("not linked").alias("x"), known.alias("y")
-    reach = (100 - percent) / 100 + 1e-9
-    open_pairs = x.join(
-        y,
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & ((F.col("x.id") > F.col("y.id")) | (F.col("y.linked") & (F.col("x.id") != F.col("y.id"))))
-        & similar_size("x.n", "y.n")
-        & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= reach, F.lit(True)),
-    ).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"), F.lit(1).alias("times"))
-    if not known.filter("not linked").isEmpty():
-        rest = candidates(open_pairs, "in_short").join(first.select("a", "b"), ["a", "b"], "left_anti")
-        links = links.union(compared(rest, "second").filter(linked).select("a", "b"))
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    short, long = index.filter("not long").select("shingle", "id", "n"), index.filter("long").drop("entries", "long")
+    pairs = written(candidates(listed_pairs(short, short, F.col("x.id") > F.col("y.id")), "in_long"), "pairs")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(long.select("id")).distinct()
+    sets = written(_whole_sets(documents, written(members, "members"), size), "sets")
+    compared = written(_compare(pairs, sets), "compared")
+    linked = F.coalesce(F.col("shared") * 100 >= F.col("joint") * percent, F.lit(False))
+    links = compared.filter(linked).select("a", "b")
+
+    # Long lists: one leader after another, the most ordinary set first.
+    reach, open_pairs = (100 - percent) / 100 + 1e-9, None
+    for turn in range(MAX_LEADERS):
+        if long.isEmpty():
+            break
+        best = long.groupBy("shingle").agg(F.max(F.struct("common", (-F.col("id")).alias("minus_id"))).alias("best"))
+        led = long.join(best.select("shingle", (-F.col("best.minus_id")).alias("leader")), "shingle").filter("id <> leader")
+        answers = _compare(led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), sets)
+        answers = answers.select(
+            F.col("a").alias("id"), F.col("b").alias("leader"), linked.alias("linked"), (1 - F.col("shared") / F.col("joint")).alias("distance")
+        )
+        led = written(led.join(answers, ["id", "leader"]), f"led-{turn}")
+        links = links.union(led.filter("linked").select("id", "leader").distinct())
+        near = F.abs(F.col("x.distance") - F.col("y.distance")) <= reach
+        crossing = listed_pairs(led.filter("not linked"), led.filter("linked"), near)
+        open_pairs = crossing if open_pairs is None else open_pairs.union(crossing)
+        long = led.filter("not linked").select("shingle", "id", "n", "common")
+        if long.groupBy("shingle").count().filter(F.col("count") > LONG_LIST).isEmpty():
+            break
+    if open_pairs is not None:  # some lists were long
+        rest = open_pairs.union(listed_pairs(long, long, F.col("x.id") > F.col("y.id")))
+        rest = written(candidates(rest, "in_short").join(compared.select("a", "b"), ["a", "b"], "left_anti"), "rest")
+        links = links.union(_compare(rest, sets).filter(linked).select("a", "b"))
 
     # Members of a class join through its representative.
     reached = components(spark, links, f"{folder}/components").select(F.col("node").alias("id"), "component")
