@@ -37,11 +37,27 @@ FILE_OPTIONS = {
     "parquet.page.row.count.limit": "2000",
 }
 COLUMNS = ["doc_id", "n_tokens", "file_start", "tokens"]
+# Starts of so many files are sent to every task; beyond, they are joined.
+MAX_SENT_FILES = 100_000
 SCHEMA = "doc_id long, n_tokens long, file_start long, tokens array<int>"
 
-# Pieces remembered by a Python worker, about 150 MB.
-_REMEMBERED = 600_000
+# Pieces remembered by a Python worker, about 100 MB.
+_REMEMBERED = 500_000
 
+# A word of common letters with at most one mark behind it. The vocabulary's
+# own splitting gives exactly these two parts, so the word can go straight to
+# the merge step, which is three times as fast.
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+
+
+def _byte_symbols() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write bytes: printable ones as they are, others from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+_BYTE_SYMBOLS = _byte_symbols()
 _SPACE_BEFORE_SPACE = re.compile(r"\s ")
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
@@ -55,6 +71,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.known: dict[str, bytes] = {}
+        ids = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ["", *".,;:!?"]}
+        self.marks = {m: np.array(i, "<u4").tobytes() for m, i in ids.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
@@ -63,8 +81,16 @@ class Encoder:
         if len(self.known) + len(missing) > _REMEMBERED:
             self.known.clear()
             missing = {p for pieces in split for p in pieces}
-        order = list(missing)
-        for piece, found in zip(order, self.tokenizer.encode_batch_fast(order, add_special_tokens=False)):
+        other = []
+        for piece in missing:
+            if plain := _PLAIN_WORD.fullmatch(piece):
+                word, mark = plain.groups()
+                symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+                ids = [token.id for token in self.tokenizer.model.tokenize(symbols)]
+                self.known[piece] = np.array(ids, "<u4").tobytes() + self.marks[mark]
+            else:
+                other.append(piece)
+        for piece, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
@@ -121,6 +147,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n"))
     before = W.orderBy(F.asc_nulls_first("first"), "file").rowsBetween(W.unboundedPreceding, -1)  # one row per file
     starts = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # Sent to every task while there are few files, so that token lists are not shuffled.
+    starts = F.broadcast(starts) if files.count() <= MAX_SENT_FILES else starts
     return rows.join(starts, "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "tokens"
     )

@@ -20,7 +20,7 @@ def vocabulary():
 
 def test_pieces_encode_like_whole_texts(vocabulary):
     rng = random.Random(5)
-    parts = ["a", "Word", "don't", " ", "  ", "\n", "\t", " \n", "é", "12", "...", " ", " ", "<|endoftext|>", "\x1c", "日本", "\r\n", "'s"]
+    parts = ["a", "Word", "don't", " ", "  ", "\n", "\t", " \n", "é", "12", "...", " ", " ", "<|endoftext|>", "\x1c", "日本", "\r\n", "'s", " naïve,", " Übung", "×", "end!", "t.", ";"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
     tokenizer = Tokenizer.from_file(vocabulary)
     tokenizer.encode_special_tokens = True
