@@ -31,11 +31,13 @@ TRANSACTION_OUTCOMES = ("accepted",) + REJECT_REASONS
 # Decoded shape. The amount is taken as text and converted afterwards, so
 # rounding to cents, or to the nearest 32-bit float, happens once. A quoted
 # amount arrives as written; Spark renders a JSON number through a double,
-# which is exact for up to 15 significant digits. Decoding numbers straight
-# to decimals costs about three times as much on logs with quoted or odd
-# amounts.
+# which is exact for up to 15 significant digits. Longer numbers are read a
+# second time, as exact decimals.
 PAYLOAD_SCHEMA = "name string, amount string, time string, _corrupt string"
 
+# Amounts written with at least this many characters are read again exactly.
+_LONG_AMOUNT = 16
+
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
@@ -61,11 +63,12 @@ def decode(value: Column | str = "value") -> Column:
 def parsed_transactions(log: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Decode a transaction log into typed columns and one outcome per record.
 
-    Adds ``name``, ``amount`` (decimal(18,2), half away from zero),
+    Adds ``name``, ``amount`` (decimal(28,2), half away from zero),
     ``amount_f32`` (nearest 32-bit float), ``time_text`` (as written),
     ``instant`` (UTC, cut to milliseconds) and ``outcome`` (``accepted`` or
     the first reject reason that applies). The decoded columns are null when
-    the payload does not decode. Each payload is decoded once and its keys listed once;
+    the payload does not decode. An amount with more than 26 digits before the
+    point stops the job and names the record's position. Each payload is decoded once and its keys listed once;
     the later projections reuse those columns.
     """
     known = F.array(*[F.lit(f) for f in TRANSACTION_FIELDS])
@@ -75,10 +78,14 @@ def parsed_transactions(log: DataFrame, key: str = "key", value: str = "value")
     # several times.
     once = F.array(F.struct(decode(value).alias("_d"), F.json_object_keys(F.col(value)).alias("_k")))
     staged = log.select("*", F.inline(once))
-    staged = staged.withColumn("_t", instant_from_text(F.col("_d.time"))).withColumn(
-        "_a", F.col("_d.amount").try_cast("decimal(38,18)")
+    exact = F.try_variant_get(F.try_parse_json(F.col(value)), "$.amount", "string")
+    text = F.col("_d.amount")
+    text = F.when(F.length(text) >= _LONG_AMOUNT, F.coalesce(exact, text)).otherwise(text)
+    staged = staged.select(
+        "*", F.inline(F.array(F.struct(instant_from_text(F.col("_d.time")).alias("_t"), text.alias("_a"))))
     )
-    numeric = F.col("_d.amount").isNull() | F.col("_a").isNotNull()
+    size = F.abs(F.col("_a").try_cast("double"))
+    numeric = F.col("_a").isNull() | F.coalesce(size < float("inf"), F.lit(False))
     ok = F.col("_d").isNotNull() & F.col("_d._corrupt").isNull() & F.col("_k").isNotNull() & numeric
     outcome = (
         F.when(F.col(value).isNull(), F.lit("null_value"))
@@ -92,19 +99,31 @@ def parsed_transactions(log: DataFrame, key: str = "key", value: str = "value")
     return (
         staged.withColumn("outcome", outcome)
         .withColumn("name", F.when(decoded, F.col("_d.name")))
-        .withColumn("amount", F.when(decoded, cents(F.col("_a"))))
+        .withColumn("amount", F.when(decoded, F.coalesce(cents(F.col("_a")), _too_large(log))))
         .withColumn("amount_f32", F.when(decoded, float32(F.col("_a"))))
-        .withColumn("time_text", F.when(decoded, F.col("_d.time")))
+        .withColumn("time_text", F.when(decoded & _is_text(F.col(value), F.col("_d.time")), F.col("_d.time")))
         .withColumn("instant", F.when(decoded, F.col("_t")))
         .drop("_d", "_k", "_t", "_a")
     )
 
 
+def _is_text(value: Column, time: Column) -> Column:
+    """False where ``time`` was a JSON number, truth value, array or object."""
+    other = time.rlike(r"^(?:[-+0-9.eE]+|true|false|[\[{].*)\z")
+    return ~other | value.rlike(r'"time"\s*:\s*"')
+
+
+def _too_large(log: DataFrame) -> Column:
+    """Stops the job at an amount that no total could hold."""
+    place = F.col("seq").cast("string") if "seq" in log.columns else F.lit("unknown")
+    return F.raise_error(F.concat(F.lit("amount too large at seq "), place)).cast("decimal(28,2)")
+
+
 def cents(amount: Column) -> Column:
-    """The amount rounded half away from zero to 2 decimals; missing is 0."""
-    return F.coalesce(amount, F.lit(0)).try_cast("decimal(18,2)")
+    """The amount, given as text, rounded half away from zero to 2 decimals; missing is 0."""
+    return F.coalesce(amount, F.lit("0")).try_cast("decimal(28,2)")
 
 
 def float32(amount: Column) -> Column:
-    """The amount as the nearest 32-bit float; missing is 0."""
-    return F.coalesce(amount, F.lit(0)).try_cast("float")
+    """The amount, given as text, as the nearest 32-bit float; missing is 0."""
+    return F.coalesce(amount, F.lit("0")).try_cast("float")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Whole accepted form; group 1 is the part before an optional [zone] suffix.
 TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2}))"
-    r"(?:\[[^\[\]]+\])?$"
+    r"(?:\[[^\[\]]+\])?\z"
 )
 
 # Parser for group 1 of TIME_PATTERN; fraction digits may number 1 to 9.

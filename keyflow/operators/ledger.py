@@ -175,8 +175,13 @@ def _sorted_fold(value: str, latest: str | None, step: np.ufunc, dtype, initial)
     (``ufunc.accumulate`` is strictly sequential); ``latest`` keeps a max.
     """
 
+    def table(rows: list[dict]) -> pd.DataFrame:
+        columns = {c: [r[c] for r in rows] for c in ("key", "count", "folded")}
+        if latest:
+            columns["latest"] = pd.array([r["latest"] for r in rows], dtype="Int64")
+        return pd.DataFrame(columns)
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["key", "count", "folded"] + (["latest"] if latest else [])
         carry: dict | None = None
         for pdf in batches:
             if pdf.empty:
@@ -195,13 +200,13 @@ def _sorted_fold(value: str, latest: str | None, step: np.ufunc, dtype, initial)
                 if latest:
                     seen = grp[latest].dropna()
                     if len(seen):
-                        top = seen.max()
+                        top = int(seen.max())
                         last = top if last is None or top > last else last
                     carry["latest"] = last
             if out:
-                yield pd.DataFrame(out, columns=columns)
+                yield table(out)
         if carry is not None:
-            yield pd.DataFrame([carry], columns=columns)
+            yield table([carry])
 
     return fold
 
@@ -226,10 +231,12 @@ def ordered_fold(
     batches with a carried value, holding one batch in memory however long
     a history is.
     """
-    cols = ["key", "seq", value] + ([latest] if latest else [])
-    schema = f"key string, count bigint, folded {value_type}" + (", latest timestamp" if latest else "")
+    # Instants travel as microseconds, since pandas timestamps end in the year 2262.
+    cols = ["key", "seq", value] + ([F.unix_micros(latest).alias(latest)] if latest else [])
+    schema = f"key string, count bigint, folded {value_type}" + (", latest bigint" if latest else "")
     ordered = rows.select(*cols).repartition("key").sortWithinPartitions("key", "seq")
-    return ordered.mapInPandas(_sorted_fold(value, latest, step, dtype, initial), schema)
+    folded = ordered.mapInPandas(_sorted_fold(value, latest, step, dtype, initial), schema)
+    return folded.withColumn("latest", F.timestamp_micros("latest")) if latest else folded
 
 
 def keyed_fold_float(txns: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def approx_distinct_accounts(txns: DataFrame, lg_k: int = 16) -> DataFrame:
     as one binary buffer, which stays fast at this precision; the
     ``approx_count_distinct`` buffer has one column per register word.
     """
-    return txns.agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("bigint").alias("accounts"))
+    key = F.concat(F.lit("="), F.col("key"))  # sketches skip empty text, which is a key too
+    return txns.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("bigint").alias("accounts"))
 
 
 def approx_amount_percentiles(

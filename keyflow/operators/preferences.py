@@ -199,7 +199,8 @@ def approx_colour_reach(choices: DataFrame, lg_k: int = 14) -> DataFrame:
     2^``lg_k`` buckets give a relative standard error of about 0.8% at 14.
     Sketches merge across tasks, and could be kept and merged across days.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k))
+    user = F.concat(F.lit("="), F.col("user"))  # sketches skip empty text, which is a user too
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_k))
     return choices.groupBy("colour").agg(estimate.cast("bigint").alias("users"))
 
 

@@ -60,7 +60,7 @@ typed AS (
 ),
 parsed AS (
   SELECT seq, key, value, ts, name, time_text,
-    CAST(amount_exact AS DECIMAL(18,2)) AS amount,
+    CAST(amount_exact AS DECIMAL(28,2)) AS amount,
     timezone('UTC', instant_tz) AS instant,
     CASE
       WHEN value IS NULL THEN 'null_value'

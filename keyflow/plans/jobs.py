@@ -74,7 +74,7 @@ def _validated_transactions(spark: SparkSession, log: DataFrame, out: str) -> Da
     records = distinct_records(parsed.select(*ledger.BALANCE_COLUMNS, "value"))
     path = f"{out}/records"
     records.write.partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)  # an empty log writes no file to take it from
 
 
 def _publish_balances(snapshot: DataFrame, out: str) -> None:
@@ -97,7 +97,8 @@ def run_balance_job(spark: SparkSession, log_path: str, out: str, batch_id: int
     changelog = ledger.balance_changelog(ledger.accepted(records), width)
     changelog.write.parquet(f"{out}/changelog")
     written = spark.read.parquet(f"{out}/changelog")
-    sinks.write_batch(written.select(*BALANCE_ROW_SCHEMA.fieldNames()), f"{out}/snapshot", batch_id)
+    newest = sinks.newest_per_key(written.select(*BALANCE_ROW_SCHEMA.fieldNames()), ["key"], ["seq"])
+    sinks.write_batch(newest, f"{out}/snapshot", batch_id)
     snapshot = sinks.read_snapshot(spark, f"{out}/snapshot", BALANCE_ROW_SCHEMA, ["key"], ["seq"])
     _publish_balances(snapshot, out)
     return snapshot.select("key", "count", "amount", "time")
@@ -126,7 +127,7 @@ def run_preference_count_job(spark: SparkSession, log_path: str, out: str, batch
         "outcome",
     )
     lines.write.partitionBy("outcome").parquet(f"{out}/lines")
-    lines = spark.read.parquet(f"{out}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{out}/lines")
     rejects = lines.filter(F.col("outcome") != "accepted")
     sinks.write_batch(rejects.select("seq", "key", "value", F.col("outcome").alias("reason")), f"{out}/rejects", batch_id)
     accepted = lines.filter(F.col("outcome") == "accepted")
@@ -139,7 +140,8 @@ def run_preference_count_job(spark: SparkSession, log_path: str, out: str, batch
     changelog = preferences.count_changelog(preferences.choice_deltas(choices, width), width)
     changelog.write.parquet(f"{out}/count_changelog")
     written = spark.read.parquet(f"{out}/count_changelog")
-    sinks.write_batch(written.select(*COUNT_ROW_SCHEMA.fieldNames()), f"{out}/snapshot", batch_id)
+    newest = sinks.newest_per_key(written.select(*COUNT_ROW_SCHEMA.fieldNames()), ["colour"], ["seq", "delta"])
+    sinks.write_batch(newest, f"{out}/snapshot", batch_id)
     snapshot = sinks.read_snapshot(spark, f"{out}/snapshot", COUNT_ROW_SCHEMA, ["colour"], ["seq", "delta"])
     return snapshot.select("colour", "count")
 
@@ -164,7 +166,7 @@ def run_snapshot_sink(spark: SparkSession, log_path: str, out: str, batches: int
         step = (hi - lo) // batches + 1
         for b in range(batches):
             part = written.filter((F.col("seq") >= lo + b * step) & (F.col("seq") < lo + (b + 1) * step))
-            sinks.write_batch(part, f"{out}/snapshot", b)
+            sinks.write_batch(sinks.newest_per_key(part, ["key"], ["seq"]), f"{out}/snapshot", b)
     return sinks.read_snapshot(spark, f"{out}/snapshot", BALANCE_ROW_SCHEMA, ["key"], ["seq"])
 
 
