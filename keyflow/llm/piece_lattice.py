@@ -41,6 +41,9 @@ MAX_PIECES = 1_000_000
 # A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
+# Costs are negative scores in whole units of 1/65536.
+COST_UNITS = 1 << 16
+
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
@@ -87,38 +90,54 @@ def words_of(text: str) -> list[str]:
     return words
 
 
+def _word_key(word: str) -> list:
+    """Two hashes, 96 bits in all, that stand for a word where its text is not needed."""
+    return [F.xxhash64(word).alias("key"), F.hash(word).alias("check")]
+
+
 def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word, path``: the piece ids of the best path through each distinct word's lattice.
+    """``key, check, path``: the piece ids of the best path through each distinct word's lattice.
 
-    A character without a piece is given as its negative code point.
+    A character without a piece is given as its negative code point. Words are
+    known by their ``_word_key``. An edge is one number, made of its end, its
+    start, its cost and its piece, so that lattices stay small in memory.
     """
-    spark = words.sparkSession
-    table = spark.createDataFrame([(p, i, s) for p, (i, s) in pieces.scored.items()], "piece string, id int, score double")
-    longest = max(map(len, pieces.scored), default=1)
     worst = min((s for _, s in pieces.scored.values()), default=0.0) - UNKNOWN_PENALTY
-    ends = words.distinct().select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
-    spans = ends.select("word", "end", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
-    spans = spans.withColumn("start", F.col("end") - F.col("size") + 1)
-    spans = spans.withColumn("piece", F.col("word").substr(F.col("start"), F.col("size")))
-    edges = spans.join(F.broadcast(table), "piece", "left").filter("id is not null or size = 1")
-    edge = F.struct(
-        "end", "start", F.coalesce("score", F.lit(worst)).alias("score"), F.coalesce("id", -F.ascii("piece")).alias("id")
+    cost = lambda score: min(max(round(-score * COST_UNITS), 0), (1 << 22) - 1)
+    table = words.sparkSession.createDataFrame(
+        [(p, (cost(s) << 22) + i) for p, (i, s) in pieces.scored.items()], "piece string, weight long"
     )
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    longest = max(map(len, pieces.scored), default=1)
+    # Spread by key first: each word's edges then already lie together for the grouping.
+    distinct = words.select(*_word_key("word"), "word").repartition("key").distinct()
+    ends = distinct.select("*", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
+    spans = ends.select("*", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
+    start = F.col("end") - F.col("size") + 1
+    spans = spans.select("key", "check", "end", start.alias("start"), "size", F.col("word").substr(start, F.col("size")).alias("piece"))
+    edges = spans.join(F.broadcast(table), "piece", "left").filter("weight is not null or size = 1")
+    unknown = F.lit((cost(worst) << 22) + (1 << 21)) + F.ascii("piece")
+    place = F.shiftleft(F.col("end").cast("long"), 52) + F.shiftleft(F.col("start").cast("long"), 44)
+    edge = place + F.coalesce("weight", unknown)
+    lattice = edges.select("key", "check", edge.alias("edge")).groupBy("key", "check")
+    lattice = lattice.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def step(best, e):
-        """``best`` has the best path to each position so far; edges come in order of their ends."""
-        before = F.element_at(best, e["start"])
-        score = before["score"] + e["score"]
-        path = F.array(F.struct(score.alias("score"), F.concat(before["path"], F.array(e["id"])).alias("path")))
+        """``best`` has the cheapest path to each position so far; edges come in order of their ends."""
+        end = F.shiftright(e, 52).cast("int")
+        before = F.element_at(best, F.shiftright(e, 44).bitwiseAND(255).cast("int"))
+        total = before["cost"] + F.shiftright(e, 22).bitwiseAND((1 << 22) - 1)
+        code = e.bitwiseAND((1 << 22) - 1).cast("int")
+        piece = F.when(code >= 1 << 21, F.lit(1 << 21) - code).otherwise(code)
+        path = F.array(F.struct(total.alias("cost"), F.concat(before["path"], F.array(piece)).alias("path")))
         return (
-            F.when(F.size(best) == e["end"], F.concat(best, path))
-            .when(score > F.element_at(best, -1)["score"], F.concat(F.slice(best, F.lit(1), e["end"]), path))
+            F.when(F.size(best) == end, F.concat(best, path))
+            .when(total < F.element_at(best, -1)["cost"], F.concat(F.slice(best, F.lit(1), end), path))
             .otherwise(best)
         )
 
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("path")))
-    return lattice.select("word", F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["path"]).alias("path"))
+    origin = F.array(F.struct(F.lit(0).cast("long").alias("cost"), F.array().cast("array<int>").alias("path")))
+    path = F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["path"])
+    return lattice.select("key", "check", path.alias("path"))
 
 
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +182,8 @@ def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFra
     documents.select("doc_id", "text").mapInArrow(_number_words, schema).write.parquet(f"{folder}/numbered")
     listed = spark.read.parquet(f"{folder}/numbered").filter("words is not null")
     listed = listed.select("group", F.posexplode("words").alias("number", "word"))
-    solved = listed.join(best_paths(listed.select("word"), pieces), "word").select("group", "number", "path")
+    keyed = listed.select("group", "number", *_word_key("word"))
+    solved = keyed.join(best_paths(listed.select("word"), pieces), ["key", "check"]).select("group", "number", "path")
     rows = spark.read.parquet(f"{folder}/numbered").filter("words is null").select("group", "doc_id", "numbers")
     byte_ids = pieces.bytes
 

@@ -30,13 +30,14 @@ def plain_score(word, pieces):
 def test_paths_have_the_best_score(spark, pieces):
     rng = random.Random(3)
     words = {"▁" + "".join(rng.choices("etaonirshdlu.,é日\n🙂", k=rng.randrange(1, 14))) for _ in range(300)} | {"▁", "▁▁▁x"}
-    got = pl.best_paths(spark.createDataFrame([(w,) for w in sorted(words)], "word string"), pieces).collect()
+    table = spark.createDataFrame([(w,) for w in sorted(words)], "word string")
+    got = pl.best_paths(table, pieces).collect()
     worst = min(s for _, s in pieces.scored.values()) - pl.UNKNOWN_PENALTY
     scores = {i: s for i, s in pieces.scored.values()}
-    assert {r.word for r in got} == words
-    for r in got:
-        assert "".join(pieces.texts[i] if i >= 0 else chr(-i) for i in r.path) == r.word
-        assert sum(scores.get(i, worst) for i in r.path) == pytest.approx(plain_score(r.word, pieces))
+    found = {"".join(pieces.texts[i] if i >= 0 else chr(-i) for i in r.path): r.path for r in got}
+    assert found.keys() == words
+    for word, path in found.items():
+        assert sum(scores.get(i, worst) for i in path) == pytest.approx(plain_score(word, pieces), abs=1e-3)
 
 
 def test_round_trip(spark, pieces, monkeypatch):
