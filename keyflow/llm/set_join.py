@@ -18,6 +18,7 @@ all pairs:
    is a metric, so a set that links to the leader and one that does not are
    compared only if their distances to it are close enough. The sets that do
    not link get a new leader, until few are left, which are compared directly.
+   Sets that links connect by then are not compared at all.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -233,7 +234,7 @@ def linked_documents(
     links = compared.filter(linked).select("a", "b")
 
     # Long lists: one leader after another, the most ordinary set first.
-    reach, open_pairs = (100 - percent) / 100 + 1e-9, None
+    reach, turns = (100 - percent) / 100 + 1e-9, []
     for turn in range(MAX_LEADERS):
         if long.isEmpty():
             break
@@ -245,14 +246,24 @@ def linked_documents(
         )
         led = written(led.join(answers, ["id", "leader"]), f"led-{turn}")
         links = links.union(led.filter("linked").select("id", "leader").distinct())
-        near = F.abs(F.col("x.distance") - F.col("y.distance")) <= reach
-        crossing = listed_pairs(led.filter("not linked"), led.filter("linked"), near)
-        open_pairs = crossing if open_pairs is None else open_pairs.union(crossing)
+        turns.append(led)
         long = led.filter("not linked").select("shingle", "id", "n", "common")
         if long.groupBy("shingle").count().filter(F.col("count") > LONG_LIST).isEmpty():
             break
-    if open_pairs is not None:  # some lists were long
-        rest = open_pairs.union(listed_pairs(long, long, F.col("x.id") > F.col("y.id")))
+    if turns:
+        # Sets that are connected by now need no comparison with each other.
+        so_far = components(spark, links, f"{folder}/connected")
+
+        def connected(rows: DataFrame) -> DataFrame:
+            rows = rows.join(so_far, F.col("id") == F.col("node"), "left")
+            return rows.withColumn("component", F.coalesce("component", "id"))
+
+        apart = F.col("x.component") != F.col("y.component")
+        near = F.abs(F.col("x.distance") - F.col("y.distance")) <= reach
+        left = connected(long)
+        rest = listed_pairs(left, left, apart & (F.col("x.id") > F.col("y.id")))
+        for led in map(connected, turns):
+            rest = rest.union(listed_pairs(led.filter("not linked"), led.filter("linked"), apart & near))
         rest = written(candidates(rest, "in_short").join(compared.select("a", "b"), ["a", "b"], "left_anti"), "rest")
         links = links.union(_compare(rest, sets).filter(linked).select("a", "b"))
 
