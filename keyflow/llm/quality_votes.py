@@ -99,7 +99,7 @@ def train(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
             )
 
     rows = (
-        documents.join(chosen, "doc_id")
+        documents.select("doc_id", "text").join(chosen, "doc_id")
         .select("text", F.col("quality").cast("int").alias("quality"))
         .mapInArrow(featurise, "quality int, grams binary, repeated double")
         .toArrow()
