@@ -144,6 +144,27 @@ def account_daily_activity(txns: DataFrame) -> DataFrame:
     )
 
 
+def account_statements(txns: DataFrame) -> DataFrame:
+    """Weekly statements: ``key, week, count, opening, credits, debits, closing``.
+
+    A transaction belongs to the UTC week of its own time; ``week`` is that
+    week's Monday. The window over an account sees one row per week.
+    """
+    week = F.trunc(utc_day(F.col("instant")), "week").alias("week")
+    zero = F.lit(0).cast("decimal(28,2)")
+    weekly = txns.groupBy("key", week).agg(
+        F.count("*").alias("count"),
+        F.sum(F.greatest("amount", zero)).cast("decimal(28,2)").alias("credits"),
+        F.sum(F.least("amount", zero)).cast("decimal(28,2)").alias("debits"),
+    )
+    earlier = Window.partitionBy("key").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("credits") + F.col("debits")).over(earlier), zero).cast("decimal(28,2)")
+    closing = (F.col("opening") + F.col("credits") + F.col("debits")).cast("decimal(28,2)")
+    return weekly.withColumn("opening", opening).select(
+        "key", "week", "count", "opening", "credits", "debits", closing.alias("closing")
+    )
+
+
 def account_name_variants(txns: DataFrame) -> DataFrame:
     """``key, names, records`` for accounts whose transactions carry two or more names."""
     return (

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.times import utc_day
+from keyflow.operators.running import chunk_width, running_aggregates
+from keyflow.sources.logs import distinct_records
 
 
 def key_skew_report(records: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -97,39 +99,36 @@ def heavy_accounts(txns: DataFrame, min_share: float = 0.01, slack: float = 0.5)
     return per_key.filter(F.col("records") >= total * F.lit(min_share * (1 - slack / 2)))
 
 
-# Largest commit table that is broadcast to every task.
-BROADCAST_COMMITS_ROWS = 100_000
-
-
 def consumer_lag(commits: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
     """``app_id, topic, pending, oldest_pending`` for each current commit.
 
-    ``logs`` maps a topic name to its log (one row per ``seq``). Each topic's
-    records join the commits of that topic and are counted when past the
-    commit. Only a few logs exist, so a shuffle join on ``topic`` would put
-    each whole log in one task. The commit side holds one row per
-    (application, topic): it is counted first and broadcast when it has at
-    most ``BROADCAST_COMMITS_ROWS`` rows; a larger one is left to a shuffle
-    join, which adaptive execution splits where a topic is skewed.
+    ``logs`` maps a topic name to its log; copies of a record count once. Each
+    log is read from its lowest committed position on. Commits take their
+    place among the records, and one running count from the newest record
+    down gives every commit the number of records after it. A record is
+    handled once, however many applications read its log, and no task holds a
+    whole log. A commit on an unknown topic has nothing pending.
     """
-    pieces = [log.select(F.lit(topic).alias("topic"), "seq", "ts") for topic, log in logs.items()]
-    records = pieces[0]
-    for p in pieces[1:]:
-        records = records.unionByName(p)
-    cur = commits.select("app_id", "topic", "committed_seq")
-    small = cur.count() <= BROADCAST_COMMITS_ROWS
-    pending = (
-        records.join(F.broadcast(cur) if small else cur, "topic")
-        .filter(F.col("seq") > F.col("committed_seq"))
-        .groupBy("app_id", "topic")
-        .agg(F.count("*").alias("pending"), F.min("ts").alias("oldest_pending"))
+    marks = commits.select(
+        "topic", (-F.col("committed_seq")).alias("place"), F.lit(0).alias("kind"), "app_id",
+        F.lit(None).cast("int").alias("record"), F.lit(None).cast("timestamp").alias("ts"),
     )
-    return (
-        cur.join(pending, ["app_id", "topic"], "left")
-        .select(
-            "app_id",
-            "topic",
-            F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
-            "oldest_pending",
+    events, places = marks, marks.select("place")
+    for topic, log in logs.items():
+        lowest = commits.filter(F.col("topic") == topic).agg(F.min("committed_seq")).scalar()
+        past = log.filter(F.col("seq") > lowest)
+        places = places.union(past.select(-F.col("seq")))
+        events = events.union(
+            distinct_records(past.select("seq", "ts")).select(
+                F.lit(topic), -F.col("seq"), F.lit(1), F.lit(None).cast("string"), F.lit(1), "ts"
+            )
         )
+    counted = running_aggregates(
+        events,
+        ["topic"],
+        ["place", "kind"],
+        chunk_width(places, "place"),
+        {"pending": ("count", "record"), "oldest_pending": ("min", "ts")},
+        seq="place",
     )
+    return counted.filter("kind = 0").select("app_id", "topic", F.col("pending").cast("bigint").alias("pending"), "oldest_pending")

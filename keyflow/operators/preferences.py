@@ -11,18 +11,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions import lines
 from keyflow.operators.running import previous_value, running_aggregates
+from keyflow.operators.tables import holder_counts
 from keyflow.sources.logs import distinct_records, fail_on
 
 
 def classified_lines(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS) -> DataFrame:
-    """Every record with ``user``, ``colour`` and ``outcome``; copies collapse."""
-    return distinct_records(log).select(
+    """Every record with ``user``, ``colour`` and ``outcome``.
+
+    Copies stay. Callers drop the columns and rows they do not need first, so
+    that little is shuffled to remove them.
+    """
+    return log.select(
         "seq",
         "key",
         "value",
@@ -35,33 +40,35 @@ def classified_lines(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLO
 
 def allowlist_filter(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS) -> DataFrame:
     """Records whose second field is exactly an allowed colour, as stored."""
-    return (
-        classified_lines(log, allowed)
-        .filter(F.col("outcome") == "accepted")
-        .select("seq", "key", "value")
-    )
+    kept = classified_lines(log, allowed).filter(F.col("outcome") == "accepted")
+    return distinct_records(kept.select("seq", "key", "value"))
 
 
 def accepted_choices(
-    log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS, dedup: bool = True, on_error: str = "reject"
+    log: DataFrame,
+    allowed: Sequence[str] = lines.ALLOWED_COLOURS,
+    dedup: bool = True,
+    on_error: str = "reject",
+    times: bool = False,
 ) -> DataFrame:
-    """``seq, user, colour`` of accepted lines.
+    """``seq, user, colour`` of accepted lines, and ``ts`` when ``times`` are asked for.
 
-    Only the three parsed columns cross the shuffle that collapses copies.
+    Only these columns cross the shuffle that collapses copies.
     Callers whose results ignore repeats (latest choice, distinct colours)
     pass ``dedup=False`` and skip that shuffle. ``on_error="fail"`` stops the
     job at a line that cannot be split, instead of setting it aside.
     """
+    columns = ["seq", "user", "colour"] + (["ts"] if times else [])
     rows = log.select(
         "seq",
+        "ts",
         lines.first_field("value").alias("user"),
         lines.second_field("value").alias("colour"),
         lines.line_outcome("value", allowed).alias("outcome"),
     )
     if on_error == "fail":
         rows = fail_on(rows, ("null_value", "missing_colour"), "preference line cannot be split")
-    rows = rows.filter(F.col("outcome") == "accepted")
-    rows = rows.select("seq", "user", "colour")
+    rows = rows.filter(F.col("outcome") == "accepted").select(*columns)
     return distinct_records(rows) if dedup else rows
 
 
@@ -72,20 +79,14 @@ def project_key_value(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COL
 
 def rekey(log: DataFrame, allowed: Sequence[str] = lines.ALLOWED_COLOURS) -> DataFrame:
     """Accepted lines keyed by their lower-cased user; the line is unchanged."""
-    return (
-        classified_lines(log, allowed)
-        .filter(F.col("outcome") == "accepted")
-        .select("seq", lines.lower_user("user").alias("key"), "value")
-    )
+    kept = classified_lines(log, allowed).filter(F.col("outcome") == "accepted")
+    return distinct_records(kept.select("seq", lines.lower_user("user").alias("key"), "value"))
 
 
 def preference_rejects(log: DataFrame) -> DataFrame:
     """Lines that cannot be split into user and colour, with their reason."""
-    return (
-        classified_lines(log)
-        .filter(F.col("outcome").isin("null_value", "missing_colour"))
-        .select("seq", "key", "value", F.col("outcome").alias("reason"))
-    )
+    rejected = classified_lines(log).filter(F.col("outcome").isin("null_value", "missing_colour"))
+    return distinct_records(rejected.select("seq", "key", "value", F.col("outcome").alias("reason")))
 
 
 def outcome_counts(outcomes: DataFrame, names: Sequence[str], column: str = "outcome") -> DataFrame:
@@ -105,7 +106,7 @@ def outcome_counts(outcomes: DataFrame, names: Sequence[str], column: str = "out
 
 def line_audit(log: DataFrame) -> DataFrame:
     """Records per outcome: null_value, missing_colour, filtered, accepted."""
-    return outcome_counts(classified_lines(log), lines.LINE_OUTCOMES)
+    return outcome_counts(distinct_records(classified_lines(log).select("seq", "outcome")), lines.LINE_OUTCOMES)
 
 
 def current_choice(choices: DataFrame, user: Column | str = "user") -> DataFrame:
@@ -127,13 +128,10 @@ def colour_counts(choices: DataFrame, user: Column | str = "user") -> DataFrame:
     """``colour, count``: users whose current colour it is, 0 kept.
 
     Every colour on an accepted line gets a row, so a colour all users left
-    stays at 0. Both sides of the final join hold one row per colour.
+    stays at 0. The log is read once.
     """
-    held = current_choice(choices, user).groupBy("colour").agg(F.count("*").alias("count"))
-    seen = choices.select("colour").distinct()
-    return seen.join(held, "colour", "left").select(
-        "colour", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
-    )
+    u = F.col(user) if isinstance(user, str) else user
+    return holder_counts(choices.select("seq", u.alias("user"), "colour"), "user", "colour")
 
 
 def choice_deltas(choices: DataFrame, width: int | Column) -> DataFrame:
@@ -186,6 +184,55 @@ def user_churn(choices: DataFrame, width: int | Column) -> DataFrame:
     )
 
 
+def choice_history(choices: DataFrame, width: int | Column) -> DataFrame:
+    """One row per stay, a run of lines in which a user keeps one colour.
+
+    Needs ``seq, user, colour, ts``. Gives ``user, colour, from_seq, to_seq,
+    valid_from, valid_to, lines``: the first line of the stay and of the next
+    one, which is null while the stay lasts. Stays are numbered per user and
+    meet their successor by number, so no task holds a user's whole history.
+    """
+    prev = previous_value(choices, ["user"], ["seq"], width, "colour", "previous")
+    begins = F.when(F.col("previous").isNull() | (F.col("previous") != F.col("colour")), 1)
+    numbered = running_aggregates(
+        prev.withColumn("begins", begins), ["user"], ["seq"], width, {"stay": ("count", "begins")}
+    )
+    stays = numbered.groupBy("user", "stay").agg(
+        F.min(F.struct("seq", "ts", "colour")).alias("first"), F.count("*").alias("lines")
+    )
+    following = stays.select(
+        "user", (F.col("stay") - 1).alias("stay"), F.col("first.seq").alias("to_seq"), F.col("first.ts").alias("valid_to")
+    )
+    return stays.join(following, ["user", "stay"], "left").select(
+        "user", "first.colour", F.col("first.seq").alias("from_seq"), "to_seq",
+        F.col("first.ts").alias("valid_from"), "valid_to", "lines",
+    )
+
+
+def flapping_users(choices: DataFrame, width: int | Column, more_than: int = 3, hours: int = 24) -> DataFrame:
+    """``user, changes, window_start`` of users who changed colour too often within some hours.
+
+    Needs ``seq, user, colour, ts``. ``changes`` is the highest number of
+    changes within ``hours`` from any change on, ``window_start`` the earliest
+    change that reaches it. Changes are counted per user and time slot, and
+    each also visits the slot before its own, so a restless user's history
+    is spread over tasks.
+    """
+    span = hours * 3_600_000_000
+    prev = previous_value(choices, ["user"], ["seq"], width, "colour", "previous")
+    changes = prev.filter(F.col("previous") != F.col("colour")).select("user", "ts", F.unix_micros("ts").alias("at"))
+    own = F.floor(F.col("at") / span)
+    visits = changes.select("*", own.alias("own"), F.explode(F.array(own, own - 1)).alias("slot"))
+    ahead = Window.partitionBy("user", "slot").orderBy("at").rangeBetween(0, span - 1)
+    counted = visits.withColumn("changes", F.count("*").over(ahead)).filter("slot = own")
+    best = F.max(F.struct("changes", (-F.col("at")).alias("minus_at"), "ts"))
+    return (
+        counted.groupBy("user").agg(best.alias("best"))
+        .select("user", "best.changes", F.col("best.ts").alias("window_start"))
+        .filter(F.col("changes") > more_than)
+    )
+
+
 def colour_reach(choices: DataFrame) -> DataFrame:
     """``colour, users, lines``: distinct users who ever chose each colour."""
     return choices.groupBy("colour").agg(

@@ -8,9 +8,9 @@ each chunk's totals are computed from those rows, a small window over the
 chunk totals gives every chunk the total of the chunks before it, and a join
 adds that prefix back. No task ever holds more than one chunk of a key.
 
-The chunk width comes from the log's position range and row count, so a
-chunk holds at most about ``rows_per_chunk`` records of the whole log, and
-therefore of any one key.
+The chunk width comes from the densest part of the log, so a chunk holds at
+most about ``rows_per_chunk`` records of the whole log, and therefore of any
+one key, also when positions have gaps.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Target number of log records per chunk of positions.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+# Parts of equal record count in which the density of positions is measured.
+_PARTS = 100
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 # How chunk totals of each kind combine into a prefix.
@@ -31,11 +33,17 @@ _PREFIX = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 def chunk_width(log: DataFrame, seq: str = "seq", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Column:
     """Width of a ``seq`` range holding about ``rows_per_chunk`` records.
 
+    Approximate quantiles cut the log into parts of equal record count. The
+    part that spans the fewest positions sets the width, so a distant position
+    or a gap does not widen the chunks of the rest.
+
     A scalar subquery over the ``seq`` column of ``log``: it runs once, as
     part of the query that uses it, and nothing runs while the plan is built.
     """
-    span = F.max(seq) - F.min(seq) + F.lit(1)
-    width = F.ceil(F.try_divide(span * F.lit(rows_per_chunk), F.count(seq)))
+    cuts = F.percentile_approx(seq, [i / _PARTS for i in range(_PARTS + 1)], 10_000)
+    spans = F.zip_with(F.slice(cuts, 2, _PARTS), F.slice(cuts, 1, _PARTS), lambda high, low: high - low)
+    densest = F.array_min(F.filter(spans, lambda span: span > 0)).cast("double")
+    width = F.ceil(F.least(densest * _PARTS * rows_per_chunk / F.count(seq), F.lit(float(1 << 62))))
     return log.agg(F.greatest(F.lit(1), F.coalesce(width, F.lit(1))).cast("long")).scalar()
 
 

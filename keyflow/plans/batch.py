@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators import ledger, logstats, preferences, tables
+from keyflow.functions.payloads import parsed_transactions
+from keyflow.operators import ledger, logstats, preferences, store, tables
 from keyflow.operators.running import chunk_width
 from keyflow.sources.logs import (
+    committed_position,
     current_commits,
     distinct_records,
     read_commits,
@@ -73,10 +75,7 @@ def latest_commit(spark: SparkSession, base: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Records each application has yet to process on each log, and since when."""
     commits = latest_commit(spark, base)
-    logs = {
-        name: distinct_records(read_log(spark, table_path(base, name)).select("seq", "ts"))
-        for name in ("transaction_log", "preference_log", "choice_updates")
-    }
+    logs = {name: read_log(spark, table_path(base, name)) for name in ("transaction_log", "preference_log", "choice_updates")}
     return logstats.consumer_lag(commits, logs)
 
 
@@ -163,6 +162,20 @@ def account_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     return ledger.account_daily_activity(_accepted_transactions(spark, base))
 
 
+def account_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly statements per account: opening balance, money in, money out, closing balance."""
+    return ledger.account_statements(_accepted_transactions(spark, base))
+
+
+def store_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's saved balance at the committed position against the log up to there."""
+    position = committed_position(read_commits(spark, table_path(base, "consumer_commits")), BALANCE_APP, "transaction_log")
+    covered = F.col("seq") <= F.lit(position).cast("long")  # nothing is covered before the first commit
+    saved = spark.read.parquet(table_path(base, "task_state_log")).filter(covered)
+    log = ledger.parsed_records(transactions(spark, base).filter(covered), ledger.BALANCE_COLUMNS)
+    return store.drift(store.saved_by_task(saved), ledger.balances(ledger.accepted(log)))
+
+
 def account_name_variants(spark: SparkSession, base: str) -> DataFrame:
     """Accounts whose accepted transactions carry two or more holder names."""
     return ledger.account_name_variants(_accepted_transactions(spark, base, ("key", "name")))
@@ -175,17 +188,17 @@ def arrival_delay_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of accounts with an accepted transaction."""
-    return logstats.approx_distinct_accounts(_accepted_transactions(spark, base))
+    return logstats.approx_distinct_accounts(ledger.accepted(parsed_transactions(transactions(spark, base))))
 
 
 def approx_amount_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of accepted amounts."""
-    return logstats.approx_amount_percentiles(_accepted_transactions(spark, base))
+    return logstats.approx_amount_percentiles(_accepted_transactions(spark, base, ("amount",)))
 
 
 def approx_heavy_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Accounts holding about 1% or more of accepted transactions, with their counts."""
-    return logstats.heavy_accounts(_accepted_transactions(spark, base))
+    return logstats.heavy_accounts(_accepted_transactions(spark, base, ("key",)))
 
 
 # Preferences
@@ -263,6 +276,18 @@ def user_churn(spark: SparkSession, base: str) -> DataFrame:
     return preferences.user_churn(preferences.accepted_choices(log), chunk_width(log))
 
 
+def choice_history(spark: SparkSession, base: str) -> DataFrame:
+    """Who preferred which colour from when to when."""
+    log = preference_log(spark, base)
+    return preferences.choice_history(preferences.accepted_choices(log, times=True), chunk_width(log))
+
+
+def choice_flapping_users(spark: SparkSession, base: str) -> DataFrame:
+    """Users whose colour changed more than three times within 24 hours of broker time."""
+    log = preference_log(spark, base)
+    return preferences.flapping_users(preferences.accepted_choices(log, times=True), chunk_width(log))
+
+
 def colour_reach(spark: SparkSession, base: str) -> DataFrame:
     """Per colour: distinct users who ever chose it, and the lines choosing it."""
     return preferences.colour_reach(preferences.accepted_choices(preference_log(spark, base)))

@@ -154,6 +154,19 @@ SELECT key, CAST(instant AS DATE) AS day, count(*)::BIGINT AS count,
 FROM acc GROUP BY key, CAST(instant AS DATE)
 """
 
+ACCOUNT_STATEMENTS_SQL = f"""WITH {_TRANSACTIONS},
+w AS (
+  SELECT key, CAST(date_trunc('week', instant) AS DATE) AS week, count(*) AS n, sum(amount) AS net,
+    sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS credits, sum(CASE WHEN amount < 0 THEN amount ELSE 0 END) AS debits
+  FROM acc GROUP BY ALL
+)
+SELECT key, week, n::BIGINT AS count,
+  CAST(sum(net) OVER upto - net AS DECIMAL(28,2)) AS opening,
+  CAST(credits AS DECIMAL(28,2)) AS credits, CAST(debits AS DECIMAL(28,2)) AS debits,
+  CAST(sum(net) OVER upto AS DECIMAL(28,2)) AS closing
+FROM w WINDOW upto AS (PARTITION BY key ORDER BY week)
+"""
+
 ACCOUNT_NAME_VARIANTS_SQL = f"""WITH {_TRANSACTIONS}
 SELECT key, count(DISTINCT name)::BIGINT AS names, count(*)::BIGINT AS records
 FROM acc GROUP BY key HAVING count(DISTINCT name) >= 2
@@ -270,6 +283,39 @@ SELECT usr AS "user", count(*)::BIGINT AS choices,
 FROM prev GROUP BY usr
 """
 
+_TIMED = """
+timed AS (
+  SELECT seq, ts, usr, colour, lag(colour) OVER (PARTITION BY usr ORDER BY seq) AS previous
+  FROM lines WHERE outcome = 'accepted'
+)
+"""
+
+CHOICE_HISTORY_SQL = f"""WITH {_LINES}, {_TIMED},
+n AS (
+  SELECT *, sum(CASE WHEN previous IS NULL OR previous <> colour THEN 1 ELSE 0 END) OVER (PARTITION BY usr ORDER BY seq) AS stay
+  FROM timed
+),
+s AS (
+  SELECT usr, stay, min(colour) AS colour, min(seq) AS from_seq, arg_min(ts, seq) AS valid_from, count(*) AS n
+  FROM n GROUP BY usr, stay
+)
+SELECT usr AS "user", colour, from_seq, lead(from_seq) OVER w AS to_seq,
+  timezone('UTC', valid_from) AS valid_from, timezone('UTC', lead(valid_from) OVER w) AS valid_to, n::BIGINT AS lines
+FROM s WINDOW w AS (PARTITION BY usr ORDER BY from_seq)
+"""
+
+CHOICE_FLAPPING_USERS_SQL = f"""WITH {_LINES}, {_TIMED},
+c AS (SELECT seq, usr, ts FROM timed WHERE previous <> colour),
+n AS (
+  SELECT a.seq, a.usr, a.ts, count(*) AS changes
+  FROM c a JOIN c b ON a.usr = b.usr AND b.ts >= a.ts AND b.ts < a.ts + INTERVAL 24 HOUR
+  GROUP BY ALL
+),
+m AS (SELECT usr, max(changes) AS changes FROM n GROUP BY usr HAVING max(changes) > 3)
+SELECT m.usr AS "user", m.changes::BIGINT AS changes, timezone('UTC', min(n.ts)) AS window_start
+FROM m JOIN n ON n.usr = m.usr AND n.changes = m.changes GROUP BY ALL
+"""
+
 COLOUR_REACH_SQL = f"""WITH {_LINES}
 SELECT colour, count(DISTINCT usr)::BIGINT AS users, count(*)::BIGINT AS lines FROM ch GROUP BY colour
 """
@@ -419,3 +465,33 @@ FROM c
 COUNT_WIRE_EXPORT_SQL = f"""WITH counts AS ({PREFERENCE_COUNTS_SQL})
 SELECT encode(colour) AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM counts
 """
+
+_COMMITTED = (
+    "(SELECT arg_max(committed_seq, (generation, committed_at)) FROM consumer_commits "
+    "WHERE app_id = 'balances_v4' AND topic = 'transaction_log')"
+)
+
+STORE_DRIFT_SQL = f"""WITH {_TRANSACTIONS},
+l AS (SELECT key, count(*) AS n, sum(amount) AS amount FROM acc WHERE seq <= {_COMMITTED} GROUP BY key),
+newest AS (
+  SELECT key, task, value FROM task_state_log WHERE seq <= {_COMMITTED}
+  QUALIFY row_number() OVER (PARTITION BY key, task ORDER BY seq DESC) = 1
+),
+d AS (
+  SELECT key,
+    TRY_CAST(json_extract_string(value::JSON, '$.count') AS BIGINT) AS n,
+    CAST(TRY_CAST(json_extract_string(value::JSON, '$.amount') AS DECIMAL(38,18)) AS DECIMAL(28,2)) AS amount,
+    json_extract_string(value::JSON, '$.time') AS time
+  FROM newest WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+),
+s AS (
+  SELECT key, sum(n) AS n, sum(amount) AS amount FROM d
+  WHERE n IS NOT NULL AND amount IS NOT NULL AND time IS NOT NULL GROUP BY key
+)
+SELECT coalesce(s.key, l.key) AS key,
+  coalesce(s.n, 0)::BIGINT AS saved_count, coalesce(l.n, 0)::BIGINT AS log_count,
+  (coalesce(s.n, 0) - coalesce(l.n, 0))::BIGINT AS count_diff,
+  CAST(coalesce(s.amount, 0) AS DECIMAL(28,2)) AS saved_amount, CAST(coalesce(l.amount, 0) AS DECIMAL(28,2)) AS log_amount,
+  CAST(coalesce(s.amount, 0) - coalesce(l.amount, 0) AS DECIMAL(28,2)) AS amount_diff
+FROM s FULL OUTER JOIN l ON s.key = l.key
+"""

@@ -126,6 +126,7 @@ def run_preference_count_job(spark: SparkSession, log_path: str, out: str, batch
         F.when(~rejected, F.col("colour")).alias("colour"),
         "outcome",
     )
+    lines = distinct_records(lines)
     lines.write.partitionBy("outcome").parquet(f"{out}/lines")
     lines = spark.read.schema(lines.schema).parquet(f"{out}/lines")
     rejects = lines.filter(F.col("outcome") != "accepted")

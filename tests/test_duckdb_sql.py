@@ -11,10 +11,14 @@ import pytest
 from keyflow.plans import batch, jobs
 from keyflow.plans import duckdb_sql as sql
 
-TABLES = ("transaction_log", "preference_log", "choice_updates", "balance_store_log", "consumer_commits")
+TABLES = ("transaction_log", "preference_log", "choice_updates", "balance_store_log", "consumer_commits", "task_state_log")
 
 CASES = {
     "account_balances": (batch.account_balances, sql.ACCOUNT_BALANCES_SQL),
+    "account_statements": (batch.account_statements, sql.ACCOUNT_STATEMENTS_SQL),
+    "store_drift": (batch.store_drift, sql.STORE_DRIFT_SQL),
+    "choice_history": (batch.choice_history, sql.CHOICE_HISTORY_SQL),
+    "choice_flapping_users": (batch.choice_flapping_users, sql.CHOICE_FLAPPING_USERS_SQL),
     "json_ingest": (batch.json_ingest, sql.JSON_INGEST_SQL),
     "json_rejects": (batch.json_rejects, sql.JSON_REJECTS_SQL),
     "transaction_audit": (batch.transaction_audit, sql.TRANSACTION_AUDIT_SQL),

@@ -37,6 +37,13 @@ def test_commit_position_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(seq), GreaterThan(seq," in plan
 
 
-def test_counts_aggregate_partially_before_the_shuffle(spark, data_root):
-    plan = _plan(batch.current_counts(spark, f"{data_root}/sf0.001"))
-    assert "partial_max_by" in plan
+def test_counts_read_the_log_once_and_aggregate_before_the_shuffle(spark, data_root):
+    for fn in (batch.current_counts, batch.choice_topic_counts):
+        plan = _plan(fn(spark, f"{data_root}/sf0.001"))
+        assert "partial_max(seq" in plan and plan.count("FileScan") == 1
+
+
+def test_lag_reads_logs_from_the_lowest_commit_on(spark, data_root):
+    scans = [x for x in _plan(batch.consumer_lag(spark, f"{data_root}/sf0.001")).split("\n") if "FileScan" in x and "ts#" in x]
+    logs = [x for x in scans if "committed" not in x]
+    assert logs and all("seq" in x and "subquery" in x for x in logs)

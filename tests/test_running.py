@@ -54,3 +54,9 @@ def test_chunk_width_bounds_rows_per_chunk(spark):
     df = spark.range(0, 100_000, 10).withColumnRenamed("id", "seq")
     width = spark.range(1).select(chunk_width(df, rows_per_chunk=1000)).first()[0]
     assert 9_000 <= width <= 11_000
+
+
+def test_a_distant_position_does_not_widen_chunks(spark):
+    rows = spark.range(99_999).union(spark.createDataFrame([(10**15,)], "id long")).withColumnRenamed("id", "seq")
+    width = spark.range(1).select(chunk_width(rows, rows_per_chunk=1000)).first()[0]
+    assert 900 <= width <= 1100
