@@ -1,10 +1,16 @@
 """Structured Streaming jobs over keyed logs.
 
-Sources are folders of log files read with the log's explicit schema; on a
-cluster the same queries read a Kafka topic with ``startingOffsets`` set to
-``earliest`` and ``offset`` as ``seq``. A log is delivered in ``seq`` order,
-as one topic partition is, and a record replayed by an at-least-once copy
-comes again with the same ``seq``.
+A source is a folder of log files, read with the log's explicit schema, or any
+streaming DataFrame in the shape of a log, such as a Kafka topic from
+``keyflow.sources.kafka.read_topic``. A folder is delivered in ``seq`` order,
+and a record replayed by an at-least-once copy comes again with the same
+``seq``. A topic with several partitions has no common order, and its saved
+offsets already give each record once. Balances and rejects read it with
+``replays=False``, which keeps every record whatever its position. Per-key
+streams need only the order within a key, which a partition keeps.
+
+By default a query runs until it has caught up. With a trigger such as
+``{"processingTime": "1 minute"}`` it keeps running until it is stopped.
 
 Every query keeps its state and progress in its own checkpoint (one per
 application), which is kept on restart, so a stopped or crashed query
@@ -24,7 +30,7 @@ again on restart; the batch-folder sink makes that rewrite harmless.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.functions import lines
+from keyflow.functions import lines, wire
 from keyflow.functions.payloads import parsed_transactions
 from keyflow.operators.running import chunk_width, running_aggregates
 from keyflow.sources import sinks
@@ -41,6 +47,11 @@ from keyflow.streaming import state
 
 BatchHook = Callable[[int], None]
 
+# Files in one micro-batch at most, so that a first start does not take the whole backlog at once.
+MAX_FILES = 64
+# The default trigger: process what is there, in several batches, then stop.
+CATCH_UP = {"availableNow": True}
+
 DELTA_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -85,12 +96,11 @@ CHOICE_TABLE_SCHEMA = T.StructType(
 )
 
 
-def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A log folder as a stream, with the log's explicit schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+def read_log_stream(spark: SparkSession, source: str | DataFrame, max_files: int = MAX_FILES) -> DataFrame:
+    """A log folder as a stream, with the log's explicit schema; a streaming DataFrame stays as it is."""
+    if not isinstance(source, str):
+        return source
+    return spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", str(max_files)).parquet(source)
 
 
 def drop_replays(stream: DataFrame) -> DataFrame:
@@ -109,13 +119,13 @@ def drop_replays(stream: DataFrame) -> DataFrame:
     )
 
 
-def _append(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def _append(df: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object]) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -125,6 +135,7 @@ def _to_batches(
     root: str,
     checkpoint: str,
     mode: str,
+    trigger: Mapping[str, object],
     on_batch: BatchHook | None = None,
     fold: tuple[int, T.StructType, Sequence[str], Sequence[str]] | None = None,
 ) -> StreamingQuery:
@@ -145,7 +156,7 @@ def _to_batches(
         df.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -170,26 +181,26 @@ def _choice_pairs(stream: DataFrame) -> DataFrame:
 # Preference streams
 
 
-def start_preference_rejects(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_preference_rejects(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Quarantine preference lines that cannot be split, each position once."""
     stream = drop_replays(read_log_stream(spark, source, max_files))
     outcome = lines.line_outcome("value")
     rejected = stream.withColumn("reason", outcome).filter(F.col("reason").isin("null_value", "missing_colour"))
-    return _append(rejected.select("seq", "key", "value", "reason"), out, checkpoint)
+    return _append(rejected.select("seq", "key", "value", "reason"), out, checkpoint, trigger)
 
 
-def start_choice_log(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_choice_log(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append accepted (user, colour) records to an intermediate keyed log."""
     stream = drop_replays(read_log_stream(spark, source, max_files))
-    return _append(_choice_pairs(stream), out, checkpoint)
+    return _append(_choice_pairs(stream), out, checkpoint, trigger)
 
 
 def start_preference_counts(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     checkpoint: str,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP,
     on_batch: BatchHook | None = None,
 ) -> StreamingQuery:
     """Users per current colour, updated counts written per batch.
@@ -200,23 +211,23 @@ def start_preference_counts(
     """
     deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)))
     counts = deltas.groupBy(F.col("group").alias("colour")).agg(F.sum("delta").cast("bigint").alias("count"))
-    return _to_batches(counts, out, checkpoint, "update", on_batch)
+    return _to_batches(counts, out, checkpoint, "update", trigger, on_batch)
 
 
-def start_preference_deltas(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_preference_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append each accepted choice's leave and enter deltas to a deltas log."""
     deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)))
-    return _append(deltas, out, checkpoint)
+    return _append(deltas, out, checkpoint, trigger)
 
 
-def start_choice_log_deltas(spark: SparkSession, choice_log: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_choice_log_deltas(spark: SparkSession, choice_log: str, out: str, checkpoint: str, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Second stage: read the choice log as a stream and append its deltas."""
     pairs = spark.readStream.schema(CHOICE_LOG_SCHEMA).parquet(choice_log)
-    return _append(_regrouped(pairs), out, checkpoint)
+    return _append(_regrouped(pairs), out, checkpoint, trigger)
 
 
 def start_count_changelog(
-    spark: SparkSession, deltas_log: str, out: str, checkpoint: str, fold_every: int = 16
+    spark: SparkSession, deltas_log: str, out: str, checkpoint: str, fold_every: int = 16, trigger: Mapping[str, object] = CATCH_UP
 ) -> StreamingQuery:
     """Second stage: read the deltas log as a stream and emit a count per delta.
 
@@ -251,7 +262,7 @@ def start_count_changelog(
         deltas.writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -263,40 +274,70 @@ def _accepted(stream: DataFrame) -> DataFrame:
     return parsed_transactions(stream).filter(F.col("outcome") == "accepted")
 
 
-def start_transaction_rejects(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_transaction_rejects(
+    spark: SparkSession,
+    source: str | DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files: int = MAX_FILES,
+    trigger: Mapping[str, object] = CATCH_UP,
+    replays: bool = True,
+) -> StreamingQuery:
     """Quarantine transaction records that cannot be used, each position once."""
-    stream = drop_replays(read_log_stream(spark, source, max_files))
+    stream = read_log_stream(spark, source, max_files)
+    stream = drop_replays(stream) if replays else stream
     rejected = parsed_transactions(stream).filter(F.col("outcome") != "accepted")
-    return _append(rejected.select("seq", "key", "value", F.col("outcome").alias("reason")), out, checkpoint)
+    return _append(rejected.select("seq", "key", "value", F.col("outcome").alias("reason")), out, checkpoint, trigger)
+
+
+def _running_balances(stream: DataFrame) -> DataFrame:
+    """``key, seq, count, amount, time`` of accounts with accepted transactions.
+
+    Count, exact sum, latest instant and last position are Spark's own
+    aggregation state, so no Python runs. Late transactions add to count and
+    amount and never lower the time.
+    """
+    return _accepted(stream).groupBy("key").agg(
+        F.max("seq").alias("seq"),
+        F.count("*").alias("count"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.max("instant").alias("time"),
+    )
+
+
+def balance_updates(stream: DataFrame) -> DataFrame:
+    """The new balance of every account that a batch changes: ``key`` and JSON ``value``.
+
+    ``stream`` is a topic in the shape of a log, from which each record comes
+    once. Write the result in update mode, for example with
+    ``keyflow.sources.kafka.write_topic``.
+    """
+    value = wire.balance_json(F.col("count"), F.col("amount"), F.col("time"))
+    return _running_balances(stream).select("key", value.alias("value"))
 
 
 def start_balances(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     checkpoint: str,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP,
     on_batch: BatchHook | None = None,
-    fold_every: int = 0,
+    fold_every: int = 16,
+    replays: bool = True,
 ) -> StreamingQuery:
     """Account balances kept by a streaming aggregation; touched accounts written per batch.
 
-    Replays are dropped first; count, exact sum, latest instant and last
-    position are Spark's own aggregation state, so no Python runs. Late
-    transactions add to count and amount and never lower the time.
+    Replays are dropped first. The table is folded after every
+    ``fold_every``-th batch.
     """
-    accepted = _accepted(drop_replays(read_log_stream(spark, source, max_files)))
-    bal = accepted.groupBy("key").agg(
-        F.max("seq").alias("seq"),
-        F.count("*").alias("count"),
-        F.sum("amount").cast("decimal(28,2)").alias("amount"),
-        F.max("instant").alias("time"),
-    )
+    stream = read_log_stream(spark, source, max_files)
+    bal = _running_balances(drop_replays(stream) if replays else stream)
     fold = (fold_every, BALANCE_SCHEMA, ["key"], ["seq"]) if fold_every else None
-    return _to_batches(bal, out, checkpoint, "update", on_batch, fold)
+    return _to_batches(bal, out, checkpoint, "update", trigger, on_batch, fold)
 
 
-def start_balance_changelog(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_balance_changelog(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Emit an account's balance after every accepted transaction."""
     accepted = _accepted(read_log_stream(spark, source, max_files)).select(
         "seq",
@@ -314,11 +355,11 @@ def start_balance_changelog(spark: SparkSession, source: str, out: str, checkpoi
         (F.col("cents").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("amount"),
         F.timestamp_micros("time_us").alias("time"),
     )
-    return _append(changelog, out, checkpoint)
+    return _append(changelog, out, checkpoint, trigger)
 
 
 def start_float_fold(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP
 ) -> StreamingQuery:
     """Keep the 32-bit float balance fold; touched accounts written per batch."""
     accepted = _accepted(read_log_stream(spark, source, max_files)).select(
@@ -328,7 +369,7 @@ def start_float_fold(
         state.float_fold, state.FLOAT_OUTPUT, state.FLOAT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     rows = folded.select("key", "seq", "count", "amount", F.timestamp_micros("time_us").alias("time"))
-    return _to_batches(rows, out, checkpoint, "append")
+    return _to_batches(rows, out, checkpoint, "append", trigger)
 
 
 # Compacted choice topic streams
@@ -338,7 +379,7 @@ def _keyed(stream: DataFrame) -> DataFrame:
     return stream.filter(F.col("key").isNotNull()).select("seq", "key", "value")
 
 
-def start_choice_table(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_choice_table(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Keep the choice table: newest value per key, deletes passed on as null values.
 
     ``max_by`` state needs no replay handling: applying a record twice
@@ -348,19 +389,19 @@ def start_choice_table(spark: SparkSession, source: str, out: str, checkpoint: s
         F.max_by(F.struct("value", "seq"), F.col("seq")).alias("r")
     )
     rows = newest.select("key", F.col("r.value").alias("value"), F.col("r.seq").alias("seq"))
-    return _to_batches(rows, out, checkpoint, "update")
+    return _to_batches(rows, out, checkpoint, "update", trigger)
 
 
-def start_choice_deltas(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_choice_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append the leave and enter deltas of the changing choice table."""
-    return _append(_regrouped(_keyed(read_log_stream(spark, source, max_files))), out, checkpoint)
+    return _append(_regrouped(_keyed(read_log_stream(spark, source, max_files))), out, checkpoint, trigger)
 
 
-def start_choice_counts(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+def start_choice_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Keys per current value; deletes retract; updated counts written per batch."""
     deltas = _regrouped(_keyed(read_log_stream(spark, source, max_files)))
     counts = deltas.groupBy(F.col("group").alias("value")).agg(F.sum("delta").cast("bigint").alias("count"))
-    return _to_batches(counts, out, checkpoint, "update")
+    return _to_batches(counts, out, checkpoint, "update", trigger)
 
 
 # Readers of what the streams wrote

@@ -84,3 +84,17 @@ def test_count_changelog_over_many_batches_with_folds(spark, scratch, make_log):
     choices = P.accepted_choices(make_log(rows))
     want = sorted(tuple(r) for r in P.count_changelog(P.choice_deltas(choices, 5), 5).collect())
     assert got == want
+
+
+def test_a_running_query_keeps_later_records_with_lower_positions(spark, scratch):
+    landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    _feed(spark, landing, [(5, "a", _txn(10, 2))])
+    log = S.read_log_stream(spark, landing)
+    query = S.start_balances(spark, log, out, ck, trigger={"processingTime": "0 seconds"}, replays=False)
+    query.processAllAvailable()
+    _feed(spark, landing, [(3, "b", _txn(4, 1)), (4, "a", _txn(1, 1))])
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    got = {r["key"]: (r["count"], r["amount"]) for r in S.read_balances(spark, out).collect()}
+    assert got == {"a": (2, Decimal("11.00")), "b": (1, Decimal("4.00"))}
