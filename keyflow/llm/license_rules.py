@@ -1,18 +1,20 @@
 """Find licence notices by their sentences, with DataFrame functions only.
 
-A text is cut into sentences, and each is normalised: lower case, with single
-spaces for everything but letters and digits. Sentences that occur in known
-licence notices map to identifiers. A licence is recognised where the
-identifiers of its rule follow each other in the text. Other sentences may
-stand between them.
+A text becomes a row of lower-case words with marks where a sentence may end.
+Known notices are looked up in it by their words: a notice counts where it
+stands between two marks, whatever marks lie within. So neither its own colons
+nor its line breaks matter. A licence is recognised where the identifiers of
+its rule follow each other in the text. Other sentences may stand between them.
 
 Sentences end at ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, at an
 empty line, and at a line break before a capital letter, since notices often
-stand on lines of their own.
+stand on lines of their own. Comment signs at the start of a line do not count.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,23 +92,36 @@ RULES = [
     ("All-Rights-Reserved", ["reserved"]),
 ]
 
-_SENTENCE_END = r"(?<=[.;:!?])\s+|\n(?=\s*\n|\s*\p{Lu})"
-# Longest known sentence with room for line breaks and comment signs.
-_MAX_LENGTH = 2 * max(map(len, SENTENCES.values()))
+# Comment signs made of letters; all others vanish with the punctuation.
+_COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|@?rem|@?REM)(?=\s)"
+_SENTENCE_END = r"[.;:!?][^\p{L}\p{N}\s]*\s|\n(?=[^\p{L}\p{N}\n]*(?:\n|\p{Lu}))"
+_MARK = "|"
+
+
+def _words(sentence: str) -> str:
+    """A known sentence in lower case, with single spaces between its words."""
+    return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+
+
+def _notice_pattern() -> str:
+    """Any known sentence between two marks; longer ones are tried first."""
+    known = sorted(map(_words, SENTENCES.values()), key=len, reverse=True)
+    anywhere = "|".join(k.replace(" ", "[ |]+") for k in known)
+    return rf"(?:^|\|) ?({anywhere}) ?(?=\||$)"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with one space for each run of other characters than letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def marked_words(text: Column) -> Column:
+    """Lower-case words with one space for each run of other characters, and marks where sentences may end."""
+    marked = F.regexp_replace(F.regexp_replace(text, _COMMENT_WORD, ""), _SENTENCE_END, _MARK)
+    return F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]+", " "))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
     names = F.array(*[F.lit(n) for n in SENTENCES])
-    known = F.array(*[normalised(F.lit(s)) for s in SENTENCES.values()])
-    likely = F.filter(F.split(text, _SENTENCE_END), lambda s: F.length(s).between(10, _MAX_LENGTH))
-    places = F.transform(likely, lambda s: F.array_position(known, normalised(s)).cast("int"))
-    return F.transform(F.filter(places, lambda p: p > 0), lambda p: F.element_at(names, p))
+    known = F.array(*[F.lit(_words(s)) for s in SENTENCES.values()])
+    found = F.regexp_extract_all(marked_words(text), F.lit(_notice_pattern()), F.lit(1))
+    return F.transform(found, lambda s: F.element_at(names, F.array_position(known, F.regexp_replace(s, "[ |]+", " ")).cast("int")))
 
 
 def recognised(ids: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from keyflow.llm import license_rules as lr
 
 MIT = """Copyright 2020 Someone
@@ -46,5 +48,22 @@ def test_notices(spark):
     assert len(got) == 8
 
 
+def test_every_rule_plain_and_commented(spark):
+    texts = []
+    for licence, rule in lr.RULES:
+        lines = ["Copyright 2024 Acme", "", *[line for i in rule for line in textwrap.wrap(lr.SENTENCES[i], 60)]]
+        for start, sign, end in [("", "", ""), ("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "// ", ""), ("", "dnl ", "")]:
+            texts.append((licence, start + "\n".join((sign + line).rstrip() for line in lines) + end))
+    rows = [(i, text) for i, (_, text) in enumerate(texts)]
+    got = {r.doc_id: r.licences for r in lr.licensed_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [text for i, (licence, text) in enumerate(texts) if licence not in got.get(i, [])] == []
+
+
+def test_line_breaks_before_capitals_within_a_notice(spark):
+    text = "Acme\nThis work is licensed under the GNU\nGeneral Public License, version 3.\nMore"
+    got = lr.licensed_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert got.licences == ["GPL-3.0-only"]
+
+
 def test_empty_table(spark):
     assert lr.licensed_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
