@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import (
     benchmark_overlap,
+    host_terms,
     language_id,
     license_rules,
     piece_lattice,
@@ -30,8 +31,6 @@ URL_RULES = [
     url_cascade.Rule("example.com", "/de/", "block"),
     url_cascade.Rule("org", "/fr/", "allow"),
 ]
-# Hosts with one of these words in a label are blocked where no rule fits.
-BLOCKED_WORDS = ("spam", "casino", "phish", "malware")
 
 # The id that ends each document in token files.
 END_ID = 2
@@ -108,15 +107,16 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return benchmark_overlap.contaminations(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
 
 
-def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+def page_verdicts(spark: SparkSession, tables: str, terms: DataFrame | None = None) -> DataFrame:
     """Host, path, deciding rule and verdict of every page.
 
-    Hosts with a blocked word in their name are collected from the pages.
+    Where no rule fits, hosts named after a term of the list are blocked.
+    ``terms`` has the columns ``category, term``; by default it is the general
+    list of ``host_terms``.
     """
     pages = _table(spark, tables, "pages")
-    host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
-    blocked = pages.select(host.alias("host")).filter(F.col("host").rlike("|".join(BLOCKED_WORDS))).distinct()
-    return url_cascade.judge(spark, pages, URL_RULES, blocked)
+    listed = host_terms.listed_hosts(pages, host_terms.general_terms(spark) if terms is None else terms)
+    return url_cascade.judge(spark, pages, URL_RULES, listed.select("host").distinct())
 
 
 def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from keyflow.llm import host_terms, queries
 from keyflow.llm import url_cascade as uc
 
 RULES = [
@@ -57,3 +58,30 @@ def test_cascade_is_exact_over_its_universe(spark, scratch):
 def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert uc.judge(spark, pages, RULES, spark.createDataFrame([], "host string")).count() == 0
+
+
+# Made-up hosts for each category, and others with a term inside a word.
+NAMED = {
+    "betting": ["sports-betting.test", "www.myonlinecasinos.test", "bingo24.test"],
+    "pills": ["pills4you.test", "viagrashop.test"],
+    "adult": ["xxx.test", "adult.videos.test"],
+    "ad tracking": ["ads.news.test", "adserver7.test"],
+    "spam": ["antispammer.test"],
+    "malware": ["get-malware.test", "phishing.test"],
+}
+PLAIN = ["alphabet.test", "essex.test", "loads.test", "caterpillar.test", "address.test", "news.test"]
+
+
+def test_hosts_are_listed_by_category(spark):
+    hosts = [h for names in NAMED.values() for h in names] + PLAIN
+    pages = spark.createDataFrame([(f"https://{h.upper()}/a?b",) for h in hosts] + [(None,)], "url string")
+    got = {tuple(r) for r in host_terms.listed_hosts(pages, host_terms.general_terms(spark)).collect()}
+    assert got == {(h, c) for c, names in NAMED.items() for h in names}
+
+
+def test_page_verdicts_use_the_list_that_is_passed_in(spark, scratch):
+    urls = ["https://cheese.test/", "https://bets.test/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    blocked = lambda *terms: {r.host for r in queries.page_verdicts(spark, scratch, *terms).filter("verdict = 'block'").collect()}
+    assert blocked() == {"bets.test"}
+    assert blocked(spark.createDataFrame([("food", "cheese")], "category string, term string")) == {"cheese.test"}
