@@ -140,17 +140,3 @@ def scan_from_commit(log: DataFrame, commits: DataFrame, app_id: str, topic: str
     """
     position = committed_position(commits, app_id, topic)
     return distinct_records(after_position(log, position))
-
-
-def seq_clock(seq: Column | str = "seq") -> Column:
-    """The log position as a timestamp, so streams can use it as event time.
-
-    Position ``n`` becomes ``n + 1`` milliseconds after the epoch: one tick
-    per position at the watermark's own precision, and position 0 lies after
-    the initial watermark (the epoch), which Spark treats as already passed.
-    A log is delivered in ``seq`` order, so the largest position seen is a
-    watermark that needs no delay: any later record at or below it is a
-    replay.
-    """
-    c = F.col(seq) if isinstance(seq, str) else seq
-    return F.timestamp_millis(c + F.lit(1))

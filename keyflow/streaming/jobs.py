@@ -2,12 +2,12 @@
 
 A source is a folder of log files, read with the log's explicit schema, or any
 streaming DataFrame in the shape of a log, such as a Kafka topic from
-``keyflow.sources.kafka.read_topic``. A folder is delivered in ``seq`` order,
-and a record replayed by an at-least-once copy comes again with the same
-``seq``. A topic with several partitions has no common order, and its saved
-offsets already give each record once. Balances and rejects read it with
-``replays=False``, which keeps every record whatever its position. Per-key
-streams need only the order within a key, which a partition keeps.
+``keyflow.sources.kafka.read_topic``. In a folder, a record replayed by an
+at-least-once copy comes again with the same ``seq``. Positions that were seen
+are remembered for good, so files may arrive in any order; keep that state in
+RocksDB for long logs. The streams that write every step of a key (deltas,
+per-record changelogs, the float fold) need the order within a key and stop
+with an error where a new record comes too late for it.
 
 By default a query runs until it has caught up. With a trigger such as
 ``{"processingTime": "1 minute"}`` it keeps running until it is stopped.
@@ -42,7 +42,7 @@ from keyflow.functions import lines, wire
 from keyflow.functions.payloads import parsed_transactions
 from keyflow.operators.running import chunk_width, running_aggregates
 from keyflow.sources import sinks
-from keyflow.sources.logs import LOG_SCHEMA, seq_clock
+from keyflow.sources.logs import LOG_SCHEMA
 from keyflow.streaming import state
 
 BatchHook = Callable[[int], None]
@@ -104,19 +104,12 @@ def read_log_stream(spark: SparkSession, source: str | DataFrame, max_files: int
 
 
 def drop_replays(stream: DataFrame) -> DataFrame:
-    """Drop records whose ``seq`` was already seen.
+    """Drop records whose ``seq`` was already seen, in whatever order they arrive.
 
-    The log position is the stream's event time: with in-order delivery the
-    watermark (largest position of earlier batches) needs no delay, a record
-    below it is a replay and is dropped as late, and copies within a batch
-    collapse. Deduplication state only spans one batch of positions.
+    Without a watermark every position stays in the state: any limit would
+    drop new records of files that come late, or count late copies again.
     """
-    return (
-        stream.withColumn("_clock", seq_clock("seq"))
-        .withWatermark("_clock", "0 seconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_clock")
-    )
+    return stream.dropDuplicates(["seq"])
 
 
 def _append(df: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object]) -> StreamingQuery:
@@ -161,10 +154,20 @@ def _to_batches(
     )
 
 
-def _regrouped(pairs: DataFrame) -> DataFrame:
-    """``seq, key, group, delta`` from ``seq, key, value`` via per-key state."""
+def _once_per_key(stream: DataFrame) -> DataFrame:
+    """Drop replays by key and position, since partitions of a topic share positions but no keys."""
+    return stream.dropDuplicates(["key", "seq"])
+
+
+def _regrouped(pairs: DataFrame, every: bool = False) -> DataFrame:
+    """``seq, key, group, delta`` from ``seq, key, value`` via per-key state.
+
+    With ``every``, no record may be missing from the deltas. Otherwise only
+    their sums matter, and a record older than the key's newest is skipped.
+    """
+    pairs = _once_per_key(pairs) if every else pairs
     return pairs.groupBy("key").applyInPandasWithState(
-        state.regroup, state.REGROUP_OUTPUT, state.REGROUP_STATE, "append", GroupStateTimeout.NoTimeout
+        state.regroup_all if every else state.regroup, state.REGROUP_OUTPUT, state.REGROUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -216,14 +219,14 @@ def start_preference_counts(
 
 def start_preference_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append each accepted choice's leave and enter deltas to a deltas log."""
-    deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)))
+    deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)), every=True)
     return _append(deltas, out, checkpoint, trigger)
 
 
 def start_choice_log_deltas(spark: SparkSession, choice_log: str, out: str, checkpoint: str, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Second stage: read the choice log as a stream and append its deltas."""
     pairs = spark.readStream.schema(CHOICE_LOG_SCHEMA).parquet(choice_log)
-    return _append(_regrouped(pairs), out, checkpoint, trigger)
+    return _append(_regrouped(pairs, every=True), out, checkpoint, trigger)
 
 
 def start_count_changelog(
@@ -333,7 +336,7 @@ def start_balances(
     """
     stream = read_log_stream(spark, source, max_files)
     bal = _running_balances(drop_replays(stream) if replays else stream)
-    fold = (fold_every, BALANCE_SCHEMA, ["key"], ["seq"]) if fold_every else None
+    fold = (fold_every, BALANCE_SCHEMA, ["key"], ["batch_id"]) if fold_every else None
     return _to_batches(bal, out, checkpoint, "update", trigger, on_batch, fold)
 
 
@@ -345,7 +348,7 @@ def start_balance_changelog(spark: SparkSession, source: str | DataFrame, out: s
         (F.col("amount") * 100).cast("long").alias("cents"),
         F.unix_micros("instant").alias("time_us"),
     )
-    steps = accepted.groupBy("key").applyInPandasWithState(
+    steps = _once_per_key(accepted).groupBy("key").applyInPandasWithState(
         state.balance_steps, state.BALANCE_OUTPUT, state.BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     changelog = steps.select(
@@ -365,7 +368,7 @@ def start_float_fold(
     accepted = _accepted(read_log_stream(spark, source, max_files)).select(
         "seq", "key", "amount_f32", F.unix_micros("instant").alias("time_us")
     )
-    folded = accepted.groupBy("key").applyInPandasWithState(
+    folded = _once_per_key(accepted).groupBy("key").applyInPandasWithState(
         state.float_fold, state.FLOAT_OUTPUT, state.FLOAT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     rows = folded.select("key", "seq", "count", "amount", F.timestamp_micros("time_us").alias("time"))
@@ -394,7 +397,7 @@ def start_choice_table(spark: SparkSession, source: str | DataFrame, out: str, c
 
 def start_choice_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append the leave and enter deltas of the changing choice table."""
-    return _append(_regrouped(_keyed(read_log_stream(spark, source, max_files))), out, checkpoint, trigger)
+    return _append(_regrouped(_keyed(read_log_stream(spark, source, max_files)), every=True), out, checkpoint, trigger)
 
 
 def start_choice_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
@@ -427,8 +430,8 @@ def read_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_balances(spark: SparkSession, root: str) -> DataFrame:
-    """``key, seq, count, amount, time`` per account, newest by position."""
-    return sinks.read_snapshot(spark, root, BALANCE_SCHEMA, ["key"], ["seq"]).select(*BALANCE_SCHEMA.fieldNames())
+    """``key, seq, count, amount, time`` per account, from the newest batch that touched it."""
+    return sinks.read_snapshot(spark, root, BALANCE_SCHEMA, ["key"]).select(*BALANCE_SCHEMA.fieldNames())
 
 
 def read_float_balances(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
 Each function receives one key's rows of a micro-batch (possibly in several
-chunks) and that key's saved state. It drops rows at or below the last
-position it applied, so a replayed record is ignored even when it reaches
-the state in a later batch, sorts the rest by ``seq`` and applies them in
-order. Memory is bounded by one key's rows in one micro-batch.
+chunks) and that key's saved state, sorts the rows by ``seq`` and applies them
+in order. Memory is bounded by one key's rows in one micro-batch.
+
+A row at or below the last position applied cannot be put in order any more.
+``regroup`` skips it, which leaves the key's newest value as it is. The others
+expect each record once and stop with an error, since every record counts.
 """
 
 from __future__ import annotations
@@ -24,6 +26,15 @@ def _column_lists(pdfs: Iterator[pd.DataFrame], names: tuple[str, ...]) -> list[
     return cols
 
 
+def _in_order(key: tuple, seqs: list, last_seq: int) -> None:
+    """Stop where a record comes after a later one of its key was applied."""
+    if seqs and min(seqs) <= last_seq:
+        raise ValueError(
+            f"position {min(seqs)} of key {key[0]!r} arrived after position {last_seq} was applied;"
+            " deliver the log in order, or take unordered files as one batch with a larger max_files"
+        )
+
+
 def _clean(v):
     return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
 
@@ -41,8 +52,18 @@ def regroup(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     the last position applied and the key's current value. Most keys bring
     one or two records per batch, so the work is plain Python over lists.
     """
-    last_seq, current = state.get if state.exists else (-1, None)
+    yield from _regroup(key, *_column_lists(pdfs, ("seq", "value")), state)
+
+
+def regroup_all(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """``regroup`` for logs of deltas, in which no record may be missing."""
     seqs, values = _column_lists(pdfs, ("seq", "value"))
+    _in_order(key, seqs, state.get[0] if state.exists else -1)
+    yield from _regroup(key, seqs, values, state)
+
+
+def _regroup(key: tuple, seqs: list, values: list, state) -> Iterator[pd.DataFrame]:
+    last_seq, current = state.get if state.exists else (-1, None)
     records = sorted({s: _clean(v) for s, v in zip(seqs, values) if s > last_seq}.items())
     if not records:
         return
@@ -82,7 +103,8 @@ def balance_steps(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[p
     """
     last_seq, count, cents, time_us = state.get if state.exists else (-1, 0, 0, None)
     seqs, amounts, times = _column_lists(pdfs, ("seq", "cents", "time_us"))
-    rows = sorted({s: (a, t) for s, a, t in zip(seqs, amounts, times) if s > last_seq}.items())
+    _in_order(key, seqs, last_seq)
+    rows = sorted({s: (a, t) for s, a, t in zip(seqs, amounts, times)}.items())
     if not rows:
         return
     out_seq, out_count, out_cents, out_time = [], [], [], []
@@ -120,7 +142,8 @@ def float_fold(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     """
     last_seq, count, amount, time_us = state.get if state.exists else (-1, 0, 0.0, None)
     seqs, amounts, times = _column_lists(pdfs, ("seq", "amount_f32", "time_us"))
-    rows = sorted({s: (a, t) for s, a, t in zip(seqs, amounts, times) if s > last_seq}.items())
+    _in_order(key, seqs, last_seq)
+    rows = sorted({s: (a, t) for s, a, t in zip(seqs, amounts, times)}.items())
     if not rows:
         return
     steps = np.asarray([amount] + [a for _, (a, _) in rows], dtype=np.float32)

@@ -98,3 +98,30 @@ def test_a_running_query_keeps_later_records_with_lower_positions(spark, scratch
     query.stop()
     got = {r["key"]: (r["count"], r["amount"]) for r in S.read_balances(spark, out).collect()}
     assert got == {"a": (2, Decimal("11.00")), "b": (1, Decimal("4.00"))}
+
+
+def test_many_unordered_files_lose_nothing(spark, scratch):
+    # More files than one batch takes by default; the later ones hold the lower positions.
+    landing = f"{scratch}/in"
+    for start in (100, 0):
+        rows = [(start + i, f"k{i % 3}", _txn(1, 1) if i % 10 else "broken") for i in range(40)]
+        base = datetime.datetime(2026, 3, 1)
+        table = spark.createDataFrame([(*r, base) for r in rows], LOG_SCHEMA)
+        table.repartitionByRange(40, "seq").write.mode("append").parquet(landing)
+    _feed(spark, landing, [(7, "k1", _txn(1, 1)), (100, "k0", "broken")])
+    S.await_done(S.start_balances(spark, landing, f"{scratch}/b", f"{scratch}/bck"))
+    S.await_done(S.start_transaction_rejects(spark, landing, f"{scratch}/r", f"{scratch}/rck"))
+    assert sum(r["count"] for r in S.read_balances(spark, f"{scratch}/b").collect()) == 72
+    assert S.read_appended(spark, f"{scratch}/r").count() == 8
+
+
+def test_changelog_stops_at_a_record_that_comes_too_late(spark, scratch):
+    landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    _feed(spark, landing, [(5, "a", _txn(10, 2))])
+    S.await_done(S.start_balance_changelog(spark, landing, out, ck))
+    _feed(spark, landing, [(5, "a", _txn(10, 2)), (3, "b", _txn(1, 1))])
+    S.await_done(S.start_balance_changelog(spark, landing, out, ck))
+    assert S.read_appended(spark, out).count() == 2
+    _feed(spark, landing, [(4, "a", _txn(1, 1))])
+    with pytest.raises(Exception, match="arrived after position 5"):
+        S.await_done(S.start_balance_changelog(spark, landing, out, ck))
