@@ -9,6 +9,10 @@ RocksDB for long logs. The streams that write every step of a key (deltas,
 per-record changelogs, the float fold) need the order within a key and stop
 with an error where a new record comes too late for it.
 
+Partitions of a topic share positions, and its saved offsets already give each
+record once. Balances, rejects and the choice log read it with ``replays=False``,
+which keeps every record whatever its position.
+
 By default a query runs until it has caught up. With a trigger such as
 ``{"processingTime": "1 minute"}`` it keeps running until it is stopped.
 
@@ -184,17 +188,35 @@ def _choice_pairs(stream: DataFrame) -> DataFrame:
 # Preference streams
 
 
-def start_preference_rejects(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
+def start_preference_rejects(
+    spark: SparkSession,
+    source: str | DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files: int = MAX_FILES,
+    trigger: Mapping[str, object] = CATCH_UP,
+    replays: bool = True,
+) -> StreamingQuery:
     """Quarantine preference lines that cannot be split, each position once."""
-    stream = drop_replays(read_log_stream(spark, source, max_files))
+    stream = read_log_stream(spark, source, max_files)
+    stream = drop_replays(stream) if replays else stream
     outcome = lines.line_outcome("value")
     rejected = stream.withColumn("reason", outcome).filter(F.col("reason").isin("null_value", "missing_colour"))
     return _append(rejected.select("seq", "key", "value", "reason"), out, checkpoint, trigger)
 
 
-def start_choice_log(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
+def start_choice_log(
+    spark: SparkSession,
+    source: str | DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files: int = MAX_FILES,
+    trigger: Mapping[str, object] = CATCH_UP,
+    replays: bool = True,
+) -> StreamingQuery:
     """Append accepted (user, colour) records to an intermediate keyed log."""
-    stream = drop_replays(read_log_stream(spark, source, max_files))
+    stream = read_log_stream(spark, source, max_files)
+    stream = drop_replays(stream) if replays else stream
     return _append(_choice_pairs(stream), out, checkpoint, trigger)
 
 

@@ -125,3 +125,14 @@ def test_changelog_stops_at_a_record_that_comes_too_late(spark, scratch):
     _feed(spark, landing, [(4, "a", _txn(1, 1))])
     with pytest.raises(Exception, match="arrived after position 5"):
         S.await_done(S.start_balance_changelog(spark, landing, out, ck))
+
+
+def test_preference_streams_keep_partitions_that_share_offsets(spark, scratch):
+    landing = f"{scratch}/in"
+    for user in ("ann", "bob"):
+        _feed(spark, landing, [(0, None, f"{user},red"), (1, None, user), (2, None, f"{user},blue")])
+        S.await_done(S.start_preference_rejects(spark, landing, f"{scratch}/r", f"{scratch}/rck", replays=False))
+        S.await_done(S.start_choice_log(spark, landing, f"{scratch}/c", f"{scratch}/cck", replays=False))
+    assert sorted((r["seq"], r["value"]) for r in S.read_appended(spark, f"{scratch}/r").collect()) == [(1, "ann"), (1, "bob")]
+    choices = sorted((r["key"], r["seq"], r["value"]) for r in S.read_appended(spark, f"{scratch}/c").collect())
+    assert choices == [("ann", 0, "red"), ("ann", 2, "blue"), ("bob", 0, "red"), ("bob", 2, "blue")]
