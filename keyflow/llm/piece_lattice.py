@@ -13,8 +13,9 @@ lists are joined to the solved words, and then meet their documents again.
 Text is encoded as SentencePiece does without normalisation: a space becomes
 ``▁``, one more ``▁`` starts the text, and a character without a piece becomes
 the pieces of its UTF-8 bytes. Decoding gives back the text exactly, save that
-a literal ``▁`` becomes a space. Words longer than ``LONGEST_WORD`` characters
-are cut there before the lattice is built.
+a literal ``▁`` becomes a space. Words longer than ``LONGEST_WORD`` characters,
+such as text without spaces, are searched whole from start to end instead, with
+the same costs and the same choice between equal paths.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from keyflow.sources.sinks import run_folder
 
 SPACE = "▁"
+# Longer words do not fit the lattice's numbers.
 LONGEST_WORD = 200
 # Characters of text that share a list of words.
 GROUP_CHARACTERS = 24 << 20
@@ -84,10 +86,7 @@ def words_of(text: str) -> list[str]:
     """The words of a text, each with the ``▁`` in front of it; no piece reaches over their borders."""
     if not text:
         return []
-    words = _WORD.findall(SPACE + text.replace(" ", SPACE))
-    if len(text) > LONGEST_WORD and max(map(len, words)) > LONGEST_WORD:
-        words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    return _WORD.findall(SPACE + text.replace(" ", SPACE))
 
 
 def _word_key(word: str) -> list:
@@ -95,18 +94,65 @@ def _word_key(word: str) -> list:
     return [F.xxhash64(word).alias("key"), F.hash(word).alias("check")]
 
 
+def _costs(pieces: Pieces) -> tuple[dict[str, tuple[int, int]], int]:
+    """Cost and id of each piece, and the cost of a character without a piece."""
+    worst = min((s for _, s in pieces.scored.values()), default=0.0) - UNKNOWN_PENALTY
+    cost = lambda score: min(max(round(-score * COST_UNITS), 0), (1 << 22) - 1)
+    return {p: (cost(s), i) for p, (i, s) in pieces.scored.items()}, cost(worst)
+
+
 def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``key, check, path``: the piece ids of the best path through each distinct word's lattice.
+    """``key, check, path``: the piece ids of the best path through each distinct word.
 
     A character without a piece is given as its negative code point. Words are
-    known by their ``_word_key``. An edge is one number, made of its end, its
-    start, its cost and its piece, so that lattices stay small in memory.
+    known by their ``_word_key``.
     """
-    worst = min((s for _, s in pieces.scored.values()), default=0.0) - UNKNOWN_PENALTY
-    cost = lambda score: min(max(round(-score * COST_UNITS), 0), (1 << 22) - 1)
-    table = words.sparkSession.createDataFrame(
-        [(p, (cost(s) << 22) + i) for p, (i, s) in pieces.scored.items()], "piece string, weight long"
-    )
+    fits = F.length("word") <= LONGEST_WORD
+    return _lattice_paths(words.filter(fits), pieces).union(_long_paths(words.filter(~fits), pieces))
+
+
+def _long_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """Best paths of long words, each found in one pass over its characters."""
+    costs, unknown = _costs(pieces)
+
+    def search(word: str, starts: set[str]) -> list[int]:
+        size = len(word)
+        best, before, piece_ids = [0] + [None] * size, [0] * (size + 1), [0] * (size + 1)
+        for start in range(size):
+            end = start + 1
+            while end <= size:
+                piece = word[start:end]
+                edge = costs.get(piece) or ((unknown, -ord(piece)) if end == start + 1 else None)
+                if edge and (best[end] is None or best[start] + edge[0] < best[end]):
+                    best[end], before[end], piece_ids[end] = best[start] + edge[0], start, edge[1]
+                if piece not in starts:
+                    break
+                end += 1
+        path, end = [], size
+        while end:
+            path.append(piece_ids[end])
+            end = before[end]
+        return path[::-1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts: set[str] = set()
+        for batch in batches:
+            starts = starts or {p[:n] for p in costs for n in range(1, len(p))}
+            paths = [search(w, starts) for w in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(paths, pa.list_(pa.int32()))], names=["key", "check", "path"])
+
+    distinct = words.select(*_word_key("word"), "word").repartition("key").distinct()
+    return distinct.mapInArrow(run, "key long, check int, path array<int>")
+
+
+def _lattice_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """Best paths of words of up to ``LONGEST_WORD`` characters.
+
+    An edge is one number, made of its end, its start, its cost and its piece,
+    so that lattices stay small in memory.
+    """
+    costs, worst = _costs(pieces)
+    table = words.sparkSession.createDataFrame([(p, (c << 22) + i) for p, (c, i) in costs.items()], "piece string, weight long")
     longest = max(map(len, pieces.scored), default=1)
     # Spread by key first: each word's edges then already lie together for the grouping.
     distinct = words.select(*_word_key("word"), "word").repartition("key").distinct()
@@ -115,7 +161,7 @@ def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
     start = F.col("end") - F.col("size") + 1
     spans = spans.select("key", "check", "end", start.alias("start"), "size", F.col("word").substr(start, F.col("size")).alias("piece"))
     edges = spans.join(F.broadcast(table), "piece", "left").filter("weight is not null or size = 1")
-    unknown = F.lit((cost(worst) << 22) + (1 << 21)) + F.ascii("piece")
+    unknown = F.lit((worst << 22) + (1 << 21)) + F.ascii("piece")
     place = F.shiftleft(F.col("end").cast("long"), 52) + F.shiftleft(F.col("start").cast("long"), 44)
     edge = place + F.coalesce("weight", unknown)
     lattice = edges.select("key", "check", edge.alias("edge")).groupBy("key", "check")

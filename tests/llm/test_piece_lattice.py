@@ -40,6 +40,29 @@ def test_paths_have_the_best_score(spark, pieces):
         assert sum(scores.get(i, worst) for i in path) == pytest.approx(plain_score(word, pieces), abs=1e-3)
 
 
+def test_long_words_are_solved_whole(spark, pieces):
+    texts = ["information" * 40, "one\nword\na\nline\n" * 30, "日本語" * 90 + "international" * 20]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    worst = min(s for _, s in pieces.scored.values()) - pl.UNKNOWN_PENALTY
+    scores = {i: s for i, s in pieces.scored.values()}
+    encoded = pl.encode(spark, rows, pieces)
+    assert {r.doc_id: r.text for r in pl.decode(encoded, pieces).collect()} == dict(enumerate(texts))
+    for r in encoded.collect():
+        # A character without a piece has one id for each of its bytes.
+        spelled = [i for i in r.tokens if i not in scores]
+        unknown = sum(c not in pieces.scored for c in texts[r.doc_id]) if spelled else 0
+        got = sum(scores[i] for i in r.tokens if i in scores) + unknown * worst
+        assert got == pytest.approx(plain_score("▁" + texts[r.doc_id], pieces), abs=0.02)
+
+
+def test_both_searches_agree(spark, pieces, monkeypatch):
+    rng = random.Random(4)
+    words = spark.createDataFrame([("".join(rng.choices("▁etaonirsh\n日", k=rng.randrange(1, 30))),) for _ in range(300)], "word string")
+    lattice = sorted(map(tuple, pl.best_paths(words, pieces).collect()))
+    monkeypatch.setattr(pl, "LONGEST_WORD", 0)
+    assert sorted(map(tuple, pl.best_paths(words, pieces).collect())) == lattice
+
+
 def test_round_trip(spark, pieces, monkeypatch):
     monkeypatch.setattr(pl, "GROUP_CHARACTERS", 500)
     rng = random.Random(9)
