@@ -62,6 +62,50 @@ SENTENCES = {
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version."
     ),
+    # What stands before the colon or semicolon names the program and differs.
+    **{
+        name: (
+            f"you can redistribute it and/or modify it under the terms of the GNU {licence} as published by the Free"
+            f" Software Foundation{version}"
+        )
+        for kind, licence, versions in [
+            ("gpl", "General Public License", ["2", "3"]),
+            ("lgpl", "Lesser General Public License", ["2.1", "3"]),
+            ("agpl", "Affero General Public License", ["3"]),
+        ]
+        for v in versions
+        for name, version in [
+            (f"{kind}{v}-later", f"; either version {v} of the License, or (at your option) any later version."),
+            (f"{kind}{v}-only", f"; version {v} of the License."),
+        ]
+    },
+    "gpl2-kernel": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as"
+        " published by the Free Software Foundation."
+    ),
+    "mpl2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "epl2-header": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"
+    ),
+    "epl2-header-v": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0."
+    ),
+    "epl1-header": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+        " v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"
+    ),
+    "bsl-grant": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"
+        ' and accompanying documentation covered by this license (the "Software") to use, reproduce, display,'
+        " distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to"
+        " permit third-parties to whom the Software is furnished to do so, all subject to the following:"
+    ),
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and"
+        " to alter it and redistribute it freely, subject to the following restrictions:"
+    ),
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
@@ -71,6 +115,37 @@ SENTENCES = {
     "reserved": "All rights reserved.",
 }
 
+
+
+def _gnu_names(licence: str, short: str, version: str) -> list[str]:
+    """Usual names of a version of a GNU licence."""
+    versions = [version] if "." in version else [version, f"{version}.0"]
+    names = [f"{name}{sign}{v}" for name in (licence, short) for sign in (" version ", " v", " ") for v in versions]
+    return [f"{gnu}{n}" for n in [*names, *(f"{short}v{v}" for v in versions)] for gnu in ("", "GNU ")]
+
+
+# Names of licences in short forms such as "This project is licensed under the MIT License."
+NAMES = {
+    "apache-name": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache 2.0 License"],
+    "mit-name": ["MIT License", "MIT"],
+    "isc-name": ["ISC License", "ISC"],
+    "bsd2-name": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "bsd3-name": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "gpl2-name": _gnu_names("General Public License", "GPL", "2"),
+    "gpl3-name": _gnu_names("General Public License", "GPL", "3"),
+    "lgpl2.1-name": _gnu_names("Lesser General Public License", "LGPL", "2.1"),
+    "lgpl3-name": _gnu_names("Lesser General Public License", "LGPL", "3"),
+    "agpl3-name": _gnu_names("Affero General Public License", "AGPL", "3"),
+    "mpl2-name": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License v2.0", "MPL 2.0"],
+    "epl1-name": ["Eclipse Public License 1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License v1.0", "EPL 1.0"],
+    "epl2-name": ["Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "EPL 2.0"],
+    "bsl-name": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"],
+    "zlib-name": ["zlib License", "zlib/libpng License"],
+    "unlicense-name": ["Unlicense"],
+}
+NAMES |= {i.replace("-name", "-later-name"): [f"{n} or {x}" for n in names for x in ("later", "any later version", "at your option any later version")]
+          for i, names in NAMES.items() if "gpl" in i}
+
 # Licences by the sentences that make them up, in order. A notice may match several.
 RULES = [
     ("Apache-2.0", ["apache-short"]),
@@ -83,6 +158,44 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("GPL-3.0-only", ["gpl3-short"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("GPL-3.0-or-later", ["gpl3-later-name"]),
+    ("GPL-3.0-only", ["gpl3-only"]),
+    ("GPL-3.0-only", ["gpl3-name"]),
+    ("GPL-2.0-or-later", ["gpl2-later"]),
+    ("GPL-2.0-or-later", ["gpl2-later-name"]),
+    ("GPL-2.0-only", ["gpl2-only"]),
+    ("GPL-2.0-only", ["gpl2-kernel"]),
+    ("GPL-2.0-only", ["gpl2-name"]),
+    ("LGPL-2.1-or-later", ["lgpl2.1-later"]),
+    ("LGPL-2.1-or-later", ["lgpl2.1-later-name"]),
+    ("LGPL-2.1-only", ["lgpl2.1-only"]),
+    ("LGPL-2.1-only", ["lgpl2.1-name"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later-name"]),
+    ("LGPL-3.0-only", ["lgpl3-only"]),
+    ("LGPL-3.0-only", ["lgpl3-name"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later-name"]),
+    ("AGPL-3.0-only", ["agpl3-only"]),
+    ("AGPL-3.0-only", ["agpl3-name"]),
+    ("MPL-2.0", ["mpl2-header"]),
+    ("MPL-2.0", ["mpl2-name"]),
+    ("EPL-1.0", ["epl1-header"]),
+    ("EPL-1.0", ["epl1-name"]),
+    ("EPL-2.0", ["epl2-header"]),
+    ("EPL-2.0", ["epl2-header-v"]),
+    ("EPL-2.0", ["epl2-name"]),
+    ("BSL-1.0", ["bsl-grant"]),
+    ("BSL-1.0", ["bsl-name"]),
+    ("Zlib", ["zlib-grant"]),
+    ("Zlib", ["zlib-name"]),
+    ("Apache-2.0", ["apache-name"]),
+    ("MIT", ["mit-name"]),
+    ("ISC", ["isc-name"]),
+    ("BSD-2-Clause", ["bsd2-name"]),
+    ("BSD-3-Clause", ["bsd3-name"]),
+    ("Unlicense", ["unlicense-name"]),
     ("Unlicense", ["unlicense"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
@@ -96,6 +209,12 @@ RULES = [
 _COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|@?rem|@?REM)(?=\s)"
 _SENTENCE_END = r"[.;:!?][^\p{L}\p{N}\s]*\s|\n(?=[^\p{L}\p{N}\n]*(?:\n|\p{Lu}))"
 _MARK = "|"
+# What stands before and after the name in a short form, as lower-case words.
+_OPENING = (
+    "(?:(?:this|the) (?:source )?(?:project|software|program|library|package|code|file|work|repository|module|tool) is )?"
+    "(?:licensed|released|distributed|available|made available|provided|published) under (?:the )?(?:terms of (?:the )?)?"
+)
+_CLOSING = "(?: see (?:the )?(?:accompanying )?(?:file )?(?:license|licence|copying)(?: (?:license|licence|copying|md|txt|file|for|more|full|details|information))*)?"
 
 
 def _words(sentence: str) -> str:
@@ -105,8 +224,9 @@ def _words(sentence: str) -> str:
 
 def _notice_pattern() -> str:
     """Any known sentence between two marks; longer ones are tried first."""
-    known = sorted(map(_words, SENTENCES.values()), key=len, reverse=True)
-    anywhere = "|".join(k.replace(" ", "[ |]+") for k in known)
+    known = "|".join(sorted(map(_words, SENTENCES.values()), key=len, reverse=True))
+    names = "|".join(sorted({_words(n) for names in NAMES.values() for n in names}, key=len, reverse=True))
+    anywhere = f"{known}|{_OPENING}(?:{names}){_CLOSING}".replace(" ", "[ |]+")
     return rf"(?:^|\|) ?({anywhere}) ?(?=\||$)"
 
 
@@ -118,10 +238,17 @@ def marked_words(text: Column) -> Column:
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    names = F.array(*[F.lit(n) for n in SENTENCES])
-    known = F.array(*[F.lit(_words(s)) for s in SENTENCES.values()])
+    known = {_words(n): i for i, names in NAMES.items() for n in names} | {_words(s): i for i, s in SENTENCES.items()}
+    ids, sentences = F.array(*map(F.lit, known.values())), F.array(*map(F.lit, known))
     found = F.regexp_extract_all(marked_words(text), F.lit(_notice_pattern()), F.lit(1))
-    return F.transform(found, lambda s: F.element_at(names, F.array_position(known, F.regexp_replace(s, "[ |]+", " ")).cast("int")))
+
+    def identifier(notice: Column) -> Column:
+        words = F.regexp_replace(notice, "[ |]+", " ")
+        name = F.regexp_replace(F.regexp_replace(words, f"^{_OPENING}", ""), f"{_CLOSING}$", "")
+        place = F.array_position(sentences, words)
+        return F.element_at(ids, F.when(place > 0, place).otherwise(F.array_position(sentences, name)).cast("int"))
+
+    return F.transform(found, identifier)
 
 
 def recognised(ids: Column) -> Column:

@@ -50,8 +50,9 @@ def test_notices(spark):
 
 def test_every_rule_plain_and_commented(spark):
     texts = []
+    notices = lr.SENTENCES | {i: f"This project is licensed under the {names[0]}." for i, names in lr.NAMES.items()}
     for licence, rule in lr.RULES:
-        lines = ["Copyright 2024 Acme", "", *[line for i in rule for line in textwrap.wrap(lr.SENTENCES[i], 60)]]
+        lines = ["Copyright 2024 Acme", "", *[line for i in rule for line in textwrap.wrap(notices[i], 60)]]
         for start, sign, end in [("", "", ""), ("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "// ", ""), ("", "dnl ", "")]:
             texts.append((licence, start + "\n".join((sign + line).rstrip() for line in lines) + end))
     rows = [(i, text) for i, (_, text) in enumerate(texts)]
@@ -65,5 +66,22 @@ def test_line_breaks_before_capitals_within_a_notice(spark):
     assert got.licences == ["GPL-3.0-only"]
 
 
+def test_usual_notices(spark):
+    texts = {
+        "MIT": "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.",
+        "GPL-2.0-or-later": "Acme is free software; you can redistribute it and/or modify\nit under the terms of the GNU General"
+        " Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option)"
+        " any later version.\n",
+        "AGPL-3.0-only": "The software is released under the GNU AGPLv3.",
+        "LGPL-3.0-or-later": "Licensed under the LGPL v3 or later.",
+        "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"
+        " of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+    }
+    rows = list(enumerate(texts.values()))
+    got = lr.licensed_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in got} == {i: [licence] for i, licence in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert lr.licensed_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
