@@ -75,7 +75,7 @@ def test_count_changelog_over_many_batches_with_folds(spark, scratch, make_log):
 
     landing, deltas, dck, out, ck = (f"{scratch}/{n}" for n in ("in", "d", "dck", "out", "ck"))
     users, colours = ["ana", "bo", "cy", "di"], ["red", "blue", "green", "purple"]
-    rows = [(i, None, f"{users[i % 4]},{colours[(i * 7) % 4]}") for i in range(40)]
+    rows = [(i, None, f"{users[i % 4]},{colours[(i * 7) % 4]}") for i in range(50)]
     for start in range(0, 40, 8):
         _feed(spark, landing, rows[start : start + 8])
         S.await_done(S.start_preference_deltas(spark, landing, deltas, dck, max_files=1))
@@ -101,18 +101,18 @@ def test_a_running_query_keeps_later_records_with_lower_positions(spark, scratch
 
 
 def test_many_unordered_files_lose_nothing(spark, scratch):
-    # More files than one batch takes by default; the later ones hold the lower positions.
+    # More files than two batches take by default; the later ones hold the lower positions.
     landing = f"{scratch}/in"
-    for start in (100, 0):
-        rows = [(start + i, f"k{i % 3}", _txn(1, 1) if i % 10 else "broken") for i in range(40)]
+    for start in (200, 100, 0):
+        rows = [(start + i, f"k{i % 3}", _txn(1, 1) if i % 10 else "broken") for i in range(50)]
         base = datetime.datetime(2026, 3, 1)
         table = spark.createDataFrame([(*r, base) for r in rows], LOG_SCHEMA)
-        table.repartitionByRange(40, "seq").write.mode("append").parquet(landing)
+        table.repartitionByRange(50, "seq").write.mode("append").parquet(landing)
     _feed(spark, landing, [(7, "k1", _txn(1, 1)), (100, "k0", "broken")])
     S.await_done(S.start_balances(spark, landing, f"{scratch}/b", f"{scratch}/bck"))
     S.await_done(S.start_transaction_rejects(spark, landing, f"{scratch}/r", f"{scratch}/rck"))
-    assert sum(r["count"] for r in S.read_balances(spark, f"{scratch}/b").collect()) == 72
-    assert S.read_appended(spark, f"{scratch}/r").count() == 8
+    assert sum(r["count"] for r in S.read_balances(spark, f"{scratch}/b").collect()) == 135
+    assert S.read_appended(spark, f"{scratch}/r").count() == 15
 
 
 def test_changelog_stops_at_a_record_that_comes_too_late(spark, scratch):
