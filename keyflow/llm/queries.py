@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from keyflow.llm import (
     host_terms,
     language_id,
     license_rules,
+    merkle_manifest,
     piece_lattice,
     quality_rules,
     quality_votes,
@@ -122,3 +124,28 @@ def page_verdicts(spark: SparkSession, tables: str, terms: DataFrame | None = No
 def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with licence sentences, and the licences recognised in them."""
     return license_rules.licensed_documents(_table(spark, tables, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """The hash-tree manifest of all documents, and what a check of each against it finds.
+
+    A fifth of the documents, chosen by id, is presented with its text in
+    lower case. ``folded_root`` is the root that the presented document and the
+    stored proof lead to; ``verified`` tells whether it is the true one.
+    """
+    documents = _table(spark, tables, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle_manifest.row_digest(*fields, F.col("text"))
+    presented = F.when(altered, merkle_manifest.row_digest(*fields, lowered))
+    leaves = documents.select("doc_id", "source", leaf.alias("leaf"), presented.alias("presented"))
+    proof = F.col("proof")
+    return (
+        merkle_manifest.manifest(spark, leaves, "source", ["doc_id"])
+        .select(
+            "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(proof).alias("proof_sha256"),
+            merkle_manifest.folded(F.coalesce("presented", "leaf"), proof).alias("folded_root"),
+        )
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
