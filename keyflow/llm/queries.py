@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import (
     benchmark_overlap,
+    collocations,
     host_terms,
     language_id,
     license_rules,
@@ -149,3 +150,8 @@ def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
         )
         .withColumn("verified", F.col("folded_root") == F.col("root"))
     )
+
+
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, from phrases with 30 occurrences at least."""
+    return collocations.collocations(spark, _table(spark, tables, "documents"))
