@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (
@@ -15,6 +15,7 @@ from keyflow.llm import (
     language_id,
     license_rules,
     merkle_manifest,
+    personal_data,
     piece_lattice,
     quality_rules,
     quality_votes,
@@ -155,3 +156,24 @@ def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The 2,000 strongest collocations of each language, from phrases with 30 occurrences at least."""
     return collocations.collocations(spark, _table(spark, tables, "documents"))
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and checksum of what patterns find, and all spans.
+
+    The spans that the model adds are in ``spans`` alone.
+    """
+    found = personal_data.personal_data(_table(spark, tables, "documents"), personal_data.train())
+    certain = F.filter("spans", lambda s: s["pattern"])
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["pattern"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(_span_list(certain), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans")
+    )
