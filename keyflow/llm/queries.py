@@ -170,8 +170,9 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """
     found = personal_data.personal_data(_table(spark, tables, "documents"), personal_data.train())
     certain = F.filter("spans", lambda s: s["pattern"])
+    kinds = F.transform(certain, lambda s: s["kind"])
     counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["pattern"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in ("email", "ip", "card", "phone")
     ]
     return found.select(
