@@ -30,13 +30,11 @@ TRANSACTION_OUTCOMES = ("accepted",) + REJECT_REASONS
 
 # Decoded shape. The amount is taken as text and converted afterwards, so
 # rounding to cents, or to the nearest 32-bit float, happens once. A quoted
-# amount arrives as written; Spark renders a JSON number through a double,
-# which is exact for up to 15 significant digits. Longer numbers are read a
-# second time, as exact decimals.
+# amount arrives as written; Spark renders a JSON number through a double, so
+# the digits of a number are taken from the payload itself.
 PAYLOAD_SCHEMA = "name string, amount string, time string, _corrupt string"
 
-# Amounts written with at least this many characters are read again exactly.
-_LONG_AMOUNT = 16
+_NUMBER = r'"amount"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -78,9 +76,10 @@ def parsed_transactions(log: DataFrame, key: str = "key", value: str = "value")
     # several times.
     once = F.array(F.struct(decode(value).alias("_d"), F.json_object_keys(F.col(value)).alias("_k")))
     staged = log.select("*", F.inline(once))
-    exact = F.try_variant_get(F.try_parse_json(F.col(value)), "$.amount", "string")
-    text = F.col("_d.amount")
-    text = F.when(F.length(text) >= _LONG_AMOUNT, F.coalesce(exact, text)).otherwise(text)
+    text, written = F.col("_d.amount"), F.regexp_extract(F.col(value), _NUMBER, 1)
+    # The same number as decoded, unless the payload holds several amounts.
+    same = written.try_cast("double") == text.try_cast("double")
+    text = F.when(same, written).otherwise(text)
     staged = staged.select(
         "*", F.inline(F.array(F.struct(instant_from_text(F.col("_d.time")).alias("_t"), text.alias("_a"))))
     )

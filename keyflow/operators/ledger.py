@@ -55,8 +55,15 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def json_ingest(parsed: DataFrame) -> DataFrame:
-    """``seq, key, name, amount, time``: every record whose payload decodes."""
-    return parsed.filter(F.col("outcome").isin("null_key", "bad_time", "accepted")).select("seq", "key", "name", "amount", F.col("time_text").alias("time"))
+    """``seq, key, name, amount, time``: every record whose payload decodes.
+
+    An amount beyond decimal(18,2) stops the job and names the record's position.
+    """
+    too_large = F.raise_error(F.concat(F.lit("amount beyond decimal(18,2) at seq "), F.col("seq").cast("string")))
+    amount = F.coalesce(F.col("amount").try_cast("decimal(18,2)"), too_large.cast("decimal(18,2)"))
+    return parsed.filter(F.col("outcome").isin("null_key", "bad_time", "accepted")).select(
+        "seq", "key", "name", amount.alias("amount"), F.col("time_text").alias("time")
+    )
 
 
 def normalize_times(parsed: DataFrame) -> DataFrame:

@@ -77,25 +77,38 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return target
 
 
-def _finished(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-    """Number -> one finished attempt folder, for every finished batch or fold."""
-    done: dict[int, str] = {}
-    for name in _children(spark, root):
-        if not name.startswith(prefix):
-            continue
-        n = int(name[len(prefix):])
-        folder = f"{root}/{name}"
-        attempts = sorted(a for a in _children(spark, folder) if a.startswith(_ATTEMPT))
-        for a in attempts:
-            if _exists(spark, f"{folder}/{a}/_SUCCESS"):
-                done[n] = f"{folder}/{a}"
-                break
-    return done
-
-
-def finished_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch number -> a finished attempt folder."""
-    return _finished(spark, root, _BATCH)
+def _numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers of all batch or fold folders, from one listing of the root."""
+    return sorted(int(name[len(prefix):]) for name in _children(spark, root) if name.startswith(prefix))
+
+
+def _attempt(spark: SparkSession, folder: str) -> str | None:
+    """One finished attempt in a batch or fold folder."""
+    for name in sorted(a for a in _children(spark, folder) if a.startswith(_ATTEMPT)):
+        if _exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
+def latest_fold(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str | None]:
+    """Number and folder of the newest finished fold, below ``before`` if given; -1 and None without one."""
+    for n in reversed(_numbers(spark, root, _FOLD)):
+        if before is None or n < before:
+            found = _attempt(spark, f"{root}/{_FOLD}{n:012d}")
+            if found:
+                return n, found
+    return -1, None
+
+
+def finished_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The finished attempt folder of one batch, or None."""
+    return _attempt(spark, batch_path(root, batch_id))
+
+
+def finished_batches(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """Batch number -> a finished attempt folder, for batches above ``after``; others are not opened."""
+    found = {n: finished_batch(spark, root, n) for n in _numbers(spark, root, _BATCH) if n > after}
+    return {n: path for n, path in found.items() if path}
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -108,7 +121,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: in
     One scan over the list of finished attempt folders.
     """
     full = _with_batch(schema)
-    paths = [path for n, path in sorted(finished_batches(spark, root).items()) if n > after]
+    paths = [path for _, path in sorted(finished_batches(spark, root, after).items())]
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)
@@ -134,16 +147,12 @@ def read_snapshot(
     With ``before``, only batches numbered below it count, which is the
     state a batch numbered ``before`` started from.
     """
-    limit = before if before is not None else None
-    folds = {n: p for n, p in _finished(spark, root, _FOLD).items() if limit is None or n < limit}
-    if folds:
-        upto = max(folds)
-        base = spark.read.schema(_with_batch(schema)).parquet(folds[upto])
-        rows = base.unionByName(read_batches(spark, root, schema, after=upto))
-    else:
-        rows = read_batches(spark, root, schema)
-    if limit is not None:
-        rows = rows.filter(F.col("batch_id") < F.lit(limit))
+    upto, fold = latest_fold(spark, root, before)
+    rows = read_batches(spark, root, schema, after=upto)
+    if fold:
+        rows = spark.read.schema(_with_batch(schema)).parquet(fold).unionByName(rows)
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < F.lit(before))
     return newest_per_key(rows, keys, order).drop("batch_id")
 
 
@@ -160,17 +169,14 @@ def fold_snapshot(
     Returns None when there is nothing to fold. Old batch folders stay in
     place; readers skip those the fold covers.
     """
-    batches = [n for n in finished_batches(spark, root) if upto is None or n <= upto]
+    newest, fold = latest_fold(spark, root)
+    batches = [n for n in finished_batches(spark, root, after=newest) if upto is None or n <= upto]
     if not batches:
-        return None
+        return newest if fold else None
     last = max(batches)
-    folds = _finished(spark, root, _FOLD)
-    if folds and max(folds) >= last:
-        return max(folds)
-    rows = read_batches(spark, root, schema, after=max(folds) if folds else -1)
-    if folds:
-        base = spark.read.schema(_with_batch(schema)).parquet(folds[max(folds)])
-        rows = base.unionByName(rows)
+    rows = read_batches(spark, root, schema, after=newest)
+    if fold:
+        rows = spark.read.schema(_with_batch(schema)).parquet(fold).unionByName(rows)
     rows = rows.filter(F.col("batch_id") <= last)
     folded = newest_per_key(rows, keys, order)
     target = f"{root}/{_FOLD}{last:012d}/{_ATTEMPT}{uuid.uuid4().hex}"

@@ -21,10 +21,12 @@ def accepted(log):
 
 
 def test_large_amounts_keep_every_digit(make_log):
-    amounts = ["1234567890123456.78", "20000000000000000", '"20000000000000000.01"', "100000000000000000000", "-1.005"]
+    amounts = ["1234567890123456.78", "20000000000000000", '"20000000000000000.01"', "100000000000000000000", "-1.005",
+               "100000000000000001.25", "2.00499999999999999999", "1.2345678901234567891E+17", '"1.00500000000000000001e0"']
     log = make_log([(i, f"A{i}", payload(a)) for i, a in enumerate(amounts)])
     got = {r["key"]: r["amount"] for r in ledger.balances(accepted(log)).collect()}
-    expected = ["1234567890123456.78", "20000000000000000", "20000000000000000.01", "100000000000000000000", "-1.01"]
+    expected = ["1234567890123456.78", "20000000000000000", "20000000000000000.01", "100000000000000000000", "-1.01",
+                "100000000000000001.25", "2.00", "123456789012345678.91", "1.01"]
     assert got == {f"A{i}": Decimal(a) for i, a in enumerate(expected)}
 
 
@@ -63,3 +65,12 @@ def test_stored_snapshot_has_one_row_per_account(spark, make_log, scratch):
     jobs.run_balance_job(spark, f"{scratch}/log", f"{scratch}/out")
     stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out/snapshot")
     assert sorted(r["key"] for r in stored.collect()) == ["A0", "A1"]
+
+
+def test_decoded_amounts_have_18_digits(make_log):
+    log = make_log([(1, "A", payload("-9999999999999999.994"))])
+    rows = ledger.json_ingest(ledger.parsed_records(log))
+    assert rows.schema["amount"].dataType.simpleString() == "decimal(18,2)"
+    assert rows.first()["amount"] == Decimal("-9999999999999999.99")
+    with pytest.raises(Exception, match=r"decimal\(18,2\) at seq 4"):
+        ledger.json_ingest(ledger.parsed_records(make_log([(4, "A", payload("10000000000000000"))]))).collect()
