@@ -25,7 +25,8 @@ resumes from its last committed batch. Two kinds of sink are used:
   once, to batch readers and to a second streaming stage alike;
 * changing tables (counts, balances, the choice table) write each batch's
   updated rows through ``foreachBatch`` into the idempotent batch-folder
-  sink, and are read as the newest row per key.
+  sink, and are read as the newest row per key. Counts keep their state in
+  such tables too (``keyflow.streaming.stored``).
 
 ``on_batch`` callbacks run after a batch's output is written and before
 Spark commits the batch, so a failure there makes Spark run the same batch
@@ -47,7 +48,7 @@ from keyflow.functions.payloads import parsed_transactions
 from keyflow.operators.running import chunk_width, running_aggregates
 from keyflow.sources import sinks
 from keyflow.sources.logs import LOG_SCHEMA
-from keyflow.streaming import state
+from keyflow.streaming import state, stored
 
 BatchHook = Callable[[int], None]
 
@@ -158,20 +159,20 @@ def _to_batches(
     )
 
 
+def _start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: Mapping[str, object]) -> StreamingQuery:
+    """Run ``write`` for every micro-batch."""
+    return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def _once_per_key(stream: DataFrame) -> DataFrame:
     """Drop replays by key and position, since partitions of a topic share positions but no keys."""
     return stream.dropDuplicates(["key", "seq"])
 
 
-def _regrouped(pairs: DataFrame, every: bool = False) -> DataFrame:
-    """``seq, key, group, delta`` from ``seq, key, value`` via per-key state.
-
-    With ``every``, no record may be missing from the deltas. Otherwise only
-    their sums matter, and a record older than the key's newest is skipped.
-    """
-    pairs = _once_per_key(pairs) if every else pairs
-    return pairs.groupBy("key").applyInPandasWithState(
-        state.regroup_all if every else state.regroup, state.REGROUP_OUTPUT, state.REGROUP_STATE, "append", GroupStateTimeout.NoTimeout
+def _regrouped(pairs: DataFrame) -> DataFrame:
+    """``seq, key, group, delta`` from ``seq, key, value`` via per-key state; no record may be missing."""
+    return _once_per_key(pairs).groupBy("key").applyInPandasWithState(
+        state.regroup, state.REGROUP_OUTPUT, state.REGROUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -220,6 +221,20 @@ def start_choice_log(
     return _append(_choice_pairs(stream), out, checkpoint, trigger)
 
 
+def _start_counts(
+    pairs: DataFrame, column: str, out: str, checkpoint: str, trigger: Mapping[str, object], on_batch: BatchHook | None, name: str
+) -> StreamingQuery:
+    """Keep the number of keys per current value, and publish the groups that a batch changes."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = stored.regroup_batch(batch, f"{checkpoint}/stores", name, batch_id)
+        sinks.write_batch(counts.select(F.col("group").alias(column), "count"), out, batch_id)
+        if on_batch is not None:
+            on_batch(batch_id)
+
+    return _start_batches(pairs, write, checkpoint, trigger)
+
+
 def start_preference_counts(
     spark: SparkSession,
     source: str | DataFrame,
@@ -227,28 +242,54 @@ def start_preference_counts(
     checkpoint: str,
     max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP,
     on_batch: BatchHook | None = None,
+    name: str = "counts",
 ) -> StreamingQuery:
     """Users per current colour, updated counts written per batch.
 
-    Per-user state regroups each choice into a retraction and an entry
-    (append mode); a streaming sum per colour turns them into counts, kept
-    at 0 when a colour empties.
+    A colour that all users left stays at 0. The counts are also stored under
+    ``name`` with the query's checkpoint, as of every batch.
     """
-    deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)))
-    counts = deltas.groupBy(F.col("group").alias("colour")).agg(F.sum("delta").cast("bigint").alias("count"))
-    return _to_batches(counts, out, checkpoint, "update", trigger, on_batch)
+    pairs = _choice_pairs(read_log_stream(spark, source, max_files))
+    return _start_counts(pairs, "colour", out, checkpoint, trigger, on_batch, name)
+
+
+def start_strict_counts(
+    spark: SparkSession,
+    source: str | DataFrame,
+    out: str,
+    checkpoint: str,
+    max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP,
+) -> StreamingQuery:
+    """Users per current colour, up to the first line that cannot be split.
+
+    Batches must bring the log in order of ``seq``. All lines before the bad one
+    are counted and published. Then the query fails with an error that names
+    the position. Started again, it takes the same batch, changes nothing and
+    fails at the same line.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows, error = stored.lines_before_the_first_bad_one(batch, f"{out}/stopped", batch_id)
+        if not sinks.finished_batch(spark, f"{out}/counts", batch_id):
+            counts = stored.regroup_batch(_choice_pairs(rows), f"{checkpoint}/stores", "counts", batch_id)
+            sinks.write_batch(counts.select(F.col("group").alias("colour"), "count"), f"{out}/counts", batch_id)
+        if error is not None:
+            raise error
+
+    return _start_batches(read_log_stream(spark, source, max_files), write, checkpoint, trigger)
 
 
 def start_preference_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append each accepted choice's leave and enter deltas to a deltas log."""
-    deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)), every=True)
+    deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)))
     return _append(deltas, out, checkpoint, trigger)
 
 
 def start_choice_log_deltas(spark: SparkSession, choice_log: str, out: str, checkpoint: str, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Second stage: read the choice log as a stream and append its deltas."""
     pairs = spark.readStream.schema(CHOICE_LOG_SCHEMA).parquet(choice_log)
-    return _append(_regrouped(pairs, every=True), out, checkpoint, trigger)
+    return _append(_regrouped(pairs), out, checkpoint, trigger)
 
 
 def start_count_changelog(
@@ -419,14 +460,12 @@ def start_choice_table(spark: SparkSession, source: str | DataFrame, out: str, c
 
 def start_choice_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append the leave and enter deltas of the changing choice table."""
-    return _append(_regrouped(_keyed(read_log_stream(spark, source, max_files)), every=True), out, checkpoint, trigger)
+    return _append(_regrouped(_keyed(read_log_stream(spark, source, max_files))), out, checkpoint, trigger)
 
 
 def start_choice_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Keys per current value; deletes retract; updated counts written per batch."""
-    deltas = _regrouped(_keyed(read_log_stream(spark, source, max_files)))
-    counts = deltas.groupBy(F.col("group").alias("value")).agg(F.sum("delta").cast("bigint").alias("count"))
-    return _to_batches(counts, out, checkpoint, "update", trigger)
+    return _start_counts(_keyed(read_log_stream(spark, source, max_files)), "value", out, checkpoint, trigger, None, "counts")
 
 
 # Readers of what the streams wrote
@@ -447,6 +486,12 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_snapshot(spark, root, COUNTS_SCHEMA, ["colour"]).select("colour", "count")
 
 
+def read_strict_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``colour, count, stopped_at``: counts up to the line that stopped the query, null if none did."""
+    stop = sinks.read_batches(spark, f"{out}/stopped", stored.STOP_SCHEMA).agg(F.min("seq")).scalar()
+    return read_counts(spark, f"{out}/counts").select("colour", "count", stop.alias("stopped_at"))
+
+
 def read_value_counts(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_snapshot(spark, root, VALUE_COUNTS_SCHEMA, ["value"]).select("value", "count")
 

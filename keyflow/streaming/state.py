@@ -5,8 +5,7 @@ chunks) and that key's saved state, sorts the rows by ``seq`` and applies them
 in order. Memory is bounded by one key's rows in one micro-batch.
 
 A row at or below the last position applied cannot be put in order any more.
-``regroup`` skips it, which leaves the key's newest value as it is. The others
-expect each record once and stop with an error, since every record counts.
+Each record is expected once, so the functions stop with an error there.
 """
 
 from __future__ import annotations
@@ -52,18 +51,9 @@ def regroup(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
     the last position applied and the key's current value. Most keys bring
     one or two records per batch, so the work is plain Python over lists.
     """
-    yield from _regroup(key, *_column_lists(pdfs, ("seq", "value")), state)
-
-
-def regroup_all(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``regroup`` for logs of deltas, in which no record may be missing."""
     seqs, values = _column_lists(pdfs, ("seq", "value"))
-    _in_order(key, seqs, state.get[0] if state.exists else -1)
-    yield from _regroup(key, seqs, values, state)
-
-
-def _regroup(key: tuple, seqs: list, values: list, state) -> Iterator[pd.DataFrame]:
     last_seq, current = state.get if state.exists else (-1, None)
+    _in_order(key, seqs, last_seq)
     records = sorted({s: _clean(v) for s, v in zip(seqs, values) if s > last_seq}.items())
     if not records:
         return

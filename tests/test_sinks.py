@@ -35,3 +35,16 @@ def test_snapshot_and_fold(spark, scratch):
     sinks.write_batch(spark.createDataFrame([("b", 4, 2), ("c", 5, 1)], SCHEMA), root, 2)
     snap = {r["key"]: (r["seq"], r["n"]) for r in sinks.read_snapshot(spark, root, SCHEMA, ["key"], ["seq"]).collect()}
     assert snap == {"a": (3, 2), "b": (4, 2), "c": (5, 1)}
+
+
+def test_a_read_opens_only_what_follows_the_last_fold(spark, scratch, monkeypatch):
+    root = f"{scratch}/snap"
+    for n in range(6):
+        sinks.write_batch(spark.createDataFrame([("a", n, n)], SCHEMA), root, n)
+        if n in (1, 4):
+            sinks.fold_snapshot(spark, root, SCHEMA, ["key"], ["seq"])
+    opened = []
+    look = sinks._attempt
+    monkeypatch.setattr(sinks, "_attempt", lambda session, folder: opened.append(folder.split("/")[-1][-3:]) or look(session, folder))
+    assert sinks.read_snapshot(spark, root, SCHEMA, ["key"], ["seq"]).first()["n"] == 5
+    assert opened == ["004", "005"]

@@ -12,6 +12,7 @@ import pytest
 
 from keyflow.sources.logs import LOG_SCHEMA
 from keyflow.streaming import jobs as S
+from keyflow.streaming import stored
 
 
 def _feed(spark, landing, rows):
@@ -136,3 +137,25 @@ def test_preference_streams_keep_partitions_that_share_offsets(spark, scratch):
     assert sorted((r["seq"], r["value"]) for r in S.read_appended(spark, f"{scratch}/r").collect()) == [(1, "ann"), (1, "bob")]
     choices = sorted((r["key"], r["seq"], r["value"]) for r in S.read_appended(spark, f"{scratch}/c").collect())
     assert choices == [("ann", 0, "red"), ("ann", 2, "blue"), ("bob", 0, "red"), ("bob", 2, "blue")]
+
+
+def test_strict_counts_stop_at_the_first_unusable_line(spark, scratch):
+    landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    _feed(spark, landing, [(0, None, "ann,red"), (1, None, "bob,blue"), (2, None, "cat,mauve")])
+    S.await_done(S.start_strict_counts(spark, landing, out, ck))
+    assert {tuple(r) for r in S.read_strict_counts(spark, out).collect()} == {("red", 1, None), ("blue", 1, None)}
+    _feed(spark, landing, [(6, None, None), (5, None, "ann"), (4, None, "bob,red"), (7, None, "ann,green"), (0, None, "ann,red")])
+    for _ in range(2):
+        with pytest.raises(Exception, match="missing_colour at seq 5"):
+            S.await_done(S.start_strict_counts(spark, landing, out, ck))
+        assert {tuple(r) for r in S.read_strict_counts(spark, out).collect()} == {("red", 2, 5), ("blue", 0, 5)}
+
+
+def test_counts_ignore_late_records_and_keep_every_batch(spark, scratch):
+    landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    for rows in ([(5, None, "ann,red"), (6, None, "bob,red")], [(3, None, "ann,green"), (5, None, "ann,red")], [(8, None, "bob,blue"), (7, None, "bob,green")]):
+        _feed(spark, landing, rows)
+        S.await_done(S.start_preference_counts(spark, landing, out, ck, name="colours"))
+    assert {tuple(r) for r in S.read_counts(spark, out).collect()} == {("red", 1), ("green", 0), ("blue", 1)}
+    earlier = stored.read_groups(spark, f"{ck}/stores", "colours", upto=0)
+    assert [tuple(r) for r in earlier.collect()] == [("red", 2)]
