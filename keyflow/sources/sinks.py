@@ -61,7 +61,7 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -85,7 +85,7 @@ def _numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
 def _attempt(spark: SparkSession, folder: str) -> str | None:
     """One finished attempt in a batch or fold folder."""
     for name in sorted(a for a in _children(spark, folder) if a.startswith(_ATTEMPT)):
-        if _exists(spark, f"{folder}/{name}/_SUCCESS"):
+        if exists(spark, f"{folder}/{name}/_SUCCESS"):
             return f"{folder}/{name}"
     return None
 
@@ -105,6 +105,15 @@ def finished_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
     return _attempt(spark, batch_path(root, batch_id))
 
 
+def newest_batch(spark: SparkSession, root: str) -> str | None:
+    """The finished attempt folder of the last batch that has one."""
+    for n in reversed(_numbers(spark, root, _BATCH)):
+        found = finished_batch(spark, root, n)
+        if found:
+            return found
+    return None
+
+
 def finished_batches(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
     """Batch number -> a finished attempt folder, for batches above ``after``; others are not opened."""
     found = {n: finished_batch(spark, root, n) for n in _numbers(spark, root, _BATCH) if n > after}

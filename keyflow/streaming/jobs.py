@@ -4,8 +4,7 @@ A source is a folder of log files, read with the log's explicit schema, or any
 streaming DataFrame in the shape of a log, such as a Kafka topic from
 ``keyflow.sources.kafka.read_topic``. In a folder, a record replayed by an
 at-least-once copy comes again with the same ``seq``. Positions that were seen
-are remembered for good, so files may arrive in any order; keep that state in
-RocksDB for long logs. The streams that write every step of a key (deltas,
+are remembered for good, in a bit each, so files may arrive in any order. The streams that write every step of a key (deltas,
 per-record changelogs, the float fold) need the order within a key and stop
 with an error where a new record comes too late for it.
 
@@ -47,8 +46,9 @@ from keyflow.functions import lines, wire
 from keyflow.functions.payloads import parsed_transactions
 from keyflow.operators.running import chunk_width, running_aggregates
 from keyflow.sources import sinks
-from keyflow.sources.logs import LOG_SCHEMA
+from keyflow.sources.logs import LOG_SCHEMA, after_position
 from keyflow.streaming import state, stored
+from keyflow.streaming.seen import drop_replays
 
 BatchHook = Callable[[int], None]
 
@@ -108,15 +108,6 @@ def read_log_stream(spark: SparkSession, source: str | DataFrame, max_files: int
     return spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", str(max_files)).parquet(source)
 
 
-def drop_replays(stream: DataFrame) -> DataFrame:
-    """Drop records whose ``seq`` was already seen, in whatever order they arrive.
-
-    Without a watermark every position stays in the state: any limit would
-    drop new records of files that come late, or count late copies again.
-    """
-    return stream.dropDuplicates(["seq"])
-
-
 def _append(df: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object]) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
@@ -199,11 +190,9 @@ def start_preference_rejects(
     replays: bool = True,
 ) -> StreamingQuery:
     """Quarantine preference lines that cannot be split, each position once."""
-    stream = read_log_stream(spark, source, max_files)
-    stream = drop_replays(stream) if replays else stream
-    outcome = lines.line_outcome("value")
-    rejected = stream.withColumn("reason", outcome).filter(F.col("reason").isin("null_value", "missing_colour"))
-    return _append(rejected.select("seq", "key", "value", "reason"), out, checkpoint, trigger)
+    rows = read_log_stream(spark, source, max_files).withColumn("reason", lines.line_outcome("value"))
+    rejected = rows.filter(F.col("reason").isin("null_value", "missing_colour")).select("seq", "key", "value", "reason")
+    return _append(drop_replays(rejected) if replays else rejected, out, checkpoint, trigger)
 
 
 def start_choice_log(
@@ -216,9 +205,8 @@ def start_choice_log(
     replays: bool = True,
 ) -> StreamingQuery:
     """Append accepted (user, colour) records to an intermediate keyed log."""
-    stream = read_log_stream(spark, source, max_files)
-    stream = drop_replays(stream) if replays else stream
-    return _append(_choice_pairs(stream), out, checkpoint, trigger)
+    pairs = _choice_pairs(read_log_stream(spark, source, max_files))
+    return _append(drop_replays(pairs) if replays else pairs, out, checkpoint, trigger)
 
 
 def _start_counts(
@@ -350,24 +338,30 @@ def start_transaction_rejects(
     replays: bool = True,
 ) -> StreamingQuery:
     """Quarantine transaction records that cannot be used, each position once."""
-    stream = read_log_stream(spark, source, max_files)
-    stream = drop_replays(stream) if replays else stream
-    rejected = parsed_transactions(stream).filter(F.col("outcome") != "accepted")
-    return _append(rejected.select("seq", "key", "value", F.col("outcome").alias("reason")), out, checkpoint, trigger)
+    rejected = parsed_transactions(read_log_stream(spark, source, max_files)).filter(F.col("outcome") != "accepted")
+    rejected = rejected.select("seq", "key", "value", F.col("outcome").alias("reason"))
+    return _append(drop_replays(rejected) if replays else rejected, out, checkpoint, trigger)
+
+
+def _movements(stream: DataFrame, replays: bool) -> DataFrame:
+    """What each accepted transaction adds to its account, in the columns of a balance."""
+    rows = _accepted(stream).select("seq", "key", "amount", "instant")
+    rows = drop_replays(rows) if replays else rows
+    return rows.select("key", "seq", F.lit(1).cast("long").alias("count"), "amount", F.col("instant").alias("time"))
 
 
-def _running_balances(stream: DataFrame) -> DataFrame:
-    """``key, seq, count, amount, time`` of accounts with accepted transactions.
+def _running_balances(movements: DataFrame) -> DataFrame:
+    """``key, seq, count, amount, time`` of all accounts in a stream of movements.
 
     Count, exact sum, latest instant and last position are Spark's own
-    aggregation state, so no Python runs. Late transactions add to count and
-    amount and never lower the time.
+    aggregation state. Late transactions add to count and amount and never
+    lower the time.
     """
-    return _accepted(stream).groupBy("key").agg(
+    return movements.groupBy("key").agg(
         F.max("seq").alias("seq"),
-        F.count("*").alias("count"),
+        F.sum("count").alias("count"),
         F.sum("amount").cast("decimal(28,2)").alias("amount"),
-        F.max("instant").alias("time"),
+        F.max("time").alias("time"),
     )
 
 
@@ -379,7 +373,7 @@ def balance_updates(stream: DataFrame) -> DataFrame:
     ``keyflow.sources.kafka.write_topic``.
     """
     value = wire.balance_json(F.col("count"), F.col("amount"), F.col("time"))
-    return _running_balances(stream).select("key", value.alias("value"))
+    return _running_balances(_movements(stream, replays=False)).select("key", value.alias("value"))
 
 
 def start_balances(
@@ -397,12 +391,67 @@ def start_balances(
     Replays are dropped first. The table is folded after every
     ``fold_every``-th batch.
     """
-    stream = read_log_stream(spark, source, max_files)
-    bal = _running_balances(drop_replays(stream) if replays else stream)
+    bal = _running_balances(_movements(read_log_stream(spark, source, max_files), replays))
     fold = (fold_every, BALANCE_SCHEMA, ["key"], ["batch_id"]) if fold_every else None
     return _to_batches(bal, out, checkpoint, "update", trigger, on_batch, fold)
 
 
+def saved_start(spark: SparkSession, checkpoint: str, restored: DataFrame, position: int | None) -> tuple[str, int | None]:
+    """The folder of the balances that a stream starts from, and the position after which it reads.
+
+    The first call stores both with the checkpoint. Later calls return what is
+    stored there, whatever ``restored`` and ``position`` say by then.
+    """
+    root = f"{checkpoint}/start"
+    if not sinks.finished_batch(spark, f"{root}/position", 0):
+        columns = ["key", F.lit(position).cast("long").alias("seq"), "count", "amount", "time"]
+        sinks.write_batch(restored.select(*columns), f"{root}/balances", 0)
+        sinks.write_batch(spark.range(1).select(F.lit(position).cast("long").alias("position")), f"{root}/position", 0)
+    stored_position = spark.read.parquet(sinks.finished_batch(spark, f"{root}/position", 0)).first()["position"]
+    return sinks.finished_batch(spark, f"{root}/balances", 0), stored_position
+
+
+def start_balances_from_store(
+    spark: SparkSession,
+    source: str | DataFrame,
+    restored: DataFrame,
+    position: int | None,
+    out: str,
+    checkpoint: str,
+    max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP,
+    on_batch: BatchHook | None = None,
+    fold_every: int = 16,
+) -> StreamingQuery:
+    """Account balances that start from a saved store instead of the whole log.
+
+    ``restored`` has ``key, count, amount, time`` as of ``position``; only later
+    records are read, or all if it is None. The saved balances enter the stream once, as one more
+    source, so the checkpoint covers them like any record.
+    """
+    folder, position = saved_start(spark, checkpoint, restored, position)
+    saved = spark.readStream.schema(BALANCE_SCHEMA).parquet(folder)
+    log = after_position(read_log_stream(spark, source, max_files), position)
+    balances = _running_balances(_movements(log, replays=True).union(saved.select("key", "seq", "count", "amount", "time")))
+    fold = (fold_every, BALANCE_SCHEMA, ["key"], ["batch_id"]) if fold_every else None
+    return _to_batches(balances, out, checkpoint, "update", trigger, on_batch, fold)
+
+
+def read_saved_balances(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """``key, count, amount, time`` in the state of a balance stream, as saved after a batch or after the last one.
+
+    The state itself is read, not what was published, and stays as it is.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    operator = operators.filter("operatorName = 'stateStoreSave'").select("operatorId").first()["operatorId"]
+    reader = spark.read.format("statestore").option("operatorId", operator)
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    # The buffers of the aggregates of ``_running_balances`` in their order; their own names repeat.
+    buffers = "struct<seq:bigint,count:bigint,amount:decimal(38,2),no_amount:boolean,time:timestamp>"
+    buffers = reader.load(checkpoint).select("key.key", F.col("value").cast(buffers).alias("b")).select("key", "b.*")
+    return buffers.select("key", "count", F.col("amount").cast("decimal(28,2)").alias("amount"), "time")
+
+
 def start_balance_changelog(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Emit an account's balance after every accepted transaction."""
     accepted = _accepted(read_log_stream(spark, source, max_files)).select(
