@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from keyflow.functions import lines
 from keyflow.operators.running import previous_value, running_aggregates
-from keyflow.operators.tables import holder_counts
+from keyflow.operators.tables import compact, holder_counts
 from keyflow.sources.logs import distinct_records, fail_on
 
 
@@ -89,6 +89,17 @@ def preference_rejects(log: DataFrame) -> DataFrame:
     return distinct_records(rejected.select("seq", "key", "value", F.col("outcome").alias("reason")))
 
 
+def without_deleted_users(log: DataFrame, choices: DataFrame) -> DataFrame:
+    """The preference log without any line of users whose newest record in the choice topic deletes them.
+
+    A line belongs to the text before its first comma, whatever follows. Records
+    without a value belong to nobody and stay, as does every other record.
+    """
+    deleted = compact(choices).filter(F.col("value").isNull()).select(F.col("key").alias("_user"))
+    user = F.substring_index("value", ",", 1)
+    return distinct_records(log).join(deleted, user == F.col("_user"), "left_anti")
+
+
 def outcome_counts(outcomes: DataFrame, names: Sequence[str], column: str = "outcome") -> DataFrame:
     """``outcome, records`` for each name in ``names``, zeros included.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.payloads import parsed_transactions
-from keyflow.operators import ledger, logstats, preferences, store, tables
+from keyflow.operators import controls, ledger, logstats, preferences, store, tables, texts
 from keyflow.operators.running import chunk_width
 from keyflow.sources.logs import (
     committed_position,
@@ -167,6 +167,21 @@ def account_statements(spark: SparkSession, base: str) -> DataFrame:
     return ledger.account_statements(_accepted_transactions(spark, base))
 
 
+def statement_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly statements made wrong by transactions that arrived after they were issued."""
+    return controls.statement_corrections(_accepted_transactions(spark, base, (*ledger.BALANCE_COLUMNS, "ts")))
+
+
+def unusual_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions far larger than what their account moved before."""
+    return controls.unusual_transactions(_accepted_transactions(spark, base), chunk_width(transactions(spark, base)))
+
+
+def host_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How often the texts of each web host fail the quality rules."""
+    return texts.host_quality(spark.read.parquet(table_path(base, "site_texts")))
+
+
 def store_drift(spark: SparkSession, base: str) -> DataFrame:
     """Each account's saved balance at the committed position against the log up to there."""
     position = committed_position(read_commits(spark, table_path(base, "consumer_commits")), BALANCE_APP, "transaction_log")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions import wire
-from keyflow.operators import ledger, preferences, store, tables
+from keyflow.operators import controls, ledger, preferences, store, tables
 from keyflow.operators.running import chunk_width
 from keyflow.plans import batch as reports
 from keyflow.sources import sinks
@@ -240,6 +240,24 @@ def snapshot_sink(spark: SparkSession, base: str) -> DataFrame:
     return run_snapshot_sink(spark, table_path(base, "transaction_log"), sinks.run_folder(spark, "balance_snapshot"), 3)
 
 
+def no_overdraft_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Keep every account's ledger without overdrafts; refused withdrawals are written beside it."""
+    out = sinks.run_folder(spark, "ledger")
+    txns = ledger.accepted(ledger.parsed_records(reports.transactions(spark, base), ledger.BALANCE_COLUMNS))
+    txns.select("seq", "key", "amount", "instant").write.parquet(f"{out}/accepted")
+    kept, refused = controls.no_overdraft_ledger(spark.read.parquet(f"{out}/accepted"), f"{out}/segments")
+    refused.write.parquet(f"{out}/refused")
+    return kept
+
+
+def forget_deleted_users(spark: SparkSession, base: str) -> DataFrame:
+    """Write the preference log anew without the lines of deleted users; returns it read back."""
+    out = sinks.run_folder(spark, "preference_log")
+    log = preferences.without_deleted_users(reports.preference_log(spark, base), reports.choice_updates(spark, base))
+    log.write.parquet(out)
+    return read_log(spark, out)
+
+
 def compact_choice_topic(spark: SparkSession, base: str) -> DataFrame:
     """Write the compacted choice topic to a new folder; returns it read back."""
     return run_compaction(spark, table_path(base, "choice_updates"), sinks.run_folder(spark, "compacted_choices"))
