@@ -167,6 +167,72 @@ SELECT key, week, n::BIGINT AS count,
 FROM w WINDOW upto AS (PARTITION BY key ORDER BY week)
 """
 
+STATEMENT_CORRECTIONS_SQL = f"""WITH {_TRANSACTIONS},
+a AS (SELECT key, amount, instant, timezone('UTC', ts) AS arrived FROM acc),
+w AS (SELECT DISTINCT key, CAST(date_trunc('week', instant) AS DATE) AS week FROM a)
+SELECT w.key, w.week, count(*) FILTER (WHERE a.arrived >= w.week + 7)::BIGINT AS late,
+  CAST(coalesce(sum(a.amount) FILTER (WHERE a.arrived < w.week + 7), 0) AS DECIMAL(28,2)) AS issued,
+  CAST(sum(a.amount) AS DECIMAL(28,2)) AS closing
+FROM w JOIN a ON a.key = w.key AND a.instant < w.week + 7
+GROUP BY ALL HAVING count(*) FILTER (WHERE a.arrived >= w.week + 7) > 0
+"""
+
+UNUSUAL_TRANSACTIONS_SQL = f"""WITH {_TRANSACTIONS},
+s AS (SELECT seq, key, amount, CAST(abs(amount) * 100 AS HUGEINT) AS size FROM acc),
+r AS (
+  SELECT *, count(*) OVER e AS n, CAST(sum(size) OVER e AS HUGEINT) AS total,
+    CAST(sum(size * size) OVER e AS HUGEINT) AS squares
+  FROM s WINDOW e AS (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT seq, key, amount, total / n / 100 AS mean, sqrt(n * squares - total * total) / n / 100 AS deviation
+FROM r WHERE n >= 30 AND n * size > total
+  AND (n * size - total) * (n * size - total) > 25 * (n * squares - total * total)
+"""
+
+FORGET_DELETED_USERS_SQL = """
+SELECT DISTINCT seq, key, value, timezone('UTC', ts) AS ts FROM preference_log
+WHERE value IS NULL OR split_part(value, ',', 1) NOT IN (
+  SELECT key FROM choice_updates WHERE key IS NOT NULL GROUP BY key
+  HAVING list(value ORDER BY seq DESC)[1] IS NULL)
+"""
+
+HOST_QUALITY_SQL = r"""
+WITH t AS (
+  SELECT text, lower(regexp_replace(regexp_replace(regexp_extract(url, '://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')) AS host,
+    list_filter(regexp_split_to_array(text, '\s+'), lambda w: w <> '') AS words,
+    list_filter(list_transform(string_split(text, chr(10)), lambda x: trim(x)), lambda x: x <> '') AS lines
+  FROM site_texts
+),
+m AS (
+  SELECT host, text, len(words) AS n, length(array_to_string(words, '')) AS letters, len(lines) AS n_lines,
+    length(text) - length(replace(text, '#', '')) AS hashes, length(text) - length(replace(text, '…', '')) AS dots,
+    len(list_filter(lines, lambda x: x[1] IN ('-', '•'))) AS items,
+    len(list_filter(lines, lambda x: ends_with(x, '…') OR ends_with(x, '...'))) AS broken,
+    len(list_filter(words, lambda w: regexp_matches(w, '\p{L}'))) AS lettered,
+    len(list_filter(['the', 'be', 'to', 'of', 'and', 'that', 'have', 'with'],
+      lambda w: list_contains(list_transform(words, lambda v: lower(v)), w))) AS common
+  FROM t WHERE host <> ''
+),
+f AS (
+  SELECT host, text IS NULL OR n < 50 OR n > 100000 OR letters < 3 * n OR letters > 10 * n OR 10 * hashes > n OR 10 * dots > n
+    OR 10 * items > 9 * n_lines OR 10 * broken > 3 * n_lines OR 10 * lettered < 8 * n OR common < 2 AS fails FROM m
+)
+SELECT host, count(*)::BIGINT AS texts, count(*) FILTER (WHERE fails)::BIGINT AS failed,
+  (count(*) FILTER (WHERE fails) + 10 * (SELECT avg(fails::INT) FROM f)) / (count(*) + 10) AS rate
+FROM f GROUP BY host
+"""
+
+SETTLED_PAYMENTS_SQL = f"""WITH {_TRANSACTIONS.replace("transaction_log", "(SELECT seq, key, value, ts FROM payment_log)")},
+ids AS (SELECT DISTINCT seq, txn_id FROM payment_log),
+p AS (
+  SELECT acc.*, row_number() OVER (PARTITION BY coalesce(txn_id, -seq - 1) ORDER BY seq) AS place,
+    count(*) OVER (PARTITION BY coalesce(txn_id, -seq - 1)) - 1 AS resends
+  FROM acc JOIN ids USING (seq)
+)
+SELECT key, count(*)::BIGINT AS count, CAST(sum(amount) AS DECIMAL(28,2)) AS amount, max(instant) AS time, sum(resends)::BIGINT AS resends
+FROM p WHERE place = 1 GROUP BY key
+"""
+
 ACCOUNT_NAME_VARIANTS_SQL = f"""WITH {_TRANSACTIONS}
 SELECT key, count(DISTINCT name)::BIGINT AS names, count(*)::BIGINT AS records
 FROM acc GROUP BY key HAVING count(DISTINCT name) >= 2

@@ -11,11 +11,15 @@ import pytest
 from keyflow.plans import batch, jobs
 from keyflow.plans import duckdb_sql as sql
 
-TABLES = ("transaction_log", "preference_log", "choice_updates", "balance_store_log", "consumer_commits", "task_state_log")
+TABLES = ("transaction_log", "preference_log", "choice_updates", "balance_store_log", "consumer_commits", "task_state_log", "site_texts")
 
 CASES = {
     "account_balances": (batch.account_balances, sql.ACCOUNT_BALANCES_SQL),
     "account_statements": (batch.account_statements, sql.ACCOUNT_STATEMENTS_SQL),
+    "statement_corrections": (batch.statement_corrections, sql.STATEMENT_CORRECTIONS_SQL),
+    "unusual_transactions": (batch.unusual_transactions, sql.UNUSUAL_TRANSACTIONS_SQL),
+    "forget_deleted_users": (jobs.forget_deleted_users, sql.FORGET_DELETED_USERS_SQL),
+    "host_quality": (batch.host_quality, sql.HOST_QUALITY_SQL),
     "store_drift": (batch.store_drift, sql.STORE_DRIFT_SQL),
     "choice_history": (batch.choice_history, sql.CHOICE_HISTORY_SQL),
     "choice_flapping_users": (batch.choice_flapping_users, sql.CHOICE_FLAPPING_USERS_SQL),

@@ -86,3 +86,20 @@ def test_lag_does_not_depend_on_the_order_of_arrival(spark, scratch, commits_fir
         ("app", "log", 3, min(at[9], at[far + 1], at[far + 2])), ("done", "log", 0, None),
         ("gap", "log", 2, min(at[far + 1], at[far + 2])), ("app", "other", 0, None),
     }
+
+
+def test_resent_payments_count_once(spark, scratch):
+    from keyflow.streaming import payments
+
+    parts = [
+        [(1, "a", _txn(10), 7), (2, "a", _txn(10), 7), (3, "b", _txn(5), None), (4, "b", "broken", 8), (5, "a", _txn(10), 9)],
+        [(6, "b", _txn(11), 7), (7, "a", _txn(10), 7), (8, "b", _txn(1), 8), (9, "b", _txn(5), None), (1, "a", _txn(10), 7), (2, "a", _txn(10), 7)],
+    ]
+    for rows in parts:
+        full = [(s, k, v, DAY, t) for s, k, v, t in rows]
+        spark.createDataFrame(full, payments.PAYMENT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        log = spark.readStream.schema(payments.PAYMENT_LOG_SCHEMA).parquet(f"{scratch}/in")
+        S.await_done(payments.start_settlement(log, f"{scratch}/out", f"{scratch}/ck", S.CATCH_UP))
+    got = {(r["key"], r["count"], r["amount"], r["resends"]) for r in payments.read_accounts(spark, f"{scratch}/out").collect()}
+    assert got == {("a", 2, Decimal("20.00"), 3), ("b", 3, Decimal("11.00"), 0)}
+    assert [(r["seq"], r["payment_seq"]) for r in payments.read_contradictions(spark, f"{scratch}/out").collect()] == [(6, 1)]
