@@ -38,7 +38,7 @@ obj AS (
   FROM cand
 ),
 fields AS (
-  SELECT seq, key, value, ts, obj,
+  SELECT seq, key, value, ts, obj0, obj,
     json_keys(obj) AS keys,
     json_type(obj, '$.amount') AS amount_type,
     json_extract_string(obj, '$.amount') AS amount_text,
@@ -60,7 +60,11 @@ typed AS (
 ),
 parsed AS (
   SELECT seq, key, value, ts, name, time_text,
-    CAST(amount_exact AS DECIMAL(28,2)) AS amount,
+    -- JSON numbers are read as doubles, so the digits come from the text.
+    CASE WHEN amount_type = 'VARCHAR' THEN TRY_CAST(amount_text AS DECIMAL(28,2))
+      WHEN amount_exact IS NOT NULL THEN coalesce(
+        TRY_CAST(nullif(regexp_extract(obj0, '"amount"\s*:\s*([-+0-9.eE]+)', 1), '') AS DECIMAL(28,2)), 0)
+    END AS amount,
     timezone('UTC', instant_tz) AS instant,
     CASE
       WHEN value IS NULL THEN 'null_value'
