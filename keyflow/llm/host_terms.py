@@ -8,6 +8,8 @@ ends in ``*`` is distinctive enough to fit inside longer words as well, as
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,9 @@ def general_terms(spark: SparkSession) -> DataFrame:
 
 def listed_hosts(pages: DataFrame, terms: DataFrame) -> DataFrame:
     """``host, category`` for each host among the pages' URLs and each category with a term that fits it."""
-    host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)).alias("host")
-    words = pages.select(host).distinct().select("host", F.explode(F.split("host", r"[^\p{L}]+")).alias("word"))
+    # Hosts are written as the cascade looks them up: only A to Z in lower case.
+    host = F.translate(F.regexp_extract("url", r"://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase).alias("host")
+    words = pages.select(host).distinct().select("host", F.explode(F.split(F.lower("host"), r"[^\p{L}]+")).alias("word"))
     terms = terms.select("category", F.lower("term").alias("term")).filter("term != '' and term != '*'")
     whole = terms.select("category", F.rtrim("term", F.lit("*")).alias("word"))
     inside = terms.filter(F.col("term").endswith("*")).select("category", F.rtrim("term", F.lit("*")).alias("part"))

@@ -143,6 +143,17 @@ NAMES = {
     "zlib-name": ["zlib License", "zlib/libpng License"],
     "unlicense-name": ["Unlicense"],
 }
+# Creative Commons licences by the terms that follow "Attribution".
+_CREATIVE_COMMONS = {
+    "BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
+    "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives",
+}
+NAMES |= {
+    f"cc-{kind.lower()}-name": [
+        f"Creative Commons Attribution{terms} 4.0 International{end}" for end in (" License", " Public License", "")
+    ]
+    for kind, terms in _CREATIVE_COMMONS.items()
+}
 NAMES |= {i.replace("-name", "-later-name"): [f"{n} or {x}" for n in names for x in ("later", "any later version", "at your option any later version")]
           for i, names in NAMES.items() if "gpl" in i}
 
@@ -203,8 +214,15 @@ RULES = [
     ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd"]),
     ("CC0-1.0", ["cc0"]),
     ("All-Rights-Reserved", ["reserved"]),
+    *((f"CC-{kind}-4.0", [f"cc-{kind.lower()}-name"]) for kind in _CREATIVE_COMMONS),
 ]
 
+# Identifiers in file headers; one without "only" or "or later" means "only".
+_TAGS = {f"tag-{licence}": [licence, licence.removesuffix("-only")] for licence, _ in RULES if licence != "All-Rights-Reserved"}
+RULES += [(i.removeprefix("tag-"), [i]) for i in _TAGS]
+_TAG = "SPDX-License-Identifier: "
+_TAG_LINE = r"(SPDX-License-Identifier:[^\n]*)\n"
+
 # Comment signs made of letters; all others vanish with the punctuation.
 _COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|@?rem|@?REM)(?=\s)"
 _SENTENCE_END = r"[.;:!?][^\p{L}\p{N}\s]*\s|\n(?=[^\p{L}\p{N}\n]*(?:\n|\p{Lu}))"
@@ -212,11 +230,22 @@ _MARK = "|"
 # What stands before and after the name in a short form, as lower-case words.
 _OPENING = (
     "(?:(?:this|the) (?:source )?(?:project|software|program|library|package|code|file|work|repository|module|tool) is )?"
-    "(?:licensed|released|distributed|available|made available|provided|published) under (?:the )?(?:terms of (?:the )?)?"
+    "(?:licensed|released|distributed|available|made available|provided|published) under (?:(?:the|an?) )?(?:terms of (?:(?:the|an?) )?)?"
 )
 _CLOSING = "(?: see (?:the )?(?:accompanying )?(?:file )?(?:license|licence|copying)(?: (?:license|licence|copying|md|txt|file|for|more|full|details|information))*)?"
 
 
+# The holder in this sentence can be anyone.
+_ANY_HOLDER = "neither the names? of .{1,200}? nor the names of (?:its|their|any) contributors"
+_THE_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+
+
+def _known_sentences() -> dict[str, str]:
+    """Identifiers by the words of the sentences, without short forms."""
+    tags = {_words(_TAG + name): i for i, names in _TAGS.items() for name in names}
+    return tags | {_words(sentence): i for i, sentence in SENTENCES.items()}
+
+
 def _words(sentence: str) -> str:
     """A known sentence in lower case, with single spaces between its words."""
     return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
@@ -224,7 +253,7 @@ def _words(sentence: str) -> str:
 
 def _notice_pattern() -> str:
     """Any known sentence between two marks; longer ones are tried first."""
-    known = "|".join(sorted(map(_words, SENTENCES.values()), key=len, reverse=True))
+    known = "|".join(sorted(_known_sentences(), key=len, reverse=True)).replace(_THE_HOLDER, _ANY_HOLDER)
     names = "|".join(sorted({_words(n) for names in NAMES.values() for n in names}, key=len, reverse=True))
     anywhere = f"{known}|{_OPENING}(?:{names}){_CLOSING}".replace(" ", "[ |]+")
     return rf"(?:^|\|) ?({anywhere}) ?(?=\||$)"
@@ -232,18 +261,20 @@ def _notice_pattern() -> str:
 
 def marked_words(text: Column) -> Column:
     """Lower-case words with one space for each run of other characters, and marks where sentences may end."""
-    marked = F.regexp_replace(F.regexp_replace(text, _COMMENT_WORD, ""), _SENTENCE_END, _MARK)
+    # An identifier ends with its line, whatever follows.
+    text = F.regexp_replace(F.regexp_replace(text, _TAG_LINE, "$1\n\n"), _COMMENT_WORD, "")
+    marked = F.regexp_replace(text, _SENTENCE_END, _MARK)
     return F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]+", " "))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    known = {_words(n): i for i, names in NAMES.items() for n in names} | {_words(s): i for i, s in SENTENCES.items()}
+    known = {_words(n): i for i, names in NAMES.items() for n in names} | _known_sentences()
     ids, sentences = F.array(*map(F.lit, known.values())), F.array(*map(F.lit, known))
     found = F.regexp_extract_all(marked_words(text), F.lit(_notice_pattern()), F.lit(1))
 
     def identifier(notice: Column) -> Column:
-        words = F.regexp_replace(notice, "[ |]+", " ")
+        words = F.regexp_replace(F.regexp_replace(notice, "[ |]+", " "), _ANY_HOLDER, _THE_HOLDER)
         name = F.regexp_replace(F.regexp_replace(words, f"^{_OPENING}", ""), f"{_CLOSING}$", "")
         place = F.array_position(sentences, words)
         return F.element_at(ids, F.when(place > 0, place).otherwise(F.array_position(sentences, name)).cast("int"))
@@ -251,10 +282,24 @@ def sentence_ids(text: Column) -> Column:
     return F.transform(found, identifier)
 
 
+def _in_order(rule: list[str]) -> str:
+    """The identifiers of a rule in this order, without its first one in between."""
+    return f"(?:(?! {rule[0]} ).)*".join(f" {i} " for i in rule)
+
+
 def recognised(ids: Column) -> Column:
-    """Licences whose rule's identifiers occur in this order."""
+    """Licences whose rule's identifiers occur in this order.
+
+    Sentences that complete a rule do not count for a shorter rule within it.
+    """
     line = F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))
-    found = [F.when(line.rlike(".*".join(f" {i} " for i in rule)), F.lit(name)) for name, rule in RULES]
+    found = []
+    for name, rule in RULES:
+        rest = line
+        for _, longer in RULES:
+            if len(longer) > len(rule) and longer[: len(rule)] == rule:
+                rest = F.regexp_replace(rest, _in_order(longer), " ")
+        found.append(F.when(rest.rlike(_in_order(rule)), F.lit(name)))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*found))))
 
 

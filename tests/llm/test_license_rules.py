@@ -40,7 +40,7 @@ def test_notices(spark):
         1: ["MIT"],
         2: ["MIT"],
         3: ["BSD-2-Clause"],
-        4: ["BSD-2-Clause", "BSD-3-Clause"],
+        4: ["BSD-3-Clause"],
         5: [],
         9: ["All-Rights-Reserved"],
         10: ["Apache-2.0", "CC-BY-NC-4.0"],
@@ -50,7 +50,7 @@ def test_notices(spark):
 
 def test_every_rule_plain_and_commented(spark):
     texts = []
-    notices = lr.SENTENCES | {i: f"This project is licensed under the {names[0]}." for i, names in lr.NAMES.items()}
+    notices = lr.SENTENCES | {i: lr._TAG + names[0] for i, names in lr._TAGS.items()} | {i: f"This project is licensed under the {names[0]}." for i, names in lr.NAMES.items()}
     for licence, rule in lr.RULES:
         lines = ["Copyright 2024 Acme", "", *[line for i in rule for line in textwrap.wrap(notices[i], 60)]]
         for start, sign, end in [("", "", ""), ("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "// ", ""), ("", "dnl ", "")]:
@@ -85,3 +85,27 @@ def test_usual_notices(spark):
 
 def test_empty_table(spark):
     assert lr.licensed_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_any_holder_makes_three_clauses(spark):
+    s = lr.SENTENCES
+    two = f"{s['bsd-grant']}\n\n * {s['bsd-source']}\n * {s['bsd-binary']}\n"
+    holders = ["Google Inc.", "the University of California, Berkeley", "Acme Ltd", "the <organization>", "J. Doe & Sons GmbH", "the copyright holder"]
+    texts = [two + " * " + s["bsd-names"].replace("the copyright holder", h) for h in holders]
+    rows = list(enumerate([*texts, f"{two}\n{texts[0]}"]))
+    got = {r.doc_id: r.licences for r in lr.licensed_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: ["BSD-3-Clause"] for i in range(6)} | {6: ["BSD-2-Clause", "BSD-3-Clause"]}
+
+
+def test_identifiers_and_creative_commons_names(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT\n#include <a.h>": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0\nimport os\n": ["GPL-2.0-only"],
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": ["GPL-3.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+        "SPDX-License-Identifier: MIT-0\nx": None,
+    }
+    rows = list(enumerate(texts))
+    got = {r.doc_id: r.licences for r in lr.licensed_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got.get(i) for i, _ in rows] == list(texts.values())

@@ -85,3 +85,9 @@ def test_page_verdicts_use_the_list_that_is_passed_in(spark, scratch):
     blocked = lambda *terms: {r.host for r in queries.page_verdicts(spark, scratch, *terms).filter("verdict = 'block'").collect()}
     assert blocked() == {"bets.test"}
     assert blocked(spark.createDataFrame([("food", "cheese")], "category string, term string")) == {"cheese.test"}
+
+
+def test_capitals_beyond_ascii_do_not_hide_a_host(spark):
+    pages = spark.createDataFrame([("http://Ä-Casino.test/x",), ("http://plain.test/",)], "url string")
+    listed = host_terms.listed_hosts(pages, host_terms.general_terms(spark))
+    assert [r.host for r in listed.collect()] == [uc.host_and_path("http://Ä-Casino.test/x")[0]]
