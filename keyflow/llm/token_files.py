@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from keyflow.llm.word_arrays import blocks
 from keyflow.sources.sinks import run_folder
 
 # Layout of the files.
@@ -58,8 +60,9 @@ def _byte_symbols() -> dict[int, str]:
 
 
 _BYTE_SYMBOLS = _byte_symbols()
-_SPACE_BEFORE_SPACE = re.compile(r"\s ")
-_BOUNDARY = re.compile(r"(?<=\S)(?= )")
+# First bytes of characters with two and with three bytes that are never white space.
+_LETTER_2 = np.isin(np.arange(256), np.arange(0xC3, 0xE0))
+_LETTER_3 = np.isin(np.arange(256), [0xE0, *range(0xE4, 0xF0)])
 
 
 class Encoder:
@@ -76,31 +79,62 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
-        split = [_pieces(text) for text in texts]
-        missing = {p for pieces in split for p in pieces if p not in self.known}
+        ids, counts = self.encode_column(pa.array(texts, pa.string()))
+        return [part.astype("<u4").tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])] if len(texts) else []
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts in a row, and the number of ids of each text; null texts have none.
+
+        Arrow numbers the pieces of the column, each distinct piece is encoded
+        once, and NumPy gathers the ids.
+        """
+        binary = texts.fill_null("").cast(pa.large_binary())
+        offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset : binary.offset + len(binary) + 1]
+        data = np.frombuffer(binary.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        cuts = np.union1d(_boundaries(data), offsets)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        numbered = pieces.dictionary_encode()
+        known = self._encoded(numbered.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        first = np.cumsum(sizes) - sizes
+        number = numbered.indices.to_numpy(zero_copy_only=False)
+        ends = np.append(0, np.cumsum(sizes[number]))
+        place = np.repeat(first[number] - ends[:-1], sizes[number]) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(known), "<i4")[place], np.diff(ends[np.searchsorted(cuts, offsets)])
+
+    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of distinct pieces; those met before are remembered."""
+        missing = [p for p in pieces if p not in self.known]
         if len(self.known) + len(missing) > _REMEMBERED:
             self.known.clear()
-            missing = {p for pieces in split for p in pieces}
+            missing = pieces
         other = []
         for piece in missing:
-            if plain := _PLAIN_WORD.fullmatch(piece):
+            if plain := _PLAIN_WORD.fullmatch(piece.decode()):
                 word, mark = plain.groups()
                 symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
                 ids = [token.id for token in self.tokenizer.model.tokenize(symbols)]
-                self.known[piece] = np.array(ids, "<u4").tobytes() + self.marks[mark]
+                self.known[piece] = struct.pack(f"<{len(ids)}I", *ids) + self.marks[mark]
             else:
                 other.append(piece)
-        for piece, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+        for piece, found in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        return list(map(self.known.__getitem__, pieces))
 
 
-def _pieces(text: str) -> list[str]:
-    """The text cut before each space that follows another character than white space."""
-    if _SPACE_BEFORE_SPACE.search(text):
-        return _BOUNDARY.split(text)
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+def _boundaries(data: np.ndarray) -> np.ndarray:
+    """Places of spaces that follow another character than white space.
+
+    Characters that could be white space are taken as such, which only makes
+    pieces longer.
+    """
+    space = np.flatnonzero(data == 0x20)
+    space = space[space > 0]
+    before = data[space - 1]
+    letter = (before > 0x20) & (before < 0x7F)
+    letter |= (before >= 0x80) & (_LETTER_2[data[space - 2]] | ((data[space - 2] >= 0x80) & _LETTER_3[data[space - 3]]))
+    return space[letter]
 
 
 @functools.lru_cache(maxsize=2)
@@ -115,21 +149,17 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int)
     ``end_id`` follows the ids of each document. ``tokenizer`` is the path of
     a vocabulary file that every executor can read. Null texts count as empty.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [e + end for e in encoder(tokenizer).encode([t or "" for t in part.column(1).to_pylist()])]
-                counts = np.array([len(i) // 4 for i in ids], np.int64)
-                ends = np.cumsum(counts)
-                tokens = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, ends), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                )
+            for at, texts in blocks(batch.column(1)):
+                ids, counts = encoder(tokenizer).encode_column(texts)
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                ends = np.append(0, np.cumsum(counts + 1))
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(counts), pa.array(start + ends - counts), tokens], names=COLUMNS
+                    [batch.column(0).slice(at, len(texts)), pa.array(counts + 1), pa.array(start + ends[:-1]), tokens], names=COLUMNS
                 )
                 start += int(ends[-1])
 
