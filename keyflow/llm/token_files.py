@@ -92,7 +92,9 @@ class Encoder:
         offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset : binary.offset + len(binary) + 1]
         data = np.frombuffer(binary.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
-        cuts = np.union1d(_boundaries(data), offsets)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[_boundaries(data)] = cut[offsets] = True
+        cuts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         numbered = pieces.dictionary_encode()
         known = self._encoded(numbered.dictionary.to_pylist())
@@ -109,15 +111,20 @@ class Encoder:
         if len(self.known) + len(missing) > _REMEMBERED:
             self.known.clear()
             missing = pieces
-        other = []
+        plain, words, marks, other = [], [], [], []
         for piece in missing:
-            if plain := _PLAIN_WORD.fullmatch(piece.decode()):
-                word, mark = plain.groups()
-                symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-                ids = [token.id for token in self.tokenizer.model.tokenize(symbols)]
-                self.known[piece] = struct.pack(f"<{len(ids)}I", *ids) + self.marks[mark]
+            if found := _PLAIN_WORD.fullmatch(piece.decode()):
+                word, mark = found.groups()
+                plain.append(piece)
+                words.append(word)
+                marks.append(self.marks[mark])
             else:
                 other.append(piece)
+        # All words are spelled in the vocabulary's characters at once; none holds a line feed.
+        symbols = "\n".join(words).encode().decode("latin-1").translate(_BYTE_SYMBOLS).split(_BYTE_SYMBOLS[10])
+        for piece, spelled, mark in zip(plain, symbols, marks):
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+            self.known[piece] = struct.pack(f"<{len(ids)}I", *ids) + mark
         for piece, found in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
         return list(map(self.known.__getitem__, pieces))
