@@ -102,7 +102,8 @@ class Encoder:
         first = np.cumsum(sizes) - sizes
         number = numbered.indices.to_numpy(zero_copy_only=False)
         ends = np.append(0, np.cumsum(sizes[number]))
-        place = np.repeat(first[number] - ends[:-1], sizes[number]) + np.arange(ends[-1])
+        place = np.repeat(first[number] - ends[:-1], sizes[number])
+        place += np.arange(ends[-1])
         return np.frombuffer(b"".join(known), "<i4")[place], np.diff(ends[np.searchsorted(cuts, offsets)])
 
     def _encoded(self, pieces: list[bytes]) -> list[bytes]:
@@ -197,8 +198,9 @@ def checksums(rows: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = batch.column(3)
-            ids, ends = tokens.values.to_numpy(zero_copy_only=False), tokens.offsets.to_numpy()
-            sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends[:-1], ends[1:])]
+            ids = memoryview(tokens.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)).cast("B")
+            ends = (4 * tokens.offsets.to_numpy().astype(np.int64)).tolist()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"]
             )
