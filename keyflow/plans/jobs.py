@@ -21,6 +21,7 @@ from keyflow.operators.running import chunk_width
 from keyflow.plans import batch as reports
 from keyflow.sources import sinks
 from keyflow.functions.payloads import parsed_transactions
+from keyflow.sources.keyed import BUCKETS, write_by_key
 from keyflow.sources.logs import (
     COMMITS_SCHEMA,
     after_position,
@@ -235,6 +236,14 @@ def log_sink(spark: SparkSession, base: str) -> DataFrame:
     return run_log_sink(spark, table_path(base, "preference_log"), sinks.run_folder(spark, "choice_log"))
 
 
+def keyed_choice_counts(spark: SparkSession, base: str, buckets: int = BUCKETS) -> DataFrame:
+    """Users per current colour, counted from an intermediate log that is stored by user."""
+    folder = sinks.run_folder(spark, "keyed_choices")
+    choices = preferences.project_key_value(reports.preference_log(spark, base))
+    log = write_by_key(choices, folder.rsplit("/", 1)[1].replace("-", "_"), folder, buckets)
+    return preferences.colour_counts(log.select("seq", F.col("key").alias("user"), F.col("value").alias("colour")))
+
+
 def snapshot_sink(spark: SparkSession, base: str) -> DataFrame:
     """Write the balance changelog in three batches; returns the newest row per account."""
     return run_snapshot_sink(spark, table_path(base, "transaction_log"), sinks.run_folder(spark, "balance_snapshot"), 3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+from functools import partial
 
 import duckdb
 import pytest
@@ -69,6 +70,7 @@ CASES = {
     "count_wire_export": (jobs.count_wire_export, sql.COUNT_WIRE_EXPORT_SQL),
     "balance_job": (jobs.balance_job, sql.ACCOUNT_BALANCES_SQL),
     "preference_count_job": (jobs.preference_count_job, sql.PREFERENCE_COUNTS_SQL),
+    "keyed_choice_counts": (partial(jobs.keyed_choice_counts, buckets=8), sql.PREFERENCE_COUNTS_SQL),
     "log_sink": (jobs.log_sink, sql.PROJECT_KEY_VALUE_SQL),
     "snapshot_sink": (jobs.snapshot_sink, sql.BALANCE_SNAPSHOT_SQL),
 }

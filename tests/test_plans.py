@@ -47,3 +47,14 @@ def test_lag_reads_logs_from_the_lowest_commit_on(spark, data_root):
     scans = [x for x in _plan(batch.consumer_lag(spark, f"{data_root}/sf0.001")).split("\n") if "FileScan" in x and "ts#" in x]
     logs = [x for x in scans if "committed" not in x]
     assert logs and all("seq" in x and "subquery" in x for x in logs)
+
+
+def test_a_log_stored_by_key_is_grouped_without_a_shuffle(spark, make_log, scratch):
+    from keyflow.operators import tables
+    from keyflow.sources.keyed import write_by_key
+
+    rows = make_log([(i, f"k{i % 9}", f"v{i}") for i in range(90)])
+    log = write_by_key(rows, "log_by_key_" + scratch.rsplit("-", 1)[1].lower(), f"{scratch}/log", 4)
+    newest = tables.compact(log)
+    assert "Exchange" not in newest._jdf.queryExecution().executedPlan().toString()
+    assert {(r["key"], r["seq"]) for r in newest.collect()} == {(f"k{i % 9}", i) for i in range(81, 90)}
