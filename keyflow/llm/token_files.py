@@ -43,6 +43,8 @@ COLUMNS = ["doc_id", "n_tokens", "file_start", "tokens"]
 MAX_SENT_FILES = 100_000
 SCHEMA = "doc_id long, n_tokens long, file_start long, tokens array<int>"
 
+# Text encoded at once; larger blocks are a little faster and take more memory.
+_BLOCK_BYTES = 2 << 20
 # Pieces remembered by a Python worker, about 100 MB.
 _REMEMBERED = 500_000
 
@@ -161,7 +163,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in batches:
-            for at, texts in blocks(batch.column(1)):
+            for at, texts in blocks(batch.column(1), _BLOCK_BYTES):
                 ids, counts = encoder(tokenizer).encode_column(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 ends = np.append(0, np.cumsum(counts + 1))

@@ -56,13 +56,13 @@ class Splitter:
         return Words(self.letters[data], start, end, row, piece)
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of whole texts of about ``BLOCK_BYTES``, each with the number of texts before it."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of whole texts of about ``size`` bytes, each with the number of texts before it."""
     sizes = texts.cast(pa.large_binary())
     ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset : sizes.offset + len(sizes) + 1]
     at = 0
     while at < len(texts):
-        upto = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, "right")) - 1)
+        upto = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
         yield at, texts.slice(at, upto - at)
         at = upto
 
