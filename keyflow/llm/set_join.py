@@ -7,11 +7,13 @@ all pairs:
 1. Documents with equal sets form one class, and one representative stands
    for it. Thousands of copies cost one row each.
 2. Two sets that reach the threshold share one of their first few shingles
-   in any common order. The index holds those prefixes only. Frequent
-   shingles come last in the order, so shared boilerplate rarely enters it.
-3. Pairs from short index lists are counted. Linked sets share a known number
-   of prefix shingles, which depends on their sizes, so most pairs that meet
-   by chance are skipped without looking at the whole sets.
+   in any common order. The index holds those prefixes only, each entry with
+   its place in the set's order. Shingles of rare words come first and those of
+   many documents last, so sets seldom meet by chance or over boilerplate.
+3. Pairs from short index lists are counted. A pair whose places in a list lie
+   too far apart for the overlap is skipped there. Linked sets share a known
+   number of prefix shingles, which depends on their sizes, so most other pairs
+   that meet by chance are skipped without looking at the whole sets.
 4. In a long list, every set is compared with one leading set, and the answers
    of the others follow from that comparison. Sets that link to the leader are
    in one component and need no comparison with each other. Jaccard distance
@@ -41,10 +43,12 @@ from keyflow.sources.sinks import run_folder
 # shingles, so collisions cost time but never change a result.
 BUCKET_BITS = 20
 _SEGMENTS = 16
+# Documents whose hashes are counted at once.
+_COUNTED = 2000
 # Shingles in at least about this many documents are frequent, and index lists
 # with more entries are long.
 FREQUENT = 32
-LONG_LIST = 64
+LONG_LIST = 8
 # Leaders that a long list gets at most.
 MAX_LEADERS = 6
 # Bits per document in the filter that tells tasks whose sets are needed, and its largest size.
@@ -56,41 +60,65 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def frequency_levels(documents: DataFrame, size: int) -> np.ndarray:
-    """A level from 0 (rare) upwards for each bucket of shingles, by frequency in all documents.
+class Frequencies:
+    """What orders shingles: how often they, and their words, occur in all documents.
 
-    Each task sends one byte per bucket.
+    Both tables have a fixed size. Shingles in many documents get a level from
+    1 upwards. Among the others, those of rare words are the rarest.
     """
+
+    def __init__(self, shingles: np.ndarray, words: np.ndarray) -> None:
+        # What other shingles of the bucket add, with three standard deviations of chance.
+        usual = float(np.median(shingles))
+        excess = (shingles - (usual + 3 * usual**0.5)) / FREQUENT
+        self.levels = np.ceil(np.log2(np.maximum(excess, 0.5)) + 1).astype(np.uint8)
+        # Eighths of a power of two, so that sums of a few words stay small integers.
+        self.words = np.round(8 * np.log2(words + 1.0)).astype(np.uint16)
+
+    def ordered(self, text: str | None, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingles of a text in ascending order, the place of each from rare to frequent, and their levels."""
+        words = word_hashes(text)
+        hashes, first = np.unique(sequence_hashes(words, size), return_index=True)
+        if not len(hashes):
+            return hashes, first, first
+        common = np.cumsum(np.append(0, self.words[_bucket(words)].astype(np.int64)))
+        size = min(size, len(words))
+        level = self.levels[_bucket(hashes)]
+        expected = common[first + size] - common[first]
+        return hashes, np.argsort((level.astype(np.int64) << 32) + expected, kind="stable"), level
+
+
+def frequencies(documents: DataFrame, size: int) -> Frequencies:
+    """Count the shingles and words of all documents in buckets; each task sends four bytes per bucket at most."""
     buckets = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(buckets, np.int64)
+        total = np.zeros((2, buckets), np.int64)
         for batch in batches:
-            hashes = [sequence_hashes(word_hashes(t), size) for t in batch.column(0).to_pylist()]
-            if hashes:
-                total += np.bincount(_bucket(np.concatenate(hashes)), minlength=buckets)
-        parts = np.split(np.minimum(total, 255).astype(np.uint8), _SEGMENTS)
+            for at in range(0, batch.num_rows, _COUNTED):
+                words = [word_hashes(t) for t in batch.column(0).slice(at, _COUNTED).to_pylist()]
+                for row, hashes in enumerate([[sequence_hashes(w, size) for w in words], words]):
+                    total[row] += np.bincount(_bucket(np.concatenate(hashes)), minlength=buckets)
+        parts = np.split(np.minimum(total, 0xFFFFFFFF).astype(np.uint32).reshape(-1), _SEGMENTS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(_SEGMENTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
             names=["segment", "counts"],
         )
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(buckets // _SEGMENTS, np.uint32)
+        total = np.zeros(2 * buckets // _SEGMENTS, np.uint64)
         for batch in batches:
             for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.uint8)
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
+        total = np.minimum(total, 0xFFFFFFFF).astype(np.uint32)
         yield pa.RecordBatch.from_arrays(
             [pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["segment", "counts"]
         )
 
     schema = "segment int, counts binary"
     rows = documents.select("text").mapInArrow(count, schema).groupBy("segment").applyInArrow(add, schema).collect()
-    counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows)] or [np.zeros(buckets)])
-    # What other shingles of the bucket add, with three standard deviations of chance.
-    usual = float(np.median(counts))
-    excess = (counts - (usual + 3 * usual**0.5)) / FREQUENT
-    return np.ceil(np.log2(np.maximum(excess, 0.5)) + 1).astype(np.uint8)
+    counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows)] or [np.zeros(2 * buckets)])
+    return Frequencies(counts[:buckets], counts[buckets:])
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -98,22 +126,20 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _summaries(size: int, percent: int, levels: np.ndarray):
+def _summaries(size: int, percent: int, known: Frequencies):
     """Set size, a 128-bit signature, the index prefix and how ordinary the set is."""
 
     def prepare():
         def compute(texts: pa.Array) -> list:
             sizes, first, second, prefixes, common = [], [], [], [], []
             for text in texts.to_pylist():
-                hashes = shingle_set(text, size)
+                hashes, order, level = known.ordered(text, size)
                 n = len(hashes)
                 sizes.append(n)
                 first.append(int(np.bitwise_xor.reduce(mix(hashes + np.uint64(1))).view(np.int64)) if n else 0)
                 second.append(int(mix(hashes).sum(dtype=np.uint64).view(np.int64)) if n else 0)
-                level = levels[_bucket(hashes)]
                 keep = prefix_length(n, percent) if n else 0
-                order = np.argsort(level, kind="stable")[:keep]
-                prefixes.append(hashes[order].view(np.int64))
+                prefixes.append(hashes[order[:keep]].view(np.int64))
                 common.append(float(level.sum()) / n if n else 0.0)
             return [sizes, first, second, prefixes, common]
 
@@ -173,12 +199,12 @@ def linked_documents(
     """
     folder = run_folder(spark, "set-join")
     documents = documents.select("doc_id", "text")
-    levels = frequency_levels(documents, size)
+    known = frequencies(documents, size)
     append_columns(
         documents,
         ["text"],
         "n_shingles long, sig_a long, sig_b long, prefix array<long>, common double",
-        _summaries(size, percent, levels),
+        _summaries(size, percent, known),
     ).drop("text").write.parquet(f"{folder}/summaries")
     summaries = spark.read.parquet(f"{folder}/summaries")
 
@@ -189,7 +215,7 @@ def linked_documents(
         F.min("doc_id").alias("id"), F.first("common").alias("common"), F.first("prefix").alias("prefix")
     ).write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    entries = classes.select("id", F.col("n_shingles").alias("n"), "common", F.explode("prefix").alias("shingle"))
+    entries = classes.select("id", F.col("n_shingles").alias("n"), "common", F.posexplode("prefix").alias("place", "shingle"))
     lists = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("entries")).filter("entries > 1")
     entries.join(lists, "shingle").withColumn("long", F.col("entries") > LONG_LIST).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
@@ -210,13 +236,20 @@ def linked_documents(
         prefix_shared = overlap + 1 - F.ceil(F.greatest("n_a", "n_b") * percent / F.lit(100))
         return counted.filter(F.col("times") + F.least("other_a", "other_b") >= prefix_shared).select("a", "b")
 
-    def similar_size(one: str, two: str):
-        return F.least(one, two) * 100 >= F.greatest(one, two) * percent
+    def within_reach(x: str, y: str):
+        """Whether two sets that meet in a list can link, by their sizes and their places in it.
+
+        Of the shingles before its place, a set may have only so many that the other lacks.
+        """
+        n, other = F.col(f"{x}.n"), F.col(f"{y}.n")
+        overlap = F.ceil((n + other) * percent / F.lit(100 + percent))
+        ahead = F.col(f"{x}.place") - F.col(f"{y}.place")
+        return (F.least(n, other) * 100 >= F.greatest(n, other) * percent) & (ahead <= n - overlap) & (-ahead <= other - overlap)
 
     def listed_pairs(x: DataFrame, y: DataFrame, condition) -> DataFrame:
         """Pairs ``a, b`` with ``a > b`` from two tables of list entries."""
         x, y = x.alias("x"), y.alias("y")
-        on = (F.col("x.shingle") == F.col("y.shingle")) & similar_size("x.n", "y.n") & condition
+        on = (F.col("x.shingle") == F.col("y.shingle")) & within_reach("x", "y") & condition
         return x.join(y, on).select(
             F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"), F.lit(1).alias("times")
         )
@@ -225,7 +258,7 @@ def linked_documents(
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    short, long = index.filter("not long").select("shingle", "id", "n"), index.filter("long").drop("entries", "long")
+    short, long = index.filter("not long").select("shingle", "id", "n", "place"), index.filter("long").drop("entries", "long")
     pairs = written(candidates(listed_pairs(short, short, F.col("x.id") > F.col("y.id")), "in_long"), "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(long.select("id")).distinct()
     sets = written(_whole_sets(documents, written(members, "members"), size), "sets")
@@ -247,7 +280,7 @@ def linked_documents(
         led = written(led.join(answers, ["id", "leader"]), f"led-{turn}")
         links = links.union(led.filter("linked").select("id", "leader").distinct())
         turns.append(led)
-        long = led.filter("not linked").select("shingle", "id", "n", "common")
+        long = led.filter("not linked").select("shingle", "id", "n", "place", "common")
         if long.groupBy("shingle").count().filter(F.col("count") > LONG_LIST).isEmpty():
             break
     if turns:
