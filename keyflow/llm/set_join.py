@@ -48,7 +48,7 @@ _COUNTED = 2000
 # Shingles in at least about this many documents are frequent, and index lists
 # with more entries are long.
 FREQUENT = 32
-LONG_LIST = 8
+LONG_LIST = 64
 # Leaders that a long list gets at most.
 MAX_LEADERS = 6
 # Bits per document in the filter that tells tasks whose sets are needed, and its largest size.
