@@ -6,14 +6,15 @@ explodes substrings of bounded length, joins them to the piece table, groups
 the edges by word and folds each group into the best-scoring path (Viterbi)
 with a higher-order aggregate.
 
-Each word is solved once, however often it occurs. Documents are first turned
-into numbers that refer to a list of words per group of documents. Only these
-lists are joined to the solved words, and then meet their documents again.
+Documents are handled in groups of bounded size. In each group, every distinct
+word is solved once. Words are first cut between characters that no piece
+contains side by side, since every path has a border there. That leaves fewer
+and shorter words, and the same best paths.
 
 Text is encoded as SentencePiece does without normalisation: a space becomes
 ``▁``, one more ``▁`` starts the text, and a character without a piece becomes
 the pieces of its UTF-8 bytes. Decoding gives back the text exactly, save that
-a literal ``▁`` becomes a space. Words longer than ``LONGEST_WORD`` characters,
+a literal ``▁`` becomes a space. Parts of words longer than ``LONGEST_WORD`` characters,
 such as text without spaces, are searched whole from start to end instead, with
 the same costs and the same choice between equal paths.
 """
@@ -21,23 +22,26 @@ the same costs and the same choice between equal paths.
 from __future__ import annotations
 
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.word_arrays import blocks
 from keyflow.sources.sinks import run_folder
 
 SPACE = "▁"
 # Longer words do not fit the lattice's numbers.
 LONGEST_WORD = 200
-# Characters of text that share a list of words.
-GROUP_CHARACTERS = 24 << 20
+# Bytes of text that share a list of words; a longer text has a list of its own.
+GROUP_BYTES = 16 << 20
+# Pieces of at least so many characters are looked for only where their first characters stand.
+PREFIX = 3
 # The piece table is sent to every task; larger ones are refused.
 MAX_PIECES = 1_000_000
 # A character without a piece costs this much more than the worst piece.
@@ -46,8 +50,6 @@ UNKNOWN_PENALTY = 10.0
 # Costs are negative scores in whole units of 1/65536.
 COST_UNITS = 1 << 16
 
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-
 
 @dataclass(frozen=True)
 class Pieces:
@@ -82,18 +84,6 @@ def load_pieces(path: str) -> Pieces:
     )
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a text, each with the ``▁`` in front of it; no piece reaches over their borders."""
-    if not text:
-        return []
-    return _WORD.findall(SPACE + text.replace(" ", SPACE))
-
-
-def _word_key(word: str) -> list:
-    """Two hashes, 96 bits in all, that stand for a word where its text is not needed."""
-    return [F.xxhash64(word).alias("key"), F.hash(word).alias("check")]
-
-
 def _costs(pieces: Pieces) -> tuple[dict[str, tuple[int, int]], int]:
     """Cost and id of each piece, and the cost of a character without a piece."""
     worst = min((s for _, s in pieces.scored.values()), default=0.0) - UNKNOWN_PENALTY
@@ -102,10 +92,10 @@ def _costs(pieces: Pieces) -> tuple[dict[str, tuple[int, int]], int]:
 
 
 def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``key, check, path``: the piece ids of the best path through each distinct word.
+    """``group, number, path``: the piece ids of the best path through each ``word``.
 
     A character without a piece is given as its negative code point. Words are
-    known by their ``_word_key``.
+    known by their group and their number in it.
     """
     fits = F.length("word") <= LONGEST_WORD
     return _lattice_paths(words.filter(fits), pieces).union(_long_paths(words.filter(~fits), pieces))
@@ -139,10 +129,9 @@ def _long_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in batches:
             starts = starts or {p[:n] for p in costs for n in range(1, len(p))}
             paths = [search(w, starts) for w in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(paths, pa.list_(pa.int32()))], names=["key", "check", "path"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(paths, pa.list_(pa.int32()))], names=["group", "number", "path"])
 
-    distinct = words.select(*_word_key("word"), "word").repartition("key").distinct()
-    return distinct.mapInArrow(run, "key long, check int, path array<int>")
+    return words.select("group", "number", "word").mapInArrow(run, "group long, number int, path array<int>")
 
 
 def _lattice_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -152,19 +141,25 @@ def _lattice_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
     so that lattices stay small in memory.
     """
     costs, worst = _costs(pieces)
-    table = words.sparkSession.createDataFrame([(p, (c << 22) + i) for p, (c, i) in costs.items()], "piece string, weight long")
-    longest = max(map(len, pieces.scored), default=1)
-    # Spread by key first: each word's edges then already lie together for the grouping.
-    distinct = words.select(*_word_key("word"), "word").repartition("key").distinct()
-    ends = distinct.select("*", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
-    spans = ends.select("*", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
-    start = F.col("end") - F.col("size") + 1
-    spans = spans.select("key", "check", "end", start.alias("start"), "size", F.col("word").substr(start, F.col("size")).alias("piece"))
+    spark = words.sparkSession
+    table = spark.createDataFrame([(p, (c << 22) + i) for p, (c, i) in costs.items()], "piece string, weight long")
+    sizes: dict[str, set[int]] = {}
+    for piece in costs:
+        if len(piece) >= PREFIX:
+            sizes.setdefault(piece[:PREFIX], set()).add(len(piece))
+    begun = spark.createDataFrame([(p, sorted(n)) for p, n in sizes.items()], "prefix string, sizes array<int>")
+    starts = words.select("group", "number", "word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
+    starts = starts.withColumn("prefix", F.col("word").substr(F.col("start"), F.lit(PREFIX))).join(F.broadcast(begun), "prefix", "left")
+    short = F.array(*[F.lit(n) for n in range(1, PREFIX)])
+    spans = starts.select("group", "number", "word", "start", F.explode(F.concat(short, F.coalesce("sizes", F.array().cast("array<int>")))).alias("size"))
+    end = F.col("start") + F.col("size") - 1
+    spans = spans.filter(end <= F.length("word"))
+    spans = spans.select("group", "number", end.alias("end"), "start", "size", F.col("word").substr(F.col("start"), F.col("size")).alias("piece"))
     edges = spans.join(F.broadcast(table), "piece", "left").filter("weight is not null or size = 1")
     unknown = F.lit((worst << 22) + (1 << 21)) + F.ascii("piece")
     place = F.shiftleft(F.col("end").cast("long"), 52) + F.shiftleft(F.col("start").cast("long"), 44)
     edge = place + F.coalesce("weight", unknown)
-    lattice = edges.select("key", "check", edge.alias("edge")).groupBy("key", "check")
+    lattice = edges.select("group", "number", edge.alias("edge")).groupBy("group", "number")
     lattice = lattice.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     def step(best, e):
@@ -183,39 +178,81 @@ def _lattice_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
 
     origin = F.array(F.struct(F.lit(0).cast("long").alias("cost"), F.array().cast("array<int>").alias("path")))
     path = F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["path"])
-    return lattice.select("key", "check", path.alias("path"))
+    return lattice.select("group", "number", path.alias("path"))
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as numbers into a list of words; the list follows its documents as a row of its own."""
-    known: dict[str, int] = {}
-    group, size = uuid.uuid4().int >> 65, 0
-    lists = pa.list_(pa.int32()), pa.list_(pa.string())
-    names = ["group", "doc_id", "numbers", "words"]
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^31, compressed; equal bytes of neighbours are put side by side first."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
-    def word_list() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([group]), pa.array([None], pa.int64()), pa.array([None], lists[0]), pa.array([list(known)], lists[1])], names=names
-        )
 
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            numbers = []
-            for text in part.column(1).to_pylist():
-                words = words_of(text)
-                numbers.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
-                size += len(text or "")
-            groups = pa.array(np.full(part.num_rows, group))
-            yield pa.RecordBatch.from_arrays(
-                [groups, part.column(0), pa.array(numbers, lists[0]), pa.nulls(part.num_rows, lists[1])], names=names
-            )
-            if size >= GROUP_CHARACTERS:
-                yield word_list()
-                known.clear()
-                group, size = uuid.uuid4().int >> 65, 0
-    if size or known:
-        yield word_list()
+def _chosen(values: np.ndarray, bounds: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists ``picks`` of a column of lists, in a row, and their bounds."""
+    sizes = np.diff(bounds)[picks]
+    ends = np.append(0, np.cumsum(sizes))
+    return values[np.repeat(bounds[picks] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row, each with the spaces in front of it, and where each text's words begin.
+
+    One more space starts each text that is not empty. No piece reaches over
+    the border of a word.
+    """
+    texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), SPACE, " ")
+    space, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    texts = pc.if_else(pc.equal(texts, none), texts, pc.binary_join_element_wise(space, texts, none))
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    is_space = data == ord(" ")
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _parts(words: pa.Array, neighbours: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words cut between characters that are no ``neighbours`` in any piece, and where each word's parts begin."""
+    text = "".join(words.to_pylist()).replace(" ", SPACE)
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    first = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False)))
+    cut = np.ones(len(codes) + 1, bool)
+    if len(neighbours):
+        pairs = (codes[:-1] << 21) + codes[1:]
+        cut[1:-1] = neighbours[np.minimum(np.searchsorted(neighbours, pairs), len(neighbours) - 1)] != pairs
+    cut[first] = True
+    cuts = np.flatnonzero(cut)
+    places = cuts.tolist()
+    parts = pa.array([text[a:b] for a, b in zip(places, places[1:])], pa.string())
+    return parts.dictionary_encode(), np.searchsorted(cuts, first)
+
+
+def _group(ids: list[pa.Array], texts: list[pa.Array], neighbours: np.ndarray) -> pa.RecordBatch:
+    """One row for a group of documents: numbers of their words, of the words' parts, and the distinct parts."""
+    words, documents = _spaced_words(pa.concat_arrays(texts))
+    parts, bounds = _parts(words.dictionary, neighbours)
+    row = {
+        "group": uuid.uuid4().int >> 65,
+        "doc_ids": pa.concat_arrays(ids).to_pylist(),
+        "documents": np.diff(documents),
+        "words": _packed(words.indices.to_numpy(zero_copy_only=False)),
+        "sizes": np.diff(bounds),
+        "parts": _packed(parts.indices.to_numpy(zero_copy_only=False)),
+        "listed": parts.dictionary,
+    }
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), _GROUP_TYPES)], names=list(row))
+
+
+_GROUP_SCHEMA = "group long, doc_ids array<long>, documents array<int>, words binary, sizes array<int>, parts binary, listed array<string>"
+_GROUP_TYPES = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())]
 
 
 def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFrame:
@@ -224,13 +261,27 @@ def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFra
     Repeated rows are encoded as often as they occur.
     """
     folder = run_folder(spark, "pieces")
-    schema = "group long, doc_id long, numbers array<int>, words array<string>"
-    documents.select("doc_id", "text").mapInArrow(_number_words, schema).write.parquet(f"{folder}/numbered")
-    listed = spark.read.parquet(f"{folder}/numbered").filter("words is not null")
-    listed = listed.select("group", F.posexplode("words").alias("number", "word"))
-    keyed = listed.select("group", "number", *_word_key("word"))
-    solved = keyed.join(best_paths(listed.select("word"), pieces), ["key", "check"]).select("group", "number", "path")
-    rows = spark.read.parquet(f"{folder}/numbered").filter("words is null").select("group", "doc_id", "numbers")
+    pairs = {(ord(a) << 21) + ord(b) for p in pieces.scored for a, b in zip(p, p[1:])}
+    neighbours = np.array(sorted(pairs), np.int64)
+    limit = GROUP_BYTES
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, size = [], [], 0
+        for batch in batches:
+            for at, part in blocks(batch.column(1), limit):
+                ids.append(batch.column(0).slice(at, len(part)))
+                texts.append(part)
+                size += part.nbytes
+                if size >= limit:
+                    yield _group(ids, texts, neighbours)
+                    ids, texts, size = [], [], 0
+        if ids:
+            yield _group(ids, texts, neighbours)
+
+    documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, _GROUP_SCHEMA).write.parquet(f"{folder}/numbered")
+    # A group's words are dealt together, so neither their edges nor their paths are shuffled.
+    listed = spark.read.parquet(f"{folder}/numbered").select("group", "listed").repartition("group")
+    solved = best_paths(listed.select("group", F.posexplode("listed").alias("number", "word")), pieces)
     byte_ids = pieces.bytes
 
     def spell(path: np.ndarray) -> list[int]:
@@ -240,30 +291,25 @@ def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFra
             out += [i] if i >= 0 else [byte_ids[b] for b in chr(-i).encode("utf-8", "surrogatepass")]
         return out
 
-    def meet(docs: pa.Table, paths: pa.Table) -> pa.Table:
-        """Put the paths of a group's words in place of their numbers."""
+    def meet(groups: pa.Table, paths: pa.Table) -> pa.Table:
+        """Put the paths of a group's parts in place of their numbers, first in words, then in documents."""
+        group = {name: groups.column(name)[0] for name in groups.column_names}
         order = paths.sort_by("number").column("path").combine_chunks()
-        ids, bounds = order.values.to_numpy(zero_copy_only=False), order.offsets.to_numpy()
+        ids, bounds = order.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(pc.list_value_length(order).to_numpy(zero_copy_only=False)))
         if (ids < 0).any():
             spelled = [spell(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             ids = np.array([i for s in spelled for i in s], np.int32)
             bounds = np.append(0, np.cumsum([len(s) for s in spelled]))
-        starts, lengths = bounds[:-1].astype(np.int64), np.diff(bounds)
-        tokens = []
-        for numbers in docs.column("numbers"):
-            words = numbers.values.to_numpy()
-            sizes = lengths[words]
-            tokens.append(ids[np.repeat(starts[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())])
-        return pa.table(
-            {
-                "doc_id": docs.column("doc_id"),
-                "n_tokens": pa.array([len(t) for t in tokens], pa.int64()),
-                "tokens": pa.array(tokens, pa.list_(pa.int32())),
-            }
-        )
+        for numbers, sizes in (("parts", "sizes"), ("words", "documents")):
+            ends = np.append(0, np.cumsum(group[sizes].values.to_numpy()))
+            ids, places = _chosen(ids, bounds.astype(np.int64), _unpacked(group[numbers].as_py(), int(ends[-1])))
+            bounds = places[ends]
+        tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.table({"doc_id": group["doc_ids"].values, "n_tokens": pa.array(np.diff(bounds), pa.int64()), "tokens": tokens})
 
     return (
-        rows.groupBy("group")
+        spark.read.parquet(f"{folder}/numbered").drop("listed")
+        .groupBy("group")
         .cogroup(solved.groupBy("group"))
         .applyInArrow(meet, "doc_id long, n_tokens long, tokens array<int>")
     )

@@ -30,7 +30,7 @@ def plain_score(word, pieces):
 def test_paths_have_the_best_score(spark, pieces):
     rng = random.Random(3)
     words = {"▁" + "".join(rng.choices("etaonirshdlu.,é日\n🙂", k=rng.randrange(1, 14))) for _ in range(300)} | {"▁", "▁▁▁x"}
-    table = spark.createDataFrame([(w,) for w in sorted(words)], "word string")
+    table = spark.createDataFrame([(0, i, w) for i, w in enumerate(sorted(words))], "group long, number int, word string")
     got = pl.best_paths(table, pieces).collect()
     worst = min(s for _, s in pieces.scored.values()) - pl.UNKNOWN_PENALTY
     scores = {i: s for i, s in pieces.scored.values()}
@@ -57,14 +57,15 @@ def test_long_words_are_solved_whole(spark, pieces):
 
 def test_both_searches_agree(spark, pieces, monkeypatch):
     rng = random.Random(4)
-    words = spark.createDataFrame([("".join(rng.choices("▁etaonirsh\n日", k=rng.randrange(1, 30))),) for _ in range(300)], "word string")
+    rows = [(i % 3, i, "".join(rng.choices("▁etaonirsh\n日", k=rng.randrange(1, 30)))) for i in range(300)]
+    words = spark.createDataFrame(rows, "group long, number int, word string")
     lattice = sorted(map(tuple, pl.best_paths(words, pieces).collect()))
     monkeypatch.setattr(pl, "LONGEST_WORD", 0)
     assert sorted(map(tuple, pl.best_paths(words, pieces).collect())) == lattice
 
 
 def test_round_trip(spark, pieces, monkeypatch):
-    monkeypatch.setattr(pl, "GROUP_CHARACTERS", 500)
+    monkeypatch.setattr(pl, "GROUP_BYTES", 500)
     rng = random.Random(9)
     parts = ["the", "worder", " ", "  ", "\n", "É", "🙂", "\t", "x" * 450, "日本", "0", "..."]
     rows = [(i, " ".join(rng.choices(parts, k=rng.randrange(25))), "x") for i in range(120)]
