@@ -39,7 +39,10 @@ SPACE = "▁"
 # Longer words do not fit the lattice's numbers.
 LONGEST_WORD = 200
 # Bytes of text that share a list of words; a longer text has a list of its own.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
+# Buckets for each group of this size, so that few groups meet in one task, and the most that Spark allows.
+SPREAD = 4
+MOST_BUCKETS = 100_000
 # Pieces of at least so many characters are looked for only where their first characters stand.
 PREFIX = 3
 # The piece table is sent to every task; larger ones are refused.
@@ -91,54 +94,42 @@ def _costs(pieces: Pieces) -> tuple[dict[str, tuple[int, int]], int]:
     return {p: (cost(s), i) for p, (i, s) in pieces.scored.items()}, cost(worst)
 
 
-def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``group, number, path``: the piece ids of the best path through each ``word``.
+def long_path(word: str, costs: dict[str, tuple[int, int]], unknown: int, starts: set[str]) -> list[int]:
+    """The best path through one word, found in one pass over its characters.
 
-    A character without a piece is given as its negative code point. Words are
-    known by their group and their number in it.
+    ``starts`` are the proper beginnings of pieces.
     """
-    fits = F.length("word") <= LONGEST_WORD
-    return _lattice_paths(words.filter(fits), pieces).union(_long_paths(words.filter(~fits), pieces))
+    size = len(word)
+    best, before, piece_ids = [0] + [None] * size, [0] * (size + 1), [0] * (size + 1)
+    for start in range(size):
+        end = start + 1
+        while end <= size:
+            piece = word[start:end]
+            edge = costs.get(piece) or ((unknown, -ord(piece)) if end == start + 1 else None)
+            if edge and (best[end] is None or best[start] + edge[0] < best[end]):
+                best[end], before[end], piece_ids[end] = best[start] + edge[0], start, edge[1]
+            if piece not in starts:
+                break
+            end += 1
+    path, end = [], size
+    while end:
+        path.append(piece_ids[end])
+        end = before[end]
+    return path[::-1]
+
+
+def beginnings(pieces: Pieces) -> set[str]:
+    """The proper beginnings of all pieces."""
+    return {p[:n] for p in pieces.scored for n in range(1, len(p))}
 
 
-def _long_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Best paths of long words, each found in one pass over its characters."""
-    costs, unknown = _costs(pieces)
-
-    def search(word: str, starts: set[str]) -> list[int]:
-        size = len(word)
-        best, before, piece_ids = [0] + [None] * size, [0] * (size + 1), [0] * (size + 1)
-        for start in range(size):
-            end = start + 1
-            while end <= size:
-                piece = word[start:end]
-                edge = costs.get(piece) or ((unknown, -ord(piece)) if end == start + 1 else None)
-                if edge and (best[end] is None or best[start] + edge[0] < best[end]):
-                    best[end], before[end], piece_ids[end] = best[start] + edge[0], start, edge[1]
-                if piece not in starts:
-                    break
-                end += 1
-        path, end = [], size
-        while end:
-            path.append(piece_ids[end])
-            end = before[end]
-        return path[::-1]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts: set[str] = set()
-        for batch in batches:
-            starts = starts or {p[:n] for p in costs for n in range(1, len(p))}
-            paths = [search(w, starts) for w in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(paths, pa.list_(pa.int32()))], names=["group", "number", "path"])
-
-    return words.select("group", "number", "word").mapInArrow(run, "group long, number int, path array<int>")
-
-
-def _lattice_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Best paths of words of up to ``LONGEST_WORD`` characters.
+def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """``group, number, path``: the piece ids of the best path through each ``word``.
 
-    An edge is one number, made of its end, its start, its cost and its piece,
-    so that lattices stay small in memory.
+    A character without a piece is given as its negative code point. Words are
+    known by their group and their number in it, and have ``LONGEST_WORD``
+    characters at most. An edge is one number, made of its end, its start, its
+    cost and its piece, so that lattices stay small in memory.
     """
     costs, worst = _costs(pieces)
     spark = words.sparkSession
@@ -236,23 +227,32 @@ def _parts(words: pa.Array, neighbours: np.ndarray) -> tuple[pa.DictionaryArray,
 
 
 def _group(ids: list[pa.Array], texts: list[pa.Array], neighbours: np.ndarray) -> pa.RecordBatch:
-    """One row for a group of documents: numbers of their words, of the words' parts, and the distinct parts."""
+    """One row for a group of documents: numbers of their words, of the words' parts, and the distinct parts.
+
+    Parts that are too long for a lattice are null in ``listed`` and stand in ``long``.
+    """
     words, documents = _spaced_words(pa.concat_arrays(texts))
     parts, bounds = _parts(words.dictionary, neighbours)
+    is_long = pc.greater(pc.utf8_length(parts.dictionary), LONGEST_WORD)
     row = {
         "group": uuid.uuid4().int >> 65,
         "doc_ids": pa.concat_arrays(ids).to_pylist(),
         "documents": np.diff(documents),
         "words": _packed(words.indices.to_numpy(zero_copy_only=False)),
-        "sizes": np.diff(bounds),
+        "sizes": _packed(np.diff(bounds)),
         "parts": _packed(parts.indices.to_numpy(zero_copy_only=False)),
-        "listed": parts.dictionary,
+        "long": parts.dictionary.filter(is_long),
+        "listed": pc.if_else(is_long, pa.scalar(None, pa.string()), parts.dictionary),
     }
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), _GROUP_TYPES)], names=list(row))
 
 
-_GROUP_SCHEMA = "group long, doc_ids array<long>, documents array<int>, words binary, sizes array<int>, parts binary, listed array<string>"
-_GROUP_TYPES = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())]
+_GROUP_SCHEMA = (
+    "group long, doc_ids array<long>, documents array<int>, words binary, sizes binary, parts binary, long array<string>, listed array<string>"
+)
+_GROUP_TYPES = [
+    pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.string())
+]
 
 
 def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFrame:
@@ -260,7 +260,6 @@ def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFra
 
     Repeated rows are encoded as often as they occur.
     """
-    folder = run_folder(spark, "pieces")
     pairs = {(ord(a) << 21) + ord(b) for p in pieces.scored for a, b in zip(p, p[1:])}
     neighbours = np.array(sorted(pairs), np.int64)
     limit = GROUP_BYTES
@@ -278,10 +277,16 @@ def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFra
         if ids:
             yield _group(ids, texts, neighbours)
 
-    documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, _GROUP_SCHEMA).write.parquet(f"{folder}/numbered")
-    # A group's words are dealt together, so neither their edges nor their paths are shuffled.
-    listed = spark.read.parquet(f"{folder}/numbered").select("group", "listed").repartition("group")
-    solved = best_paths(listed.select("group", F.posexplode("listed").alias("number", "word")), pieces)
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(SPREAD * (total // GROUP_BYTES + 1), MOST_BUCKETS)
+    # Stored in buckets by group, neither documents nor words, edges and paths are shuffled.
+    table = f"numbered_{uuid.uuid4().hex}"
+    numbered = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, _GROUP_SCHEMA)
+    placed = numbered.write.bucketBy(buckets, "group").option("path", f"{run_folder(spark, 'pieces')}/numbered")
+    placed.mode("errorifexists").saveAsTable(table)
+    listed = spark.table(table).select(F.col("group").alias("group"), F.posexplode("listed").alias("number", "word"))
+    solved = best_paths(listed.filter("word is not null"), pieces)
+    costs, unknown = _costs(pieces)
     byte_ids = pieces.bytes
 
     def spell(path: np.ndarray) -> list[int]:
@@ -294,21 +299,31 @@ def encode(spark: SparkSession, documents: DataFrame, pieces: Pieces) -> DataFra
     def meet(groups: pa.Table, paths: pa.Table) -> pa.Table:
         """Put the paths of a group's parts in place of their numbers, first in words, then in documents."""
         group = {name: groups.column(name)[0] for name in groups.column_names}
+        paths = paths.select(["number", "path"])
+        if words := group["long"].as_py():
+            starts = beginnings(pieces)
+            missing = np.setdiff1d(np.arange(len(paths) + len(words)), paths.column("number").to_numpy())
+            found = [missing, [long_path(w, costs, unknown, starts) for w in words]]
+            paths = pa.concat_tables([paths, pa.table([pa.array(v, f.type) for v, f in zip(found, paths.schema)], schema=paths.schema)])
         order = paths.sort_by("number").column("path").combine_chunks()
-        ids, bounds = order.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(pc.list_value_length(order).to_numpy(zero_copy_only=False)))
+        ids = order.flatten().to_numpy(zero_copy_only=False)
+        bounds = np.append(0, np.cumsum(pc.list_value_length(order).to_numpy(zero_copy_only=False)))
         if (ids < 0).any():
             spelled = [spell(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             ids = np.array([i for s in spelled for i in s], np.int32)
             bounds = np.append(0, np.cumsum([len(s) for s in spelled]))
-        for numbers, sizes in (("parts", "sizes"), ("words", "documents")):
-            ends = np.append(0, np.cumsum(group[sizes].values.to_numpy()))
-            ids, places = _chosen(ids, bounds.astype(np.int64), _unpacked(group[numbers].as_py(), int(ends[-1])))
-            bounds = places[ends]
+        in_documents = group["documents"].values.to_numpy()
+        words = _unpacked(group["words"].as_py(), int(in_documents.sum()))
+        in_words = _unpacked(group["sizes"].as_py(), int(words.max(initial=-1)) + 1)
+        parts = _unpacked(group["parts"].as_py(), int(in_words.sum()))
+        for numbers, sizes in ((parts, in_words), (words, in_documents)):
+            ids, places = _chosen(ids, bounds.astype(np.int64), numbers)
+            bounds = places[np.append(0, np.cumsum(sizes))]
         tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
         return pa.table({"doc_id": group["doc_ids"].values, "n_tokens": pa.array(np.diff(bounds), pa.int64()), "tokens": tokens})
 
     return (
-        spark.read.parquet(f"{folder}/numbered").drop("listed")
+        spark.table(table).drop("listed")
         .groupBy("group")
         .cogroup(solved.groupBy("group"))
         .applyInArrow(meet, "doc_id long, n_tokens long, tokens array<int>")

@@ -55,13 +55,33 @@ def test_long_words_are_solved_whole(spark, pieces):
         assert got == pytest.approx(plain_score("▁" + texts[r.doc_id], pieces), abs=0.02)
 
 
-def test_both_searches_agree(spark, pieces, monkeypatch):
+def test_both_searches_agree(spark, pieces):
     rng = random.Random(4)
     rows = [(i % 3, i, "".join(rng.choices("▁etaonirsh\n日", k=rng.randrange(1, 30)))) for i in range(300)]
     words = spark.createDataFrame(rows, "group long, number int, word string")
-    lattice = sorted(map(tuple, pl.best_paths(words, pieces).collect()))
-    monkeypatch.setattr(pl, "LONGEST_WORD", 0)
-    assert sorted(map(tuple, pl.best_paths(words, pieces).collect())) == lattice
+    costs, unknown = pl._costs(pieces)
+    starts = pl.beginnings(pieces)
+    assert {r.number: r.path for r in pl.best_paths(words, pieces).collect()} == {
+        i: pl.long_path(word, costs, unknown, starts) for _, i, word in rows
+    }
+
+
+def test_words_are_cut_only_where_no_piece_reaches(spark, pieces):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("etaonirsh.,$(\n1é日", k=rng.randrange(1, 60))) for _ in range(200)]
+    costs, unknown = pl._costs(pieces)
+    starts = pl.beginnings(pieces)
+    encoded = pl.encode(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces)
+    for r in encoded.collect():
+        whole = pl.long_path("▁" + texts[r.doc_id], costs, unknown, starts)
+        spelled = [[i] if i >= 0 else [pieces.bytes[b] for b in chr(-i).encode()] for i in whole]
+        assert r.tokens == sum(spelled, [])
+
+
+def test_paths_are_found_without_a_shuffle(spark, pieces):
+    rows = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = pl.encode(spark, rows, pieces)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
 
 
 def test_round_trip(spark, pieces, monkeypatch):
