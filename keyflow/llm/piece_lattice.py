@@ -39,7 +39,7 @@ SPACE = "▁"
 # Longer words do not fit the lattice's numbers.
 LONGEST_WORD = 200
 # Bytes of text that share a list of words; a longer text has a list of its own.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 6 << 20
 # Buckets for each group of this size, so that few groups meet in one task, and the most that Spark allows.
 SPREAD = 4
 MOST_BUCKETS = 100_000
@@ -128,12 +128,13 @@ def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
 
     A character without a piece is given as its negative code point. Words are
     known by their group and their number in it, and have ``LONGEST_WORD``
-    characters at most. An edge is one number, made of its end, its start, its
-    cost and its piece, so that lattices stay small in memory.
+    characters at most. An edge is one number, made of its end, its cost, its
+    start and its piece. Without the end, it is what the fold keeps for each
+    position of a word: the least cost of reaching it, and the last edge on the way.
     """
     costs, worst = _costs(pieces)
     spark = words.sparkSession
-    table = spark.createDataFrame([(p, (c << 22) + i) for p, (c, i) in costs.items()], "piece string, weight long")
+    table = spark.createDataFrame([(p, (c << 30) + i) for p, (c, i) in costs.items()], "piece string, weight long")
     sizes: dict[str, set[int]] = {}
     for piece in costs:
         if len(piece) >= PREFIX:
@@ -147,28 +148,41 @@ def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
     spans = spans.filter(end <= F.length("word"))
     spans = spans.select("group", "number", end.alias("end"), "start", "size", F.col("word").substr(F.col("start"), F.col("size")).alias("piece"))
     edges = spans.join(F.broadcast(table), "piece", "left").filter("weight is not null or size = 1")
-    unknown = F.lit((worst << 22) + (1 << 21)) + F.ascii("piece")
-    place = F.shiftleft(F.col("end").cast("long"), 52) + F.shiftleft(F.col("start").cast("long"), 44)
+    unknown = F.lit((worst << 30) + (1 << 21)) + F.ascii("piece")
+    # Of the edges with the same end, long pieces come first. They mostly win, and then nothing is replaced.
+    order = F.shiftleft(F.col("end").cast("long"), 3) + F.greatest(F.lit(8) - F.col("size"), F.lit(0))
+    place = F.shiftleft(order, 52) + F.shiftleft(F.col("start").cast("long"), 22)
     edge = place + F.coalesce("weight", unknown)
     lattice = edges.select("group", "number", edge.alias("edge")).groupBy("group", "number")
     lattice = lattice.agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
+    def start_of(e):
+        return F.shiftright(e, 22).bitwiseAND(255).cast("int")
+
     def step(best, e):
-        """``best`` has the cheapest path to each position so far; edges come in order of their ends."""
-        end = F.shiftright(e, 52).cast("int")
-        before = F.element_at(best, F.shiftright(e, 44).bitwiseAND(255).cast("int"))
-        total = before["cost"] + F.shiftright(e, 22).bitwiseAND((1 << 22) - 1)
-        code = e.bitwiseAND((1 << 22) - 1).cast("int")
-        piece = F.when(code >= 1 << 21, F.lit(1 << 21) - code).otherwise(code)
-        path = F.array(F.struct(total.alias("cost"), F.concat(before["path"], F.array(piece)).alias("path")))
+        """``best`` has the cheapest way to each position so far; edges come in order of their ends."""
+        way = F.element_at(best, start_of(e)).bitwiseAND(-1 << 30) + e.bitwiseAND((1 << 52) - 1)
+        end = F.shiftright(e, 55).cast("int")
         return (
-            F.when(F.size(best) == end, F.concat(best, path))
-            .when(total < F.element_at(best, -1)["cost"], F.concat(F.slice(best, F.lit(1), end), path))
+            F.when(F.size(best) == end, F.concat(best, F.array(way)))
+            .when(way < F.element_at(best, -1), F.concat(F.slice(best, F.lit(1), end), F.array(way)))
             .otherwise(best)
         )
 
-    origin = F.array(F.struct(F.lit(0).cast("long").alias("cost"), F.array().cast("array<int>").alias("path")))
-    path = F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["path"])
+    def back(walk, way):
+        """Follow the last edges from the end of the word; ``at`` counts down to the position to take next."""
+        code = way.bitwiseAND((1 << 22) - 1).cast("int")
+        piece = F.when(code >= 1 << 21, F.lit(1 << 21) - code).otherwise(code)
+        place = walk["place"] - 1
+        taken = F.struct(place.alias("place"), start_of(way).alias("at"), F.concat(F.array(piece), walk["path"]).alias("path"))
+        return F.when(walk["at"] == walk["place"], taken).otherwise(walk.withField("place", place))
+
+    best = F.aggregate("edges", F.array(F.lit(0).cast("long")), step)
+    lattice = lattice.select("group", "number", best.alias("best"))
+    size = F.size("best")
+    walk = F.struct(size.alias("place"), size.alias("at"), F.array().cast("array<int>").alias("path"))
+    ways = F.reverse(F.slice("best", F.lit(2), size))
+    path = F.aggregate(ways, walk, back, lambda walk: walk["path"])
     return lattice.select("group", "number", path.alias("path"))
 
 
