@@ -8,7 +8,8 @@ documents set aside from training turns the model's outputs into calibrated
 probabilities.
 
 Inverse document frequencies come from every training document. The weights
-are fitted on a bounded sample (``fit_rows``), spread over the languages.
+are fitted on a bounded sample (``fit_rows``), spread over the languages. Every
+language is learned, from ``LANGUAGE_ROWS`` documents or all that it has.
 Prediction reads whole texts and nothing else.
 
 A text that is null or has no letter gets the language ``und`` and the score
@@ -31,10 +32,9 @@ from keyflow.llm.rows import append_columns
 # Longest character n-gram and the number of buckets (as a power of two).
 LONGEST = 3
 BITS = 13
-# Documents on which the weights are fitted, at most (in expectation).
+# Documents on which the weights are fitted (in expectation), and the least for each language.
 FIT_ROWS = 3000
-# Languages that can be learned; the most frequent ones are.
-MAX_LANGUAGES = 500
+LANGUAGE_ROWS = 6
 
 UNKNOWN = "und"
 
@@ -98,13 +98,13 @@ def fit_temperature(logits: np.ndarray, y: np.ndarray) -> float:
 def train(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     """Train on a table with ``doc_id, text, lang``; rows with a null language are ignored."""
     labelled = labelled.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     if not sizes:
         return Model([], np.zeros(1 << BITS, np.float32), np.zeros((1 << BITS, 0), np.float32), 1.0)
     idf = inverse_frequencies(labelled.select("text"), features)
     # Each language gets an equal part of the sample; a fixed hash picks the rows.
     draw = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30)) / float(1 << 30)
-    shares = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, fit_rows / len(sizes) / n)])
+    shares = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, max(fit_rows / len(sizes), LANGUAGE_ROWS) / n)])
     schema = "lang string, buckets array<int>, counts array<float>"
 
     def featurise(batches):

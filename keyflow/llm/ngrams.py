@@ -1,7 +1,7 @@
 """Hashed character n-grams of whole texts, counted with NumPy.
 
-Texts of any length are handled in blocks, so memory stays bounded by the
-text itself.
+N-grams are counted in blocks of their first characters, so a text needs little
+memory beyond its characters, and none is lost between blocks.
 """
 
 from __future__ import annotations
@@ -45,15 +45,15 @@ def gram_counts(
 ) -> np.ndarray:
     """Counts of the text's n-grams of 1 to ``longest`` characters in ``2 ** bits`` buckets."""
     counts = np.zeros(1 << bits, np.float32)
-    text = text or ""
+    text = characters(text or "")
+    text = text if fold is None or not len(text) else fold(text)
     for at in range(0, len(text), BLOCK):
-        codes = characters(text[at : at + BLOCK])
-        codes = codes if fold is None else fold(codes)
+        codes = text[at : at + BLOCK + longest - 1]
         gram, buckets = np.zeros(len(codes), np.uint32), []
         for order in range(min(longest, len(codes))):
             gram = (gram[:-1] if order else gram) * _MULTIPLIERS[0] + codes[order:] * _MULTIPLIERS[order]
             gram ^= gram >> np.uint32(15)
-            buckets.append((gram * _MULTIPLIERS[-1]) >> np.uint32(32 - bits))
+            buckets.append((gram[:BLOCK] * _MULTIPLIERS[-1]) >> np.uint32(32 - bits))
         if buckets:
             counts += np.bincount(np.concatenate(buckets).astype(np.int64), minlength=1 << bits)
     return counts

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from keyflow.llm import language_id, quality_rules, quality_votes
+import numpy as np
+
+from keyflow.llm import language_id, ngrams, quality_rules, quality_votes
 
 
 def test_measures():
@@ -25,3 +27,20 @@ def test_models_tell_generated_texts_apart(spark):
     assert found == {900: "und", 901: "und", 902: "und", 1: "ab", 2: "vw"}
     scores = {r.doc_id: r.score for r in quality_votes.score(odd, quality_votes.train(docs, docs)).collect()}
     assert scores[1] > 0.9 > 0.1 > scores[2] and all(0 <= s <= 1 for s in scores.values())
+
+
+def test_ngrams_between_blocks_are_counted(monkeypatch):
+    text = "Some words, and -- others; " * 9
+    whole = [ngrams.gram_counts(text, 3, 13, fold) for fold in (None, ngrams.letters_only)]
+    assert whole[0].sum() == 3 * len(text) - 3
+    for size in (1, 2, 7, 50):
+        monkeypatch.setattr(ngrams, "BLOCK", size)
+        for fold, counts in zip((None, ngrams.letters_only), whole):
+            assert np.array_equal(ngrams.gram_counts(text, 3, 13, fold), counts)
+    assert not ngrams.gram_counts("", 3, 13, ngrams.letters_only).any()
+
+
+def test_every_language_is_learned(spark):
+    rows = [(i, chr(0x4E00 + i) * 9, f"l{i:03}") for i in range(520)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == [lang for _, _, lang in rows]
