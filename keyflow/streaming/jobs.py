@@ -478,13 +478,13 @@ def start_float_fold(
 ) -> StreamingQuery:
     """Keep the 32-bit float balance fold; touched accounts written per batch."""
     accepted = _accepted(read_log_stream(spark, source, max_files)).select(
-        "seq", "key", "amount_f32", F.unix_micros("instant").alias("time_us")
+        "seq", "key", F.col("amount_f32").alias("amount"), F.col("instant").alias("time")
     )
-    folded = _once_per_key(accepted).groupBy("key").applyInPandasWithState(
-        state.float_fold, state.FLOAT_OUTPUT, state.FLOAT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    rows = folded.select("key", "seq", "count", "amount", F.timestamp_micros("time_us").alias("time"))
-    return _to_batches(rows, out, checkpoint, "append", trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored.float_totals(batch, f"{checkpoint}/stores", FLOAT_BALANCE_SCHEMA, out, batch_id)
+
+    return _start_batches(accepted, write, checkpoint, trigger)
 
 
 # Compacted choice topic streams

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.sources.logs import COMMITS_SCHEMA, LOG_SCHEMA
+from keyflow.sources import sinks
 from keyflow.streaming import jobs as S
 from keyflow.streaming import lag
 from keyflow.streaming.seen import RANGE, drop_replays
@@ -103,3 +106,29 @@ def test_resent_payments_count_once(spark, scratch):
     got = {(r["key"], r["count"], r["amount"], r["resends"]) for r in payments.read_accounts(spark, f"{scratch}/out").collect()}
     assert got == {("a", 2, Decimal("20.00"), 3), ("b", 3, Decimal("11.00"), 0)}
     assert [(r["seq"], r["payment_seq"]) for r in payments.read_contradictions(spark, f"{scratch}/out").collect()] == [(6, 1)]
+
+
+def _in_parts(spark, scratch, start, parts):
+    """Feed the parts one after another to a query, which must keep no state entry for each record."""
+    for rows in parts:
+        _feed(spark, f"{scratch}/in", rows)
+        query = start(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+        S.await_done(query)
+        assert not query.lastProgress["stateOperators"]
+
+
+TRANSACTIONS = [
+    [(1, "a", _txn(0.1, 5)), (2, "b", _txn(7, 2)), (3, "a", _txn(0.2, 3))],
+    [(4, "a", _txn(16777216, 4)), (5, "a", _txn(1, 9)), (3, "a", _txn(0.2, 3)), (5, "a", _txn(1, 9))],
+    [(1, "a", _txn(0.1, 5)), (6, "c", _txn(-3, 1))],
+]
+
+
+def test_float_fold_goes_on_from_stored_totals(spark, scratch):
+    _in_parts(spark, scratch, S.start_float_fold, TRANSACTIONS)
+    total = np.float32(0)
+    for amount in (0.1, 0.2, 16777216, 1):
+        total = total + np.float32(amount)
+    day = lambda n: datetime.datetime(2024, 1, n)
+    got = {tuple(r) for r in S.read_float_balances(spark, f"{scratch}/out").collect()}
+    assert got == {("a", 5, 4, float(total), day(9)), ("b", 2, 1, 7.0, day(2)), ("c", 6, 1, -3.0, day(1))}
