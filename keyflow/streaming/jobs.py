@@ -454,23 +454,12 @@ def read_saved_balances(spark: SparkSession, checkpoint: str, batch_id: int | No
 
 def start_balance_changelog(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Emit an account's balance after every accepted transaction."""
-    accepted = _accepted(read_log_stream(spark, source, max_files)).select(
-        "seq",
-        "key",
-        (F.col("amount") * 100).cast("long").alias("cents"),
-        F.unix_micros("instant").alias("time_us"),
-    )
-    steps = _once_per_key(accepted).groupBy("key").applyInPandasWithState(
-        state.balance_steps, state.BALANCE_OUTPUT, state.BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    changelog = steps.select(
-        "seq",
-        "key",
-        "count",
-        (F.col("cents").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("amount"),
-        F.timestamp_micros("time_us").alias("time"),
-    )
-    return _append(changelog, out, checkpoint, trigger)
+    accepted = _accepted(read_log_stream(spark, source, max_files)).select("seq", "key", "amount", F.col("instant").alias("time"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored.balance_steps(batch, f"{checkpoint}/stores", BALANCE_SCHEMA, out, batch_id)
+
+    return _start_batches(accepted, write, checkpoint, trigger)
 
 
 def start_float_fold(
@@ -521,8 +510,9 @@ def start_choice_counts(spark: SparkSession, source: str | DataFrame, out: str,
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Rows a file-sink query committed; uncommitted files are ignored."""
-    return spark.read.parquet(path)
+    """The rows of an append-only log; what a query did not finish is ignored."""
+    batches = sinks.finished_batches(spark, path)
+    return spark.read.parquet(*batches.values()).drop("batch_id") if batches else spark.read.parquet(path)
 
 
 def read_count_changelog(spark: SparkSession, out: str) -> DataFrame:

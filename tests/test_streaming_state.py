@@ -132,3 +132,23 @@ def test_float_fold_goes_on_from_stored_totals(spark, scratch):
     day = lambda n: datetime.datetime(2024, 1, n)
     got = {tuple(r) for r in S.read_float_balances(spark, f"{scratch}/out").collect()}
     assert got == {("a", 5, 4, float(total), day(9)), ("b", 2, 1, 7.0, day(2)), ("c", 6, 1, -3.0, day(1))}
+
+
+def test_balance_changelog_goes_on_from_stored_balances(spark, scratch):
+    _in_parts(spark, scratch, S.start_balance_changelog, TRANSACTIONS)
+    rows = S.read_appended(spark, f"{scratch}/out").select("seq", "key", "count", "amount", F.dayofmonth("time")).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (1, "a", 1, Decimal("0.10"), 5), (2, "b", 1, Decimal("7.00"), 2), (3, "a", 2, Decimal("0.30"), 5),
+        (4, "a", 3, Decimal("16777216.30"), 5), (5, "a", 4, Decimal("16777217.30"), 9), (6, "c", 1, Decimal("-3.00"), 1),
+    ]
+
+
+CHOICES = [
+    [(1, "a", "red"), (2, "b", None), (3, "a", None), (4, "a", "red")],
+    [(5, "a", None), (6, "b", "blue"), (4, "a", "red")],
+    [(7, "a", "green"), (8, "b", "blue"), (1, "a", "red")],
+]
+STEPS = [
+    (1, "a", "red", 1), (3, "a", "red", -1), (4, "a", "red", 1), (5, "a", "red", -1), (6, "b", "blue", 1),
+    (7, "a", "green", 1), (8, "b", "blue", -1), (8, "b", "blue", 1),
+]
