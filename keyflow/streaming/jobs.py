@@ -19,9 +19,13 @@ Every query keeps its state and progress in its own checkpoint (one per
 application), which is kept on restart, so a stopped or crashed query
 resumes from its last committed batch. Two kinds of sink are used:
 
-* append-only logs (rejects, choice logs, deltas, per-record changelogs)
-  use Spark's file sink, whose metadata log makes each batch visible exactly
-  once, to batch readers and to a second streaming stage alike;
+* append-only logs of single records (rejects, choice logs) use Spark's file
+  sink, whose metadata log makes each batch visible exactly once, to batch
+  readers and to a second streaming stage alike;
+* logs of every step of a key (deltas, per-record changelogs) are batch
+  folders, written by one batch job per micro-batch
+  (``keyflow.streaming.stored``), and a second stage follows the numbers of
+  finished batches;
 * changing tables (counts, balances, the choice table) write each batch's
   updated rows through ``foreachBatch`` into the idempotent batch-folder
   sink, and are read as the newest row per key. Counts keep their state in
@@ -40,14 +44,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import lines, wire
 from keyflow.functions.payloads import parsed_transactions
 from keyflow.operators.running import chunk_width, running_aggregates
 from keyflow.sources import sinks
 from keyflow.sources.logs import LOG_SCHEMA, after_position
-from keyflow.streaming import state, stored
+from keyflow.streaming import stored
 from keyflow.streaming.seen import drop_replays
 
 BatchHook = Callable[[int], None]
@@ -155,16 +158,13 @@ def _start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], check
     return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _once_per_key(stream: DataFrame) -> DataFrame:
-    """Drop replays by key and position, since partitions of a topic share positions but no keys."""
-    return stream.dropDuplicates(["key", "seq"])
+def _start_deltas(pairs: DataFrame, out: str, checkpoint: str, trigger: Mapping[str, object]) -> StreamingQuery:
+    """Append ``seq, key, group, delta`` for ``seq, key, value``; no record may be missing."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored.regroup_steps(batch, f"{checkpoint}/stores", out, batch_id)
 
-def _regrouped(pairs: DataFrame) -> DataFrame:
-    """``seq, key, group, delta`` from ``seq, key, value`` via per-key state; no record may be missing."""
-    return _once_per_key(pairs).groupBy("key").applyInPandasWithState(
-        state.regroup, state.REGROUP_OUTPUT, state.REGROUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return _start_batches(pairs, write, checkpoint, trigger)
 
 
 def _choice_pairs(stream: DataFrame) -> DataFrame:
@@ -270,14 +270,13 @@ def start_strict_counts(
 
 def start_preference_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append each accepted choice's leave and enter deltas to a deltas log."""
-    deltas = _regrouped(_choice_pairs(read_log_stream(spark, source, max_files)))
-    return _append(deltas, out, checkpoint, trigger)
+    return _start_deltas(_choice_pairs(read_log_stream(spark, source, max_files)), out, checkpoint, trigger)
 
 
 def start_choice_log_deltas(spark: SparkSession, choice_log: str, out: str, checkpoint: str, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Second stage: read the choice log as a stream and append its deltas."""
     pairs = spark.readStream.schema(CHOICE_LOG_SCHEMA).parquet(choice_log)
-    return _append(_regrouped(pairs), out, checkpoint, trigger)
+    return _start_deltas(pairs, out, checkpoint, trigger)
 
 
 def start_count_changelog(
@@ -292,14 +291,17 @@ def start_count_changelog(
     a newest-per-group table next to the changelog. A batch run again after a
     failure starts from the same previous counts and rewrites the same rows.
     """
-    deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(deltas_log)
     changelog_root, totals_root = f"{out}/changelog", f"{out}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        arrived = [sinks.finished_batch(session, deltas_log, r["number"]) for r in batch.collect()]
+        if not arrived:
+            return
+        deltas = session.read.schema(DELTA_SCHEMA).parquet(*arrived)
         if fold_every and batch_id and batch_id % fold_every == 0:
             sinks.fold_snapshot(session, totals_root, COUNT_ROW_SCHEMA, ["colour"], ["seq", "delta"], upto=batch_id - 1)
-        rows = batch.select("seq", "delta", F.col("group").alias("colour")).distinct()
+        rows = deltas.select("seq", "delta", F.col("group").alias("colour")).distinct()
         prior = sinks.read_snapshot(
             session, totals_root, COUNT_ROW_SCHEMA, ["colour"], ["seq", "delta"], before=batch_id
         ).select("colour", F.col("count").alias("base"))
@@ -312,13 +314,7 @@ def start_count_changelog(
         newest = session.read.parquet(written).drop("batch_id")
         sinks.write_batch(sinks.newest_per_key(newest, ["colour"], ["seq", "delta"]), totals_root, batch_id)
 
-    return (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return _start_batches(sinks.appended_batches(spark, deltas_log), write, checkpoint, trigger)
 
 
 # Transaction streams
@@ -498,7 +494,7 @@ def start_choice_table(spark: SparkSession, source: str | DataFrame, out: str, c
 
 def start_choice_deltas(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:
     """Append the leave and enter deltas of the changing choice table."""
-    return _append(_regrouped(_keyed(read_log_stream(spark, source, max_files))), out, checkpoint, trigger)
+    return _start_deltas(_keyed(read_log_stream(spark, source, max_files)), out, checkpoint, trigger)
 
 
 def start_choice_counts(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, max_files: int = MAX_FILES, trigger: Mapping[str, object] = CATCH_UP) -> StreamingQuery:

@@ -152,3 +152,8 @@ STEPS = [
     (1, "a", "red", 1), (3, "a", "red", -1), (4, "a", "red", 1), (5, "a", "red", -1), (6, "b", "blue", 1),
     (7, "a", "green", 1), (8, "b", "blue", -1), (8, "b", "blue", 1),
 ]
+
+
+def test_choice_deltas_go_on_from_stored_values(spark, scratch):
+    _in_parts(spark, scratch, S.start_choice_deltas, CHOICES)
+    assert sorted(tuple(r) for r in S.read_appended(spark, f"{scratch}/out").select("seq", "key", "group", "delta").collect()) == STEPS
