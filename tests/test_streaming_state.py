@@ -157,3 +157,13 @@ STEPS = [
 def test_choice_deltas_go_on_from_stored_values(spark, scratch):
     _in_parts(spark, scratch, S.start_choice_deltas, CHOICES)
     assert sorted(tuple(r) for r in S.read_appended(spark, f"{scratch}/out").select("seq", "key", "group", "delta").collect()) == STEPS
+
+
+def test_count_changelog_takes_a_batch_once_although_it_is_written_again(spark, scratch):
+    _in_parts(spark, scratch, S.start_choice_deltas, CHOICES[:1])
+    for _ in range(2):
+        S.await_done(S.start_count_changelog(spark, f"{scratch}/out", f"{scratch}/counts", f"{scratch}/cck"))
+        rows = S.read_appended(spark, f"{scratch}/out").drop("batch_id")
+        sinks.append_batch(rows.localCheckpoint(), f"{scratch}/out", 0)
+    got = sorted(tuple(r) for r in S.read_count_changelog(spark, f"{scratch}/counts").collect())
+    assert got == [(1, 1, "red", 1), (3, -1, "red", 0), (4, 1, "red", 1)]
