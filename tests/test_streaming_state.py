@@ -159,6 +159,14 @@ def test_choice_deltas_go_on_from_stored_values(spark, scratch):
     assert sorted(tuple(r) for r in S.read_appended(spark, f"{scratch}/out").select("seq", "key", "group", "delta").collect()) == STEPS
 
 
+def test_second_stage_regroups_the_choice_log(spark, scratch):
+    spark.createDataFrame([r for part in CHOICES for r in part], S.CHOICE_LOG_SCHEMA).write.parquet(f"{scratch}/choices")
+    query = S.start_choice_log_deltas(spark, f"{scratch}/choices", f"{scratch}/out", f"{scratch}/ck")
+    S.await_done(query)
+    assert not query.lastProgress["stateOperators"]
+    assert sorted(tuple(r) for r in S.read_appended(spark, f"{scratch}/out").select("seq", "key", "group", "delta").collect()) == STEPS
+
+
 def test_count_changelog_takes_a_batch_once_although_it_is_written_again(spark, scratch):
     _in_parts(spark, scratch, S.start_choice_deltas, CHOICES[:1])
     for _ in range(2):
