@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from keyflow.llm.set_join import linked_documents
+from keyflow.llm.set_join import linked_documents, part_keys
 
 
 def brute_force(rows, size=3, percent=90):
@@ -81,3 +82,15 @@ def test_long_lists_with_near_copies_of_one_text(spark, monkeypatch):
     rows += [(100 + i, " ".join(base[: 60 + i])) for i in range(15)]
     got = linked_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows)
+
+
+def test_index_keeps_linked_sets_together_and_others_apart():
+    """All shingles are frequent here, so any two sets share many of them."""
+    rng = np.random.default_rng(5)
+    frequent = rng.integers(1, 1 << 63, 2000, dtype=np.uint64)
+    sets = [np.sort(rng.choice(frequent, rng.integers(100, 400), replace=False)) for _ in range(100)]
+    seen = [set(part_keys(s, 90)[0].tolist()) for s in sets]
+    assert sum(bool(a & b) for i, a in enumerate(seen) for b in seen[:i]) < 10
+    for whole, keys in zip(sets, seen):
+        smaller = np.sort(rng.choice(whole, -(-len(whole) * 9 // 10), replace=False))
+        assert keys & set(part_keys(smaller, 90)[0].tolist())
