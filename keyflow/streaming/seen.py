@@ -3,6 +3,9 @@
 Positions are cut into ranges. Each range has a bit map of the positions seen
 so far, compressed, so a full range takes a few dozen bytes and one with gaps
 little more than a byte a record. Records may arrive in any order and after any time.
+
+A state function costs much for each row it takes. So the records of a range
+that stand together are packed into one row first, and unpacked afterwards.
 """
 
 from __future__ import annotations
@@ -12,28 +15,63 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-# Positions in a range; a bit map of 8 KB before compression.
-RANGE = 1 << 16
+# Positions in a range; a bit map of 64 KB before compression.
+RANGE = 1 << 19
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the records of a batch that are in the same range."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ranges = batch.column("seq").to_numpy(zero_copy_only=False) // RANGE
+        order = np.argsort(ranges, kind="stable")
+        found, starts = np.unique(ranges[order], return_index=True)
+        packs = [_packed(batch.take(pa.array(part))) for part in np.split(order, starts[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packs, pa.binary())], names=["range", "records"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for data in batch.column(0):
+            yield _unpacked(data.as_py())
 
 
 def new_positions(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the rows of one range whose ``seq`` was never seen, and mark them."""
+    """Emit the records of one range whose ``seq`` was never seen, and mark them."""
     bits = np.zeros(RANGE, bool)
     if state.exists:
         bits = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8)).astype(bool)
+    changed = False
     for pdf in pdfs:
-        pdf = pdf.drop_duplicates("seq")
-        place = pdf["seq"].to_numpy(np.int64) % RANGE
-        new = ~bits[place]
-        bits[place] = True
-        if new.any():
-            yield pdf[new].drop(columns="_range")
-    state.update((zlib.compress(np.packbits(bits).tobytes(), 6),))
+        kept = []
+        for data in pdf["records"]:
+            rows = _unpacked(data)
+            places, first = np.unique(rows.column("seq").to_numpy(zero_copy_only=False) % RANGE, return_index=True)
+            new = ~bits[places]
+            bits[places] = True
+            if new.any():
+                kept.append(_packed(rows.take(pa.array(np.sort(first[new])))))
+        if kept:
+            changed = True
+            yield pd.DataFrame({"records": kept})
+    if changed:
+        state.update((zlib.compress(np.packbits(bits).tobytes(), 1),))
 
 
 def drop_replays(stream: DataFrame) -> DataFrame:
@@ -41,16 +79,8 @@ def drop_replays(stream: DataFrame) -> DataFrame:
 
     Project to the columns you need first: every column passes through Python.
     """
-    fields = [f for f in stream.schema.fields if f.name != "seq"]
-    times = {f.name for f in fields if isinstance(f.dataType, T.TimestampType)}
-    # Other values travel as text, which keeps nulls, long numbers and far dates as they are.
-    sent = [(F.unix_micros(f.name) if f.name in times else F.col(f.name)).cast("string").alias(f.name) for f in fields]
-    rows = stream.select("seq", *sent, F.floor(F.col("seq") / RANGE).alias("_range"))
-    kept = rows.groupBy("_range").applyInPandasWithState(
-        new_positions, ", ".join(["seq long", *(f"`{f.name}` string" for f in fields)]), "seen binary", "append", GroupStateTimeout.NoTimeout
+    packs = stream.mapInArrow(_pack, "range long, records binary")
+    kept = packs.groupBy("range").applyInPandasWithState(
+        new_positions, "records binary", "seen binary", "append", GroupStateTimeout.NoTimeout
     )
-    back = [
-        (F.timestamp_micros(F.col(f.name).cast("long")) if f.name in times else F.col(f.name).cast(f.dataType)).alias(f.name)
-        for f in fields
-    ]
-    return kept.select("seq", *back).select(*stream.columns)
+    return kept.mapInArrow(_unpack, stream.schema)

@@ -6,6 +6,7 @@ import datetime
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from keyflow.sources.logs import COMMITS_SCHEMA, LOG_SCHEMA
 from keyflow.sources import sinks
 from keyflow.streaming import jobs as S
 from keyflow.streaming import lag
-from keyflow.streaming.seen import RANGE, drop_replays
+from keyflow.streaming.seen import RANGE, _pack, _unpack, drop_replays
 
 DAY = datetime.datetime(2026, 3, 1)
 
@@ -41,6 +42,22 @@ def test_seen_positions_take_one_state_row_per_range(spark, scratch):
     assert spark.read.format("statestore").load(ck).count() == 2
 
 
+def test_positions_with_gaps_share_few_state_rows(spark, scratch):
+    rows = [(i, "k", "v") for i in range(0, 1_000_000, 1000)]
+    _feed(spark, f"{scratch}/in", rows + rows[:9])
+    S.await_done(S.start_transaction_rejects(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"))
+    assert sorted(r.seq for r in S.read_appended(spark, f"{scratch}/out").collect()) == [s for s, _, _ in rows]
+    assert spark.read.format("statestore").load(f"{scratch}/ck").count() == 2
+
+
+def test_records_of_a_range_are_packed_into_one_row():
+    rows = pa.record_batch({"seq": [5, RANGE + 1, 6, 5], "value": ["a", "b", None, "a"]})
+    packs = list(_pack(iter([rows])))
+    assert [p.column("range").to_pylist() for p in packs] == [[0, 1]]
+    back = [r for b in _unpack(iter([packs[0].select(["records"])])) for r in b.to_pylist()]
+    assert [(r["seq"], r["value"]) for r in back] == [(5, "a"), (6, None), (5, "a"), (RANGE + 1, "b")]
+
+
 def test_a_stream_starts_from_a_saved_store_once(spark, scratch):
     landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     schema = "key string, count long, amount decimal(28,2), time timestamp"
