@@ -76,6 +76,7 @@ def running_aggregates(
     aggs: Mapping[str, tuple[str, str]],
     inclusive: bool = True,
     seq: str = "seq",
+    stored: bool = False,
 ) -> DataFrame:
     """Add running aggregates per ``by`` in ``order`` (which starts with ``seq``).
 
@@ -83,11 +84,13 @@ def running_aggregates(
     of ``sum``, ``count``, ``max``, ``min``. With ``inclusive`` the current
     row counts; otherwise only earlier rows do. A sum or count over no rows is
     0; a max or min over no rows is null. Rows with a null ``by`` column have
-    no group and are dropped.
+    no group and are dropped. With ``stored``, ``df`` is cheap to read twice, and
+    chunk totals come from a second read instead of from the windows.
     """
     by = list(by)
     chunk = "_chunk"
     rows = _keyed(df, by).withColumn(chunk, chunk_of(seq, width))
+    totals = rows.groupBy(*by, chunk).agg(*[_AGG[kind](src).alias(f"_ct_{name}") for name, (kind, src) in aggs.items()])
     in_chunk = Window.partitionBy(*by, chunk).orderBy(*order)
     upto_here = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -99,10 +102,11 @@ def running_aggregates(
     # A chunk's totals are its last row's inclusive running values. Reading
     # them from the window output (rather than re-aggregating the input) keeps
     # the totals on the windowed rows' partitioning and shuffle.
-    last = F.struct(*order)
-    totals = rows.groupBy(*by, chunk).agg(
-        *[F.max_by(F.col(f"_inc_{name}"), last).alias(f"_ct_{name}") for name in aggs]
-    )
+    if not stored:
+        last = F.struct(*order)
+        totals = rows.groupBy(*by, chunk).agg(
+            *[F.max_by(F.col(f"_inc_{name}"), last).alias(f"_ct_{name}") for name in aggs]
+        )
     before = Window.partitionBy(*by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         *by,

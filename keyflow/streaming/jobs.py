@@ -57,6 +57,8 @@ BatchHook = Callable[[int], None]
 
 # Files in one micro-batch at most, so that a first start does not take the whole backlog at once.
 MAX_FILES = 64
+# Deltas in one chunk of the count changelog; few groups exist, so chunks must be short to keep all cores busy.
+CHANGELOG_CHUNK = 250_000
 # The default trigger: process what is there, in several batches, then stop.
 CATCH_UP = {"availableNow": True}
 
@@ -290,6 +292,7 @@ def start_count_changelog(
     by each group's count at the end of the previous batch, which is kept as
     a newest-per-group table next to the changelog. A batch run again after a
     failure starts from the same previous counts and rewrites the same rows.
+    The deltas log holds every delta once, so none are collapsed here.
     """
     changelog_root, totals_root = f"{out}/changelog", f"{out}/totals"
 
@@ -301,12 +304,12 @@ def start_count_changelog(
         deltas = session.read.schema(DELTA_SCHEMA).parquet(*arrived)
         if fold_every and batch_id and batch_id % fold_every == 0:
             sinks.fold_snapshot(session, totals_root, COUNT_ROW_SCHEMA, ["colour"], ["seq", "delta"], upto=batch_id - 1)
-        rows = deltas.select("seq", "delta", F.col("group").alias("colour")).distinct()
+        rows = deltas.select("seq", "delta", F.col("group").alias("colour"))
         prior = sinks.read_snapshot(
             session, totals_root, COUNT_ROW_SCHEMA, ["colour"], ["seq", "delta"], before=batch_id
         ).select("colour", F.col("count").alias("base"))
-        width = chunk_width(rows)
-        run = running_aggregates(rows, ["colour"], ["seq", "delta"], width, {"in_batch": ("sum", "delta")})
+        width = chunk_width(rows, rows_per_chunk=CHANGELOG_CHUNK)
+        run = running_aggregates(rows, ["colour"], ["seq", "delta"], width, {"in_batch": ("sum", "delta")}, stored=True)
         counts = run.join(prior, "colour", "left").select(
             "seq", "delta", "colour", (F.coalesce("base", F.lit(0)) + F.col("in_batch")).cast("bigint").alias("count")
         )

@@ -149,7 +149,7 @@ def balance_steps(rows: DataFrame, stores: str, state: T.StructType, out: str, b
     new = new_records(rows, stores, state, batch_id)
     run = running_aggregates(
         new.withColumnsRenamed({"amount": "moved", "time": "at"}), ["key"], ["seq"], chunk_width(new),
-        {"count": ("count", "seq"), "amount": ("sum", "moved"), "time": ("max", "at")},
+        {"count": ("count", "seq"), "amount": ("sum", "moved"), "time": ("max", "at")}, stored=True,
     )
     steps = run.select(
         "seq", "key", (F.col("count") + F.coalesce("old.count", F.lit(0))).cast("long").alias("count"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.sources import sinks
@@ -48,3 +49,11 @@ def test_a_read_opens_only_what_follows_the_last_fold(spark, scratch, monkeypatc
     monkeypatch.setattr(sinks, "_attempt", lambda session, folder: opened.append(folder.split("/")[-1][-3:]) or look(session, folder))
     assert sinks.read_snapshot(spark, root, SCHEMA, ["key"], ["seq"]).first()["n"] == 5
     assert opened == ["004", "005"]
+
+
+def test_a_join_with_a_table_without_batches_shuffles_nothing_by_key(spark, scratch):
+    schema = T.StructType([T.StructField("colour", T.StringType()), T.StructField("count", T.LongType())])
+    rows = spark.range(10).select(F.lit("red").alias("colour"), "id")
+    joined = rows.join(sinks.read_batches(spark, f"{scratch}/none", schema), "colour", "left")
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().toString()
+    assert joined.filter("count is null").count() == 10
