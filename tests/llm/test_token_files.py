@@ -28,6 +28,22 @@ def test_pieces_encode_like_whole_texts(vocabulary):
     assert [np.frombuffer(i, "<u4").tolist() for i in tf.Encoder(vocabulary).encode(texts)] == expected
 
 
+def test_words_are_encoded_once_whatever_mark_follows(vocabulary):
+    encoder = tf.Encoder(vocabulary)
+    encoder.encode(["One two three four"])
+    before = len(encoder.known)
+    encoder.encode(["One, two, three, four,"])
+    assert len(encoder.known) == before + 1
+
+
+def test_forgetting_pieces_changes_no_ids(vocabulary, monkeypatch):
+    texts = ["One, two. Three", "", "two four\n", "naïve One!"] * 2
+    expected = tf.Encoder(vocabulary).encode(texts)
+    monkeypatch.setattr(tf, "_REMEMBERED", 3)
+    encoder = tf.Encoder(vocabulary)
+    assert [encoder.encode([t])[0] for t in texts] == expected
+
+
 def test_files_in_order_with_starts_and_checksums(spark, vocabulary, scratch):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices("the of worder hat\n".split(" "), k=rng.randrange(60))), "x") for i in range(300)]
